@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
-from cairn.operators import changes, listing, reports
+from cairn.operators import changes, listing, manifests, payloads, reports
+from cairn.plans import backup_sets
 from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
 
@@ -169,6 +170,107 @@ def estimate_dedup_ratio(spark: SparkSession, root: str) -> DataFrame:
     return reports.estimate_dedup_ratio(_files(spark, root))
 
 
+# --- legacy manifests and backup sets ----------------------------------------------------------
+
+
+def _manifest_rows(spark: SparkSession, root: str) -> DataFrame:
+    return manifests.import_manifests(Tables(spark, root).manifest_files)
+
+
+def _manifest_order(spark: SparkSession, root: str) -> DataFrame:
+    return manifests.manifest_order(Tables(spark, root).manifest_files)
+
+
+def import_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every manifest; writes the parsed table and the quarantined lines, returns the table."""
+    mf = Tables(spark, root).manifest_files
+    out = fresh_dir(spark, "manifests")
+    manifests.import_manifests(mf).write.mode("overwrite").parquet(f"{out}/parsed")
+    manifests.quarantined_lines(mf).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/parsed")
+
+
+def export_manifests(spark: SparkSession, root: str, scope: str = "full") -> DataFrame:
+    """Write each manifest back as LF text (one file per manifest); returns the written lines."""
+    out = fresh_dir(spark, "manifest-text")
+    lines, rejected = manifests.export_lines(_manifest_rows(spark, root), _manifest_order(spark, root), scope)
+    manifests.write_manifest_text(lines, f"{out}/text")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return lines
+
+
+def merge_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each set's manifests into its catalog in writing order, one catalog version per wave."""
+    return manifests.merge_all(_manifest_rows(spark, root), _manifest_order(spark, root), fresh_dir(spark, "catalog"))
+
+
+def rebuild_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return manifests.rebuild_catalog(_manifest_rows(spark, root)).select(
+        "set_name", "path", "hash_func", "hash", "last_manifest_id", "n_changes"
+    )
+
+
+def classify_changes(spark: SparkSession, root: str) -> DataFrame:
+    return manifests.classify_changes(_manifest_rows(spark, root))
+
+
+def resolve_backup_set(spark: SparkSession, root: str) -> DataFrame:
+    rows = _manifest_rows(spark, root).filter(F.col("hash_func") == "sha256")
+    objects = Tables(spark, root).stored_objects.select("object_id", "manifest_id", "path")
+    src = backup_sets.resolve_sources(rows, objects, _manifest_order(spark, root))
+    return src.select("manifest_id", "path", "source_manifest_id", "object_id", "versions_back")
+
+
+def decompress_objects(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.decompress_objects(Tables(spark, root).stored_objects).select("object_id", "status", "size", "content_sha256")
+
+
+def verify_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per manifest row and orphan object; also writes the per-manifest run verdict."""
+    objects = Tables(spark, root).stored_objects
+    decoded = payloads.decompress_objects(objects)
+    verdicts = backup_sets.verify_backup(
+        _manifest_rows(spark, root), objects.select("object_id", "manifest_id", "path"), decoded, _manifest_order(spark, root)
+    )
+    out = fresh_dir(spark, "verify")
+    verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
+    back = spark.read.parquet(f"{out}/verdicts")
+    backup_sets.verify_summary(back).write.mode("overwrite").parquet(f"{out}/summary")
+    return back
+
+
+def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> DataFrame:
+    out = payloads.transcode_objects(Tables(spark, root).stored_objects, target)
+    return out.select("object_id", "codec", "content_sha256", "status")
+
+
+# A password used only when the job runs without one of its own, to show encryption working.
+DEMO_PASSWORD = "correct horse battery staple"
+
+
+def rekey_payloads(spark: SparkSession, root: str, old: str | None = None, new: str | None = DEMO_PASSWORD) -> DataFrame:
+    """Encrypt stored payloads with ``new`` (and/or decrypt with ``old``); a salt is stored beside them.
+
+    Returns per object whether it is encrypted and the SHA-256 of its plaintext read back with
+    the new key, which must equal that of the original payload.
+    """
+    out = fresh_dir(spark, "rekey")
+    salt = payloads.new_salt()
+    spark.createDataFrame([(bytearray(salt),)], "salt binary").write.mode("overwrite").parquet(f"{out}/salt")
+    old_k = payloads.key_frame(spark, payloads.derive_key(old, salt), "old_key") if old else None
+    new_k = payloads.key_frame(spark, payloads.derive_key(new, salt), "new_key") if new else None
+    objects = Tables(spark, root).stored_objects.select("object_id", "payload")
+    rekeyed = payloads.rekey_payloads(objects, old_k, new_k).drop("new_key")
+    rekeyed.write.mode("overwrite").parquet(f"{out}/payloads")
+    back = spark.read.parquet(f"{out}/payloads")
+    if new_k is not None:
+        opened = payloads.rekey_payloads(back.select("object_id", "payload"), new_k.withColumnRenamed("new_key", "old_key"), None)
+    else:
+        opened = back.select("object_id", "payload", F.lit(None).cast("string").alias("error"))
+    opened = opened.select("object_id", F.sha2("payload", 256).alias("plain_sha256"), F.col("error").alias("open_error"))
+    return back.select("object_id", "encrypted").join(opened, "object_id").select("object_id", "encrypted", "plain_sha256")
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
