@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
-from cairn.operators import changes, listing, manifests, payloads, reports
+from cairn.operators import changes, listing, manifests, payloads, reports, vault
+from cairn.plans import export
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
@@ -271,6 +272,132 @@ def rekey_payloads(spark: SparkSession, root: str, old: str | None = None, new:
     return back.select("object_id", "encrypted").join(opened, "object_id").select("object_id", "encrypted", "plain_sha256")
 
 
+# --- vaults -----------------------------------------------------------------------------------
+
+
+def _vault(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    commits = vault.commits_of(t.vault_commits)
+    journal = vault.journal_of(t.vault_journal, commits)
+    return commits, journal, vault.chunks_of(t.vault_chunks)
+
+
+def snapshot_as_of(spark: SparkSession, root: str, until=None) -> DataFrame:
+    commits, journal, _ = _vault(spark, root)
+    return vault.snapshot_rows(journal, commits, until).select(*vault.SNAPSHOT_COLUMNS)
+
+
+def file_history(spark: SparkSession, root: str, digits: int = 4) -> DataFrame:
+    commits, journal, _ = _vault(spark, root)
+    return vault.file_history(journal, commits, digits)
+
+
+def version_summary(spark: SparkSession, root: str) -> DataFrame:
+    commits, journal, chunks = _vault(spark, root)
+    return vault.version_summary(journal, commits, chunks)
+
+
+def list_entries(spark: SparkSession, root: str) -> DataFrame:
+    commits, journal, _ = _vault(spark, root)
+    return vault.list_entries(vault.snapshot_rows(journal, commits))
+
+
+def largest_entries(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    commits, journal, _ = _vault(spark, root)
+    return vault.largest_entries(vault.snapshot_rows(journal, commits), n)
+
+
+def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
+    commits, journal, chunks = _vault(spark, root)
+    return vault.dedup_stats(vault.snapshot_rows(journal, commits), chunks)
+
+
+def chunk_ranges(spark: SparkSession, root: str) -> DataFrame:
+    commits, journal, chunks = _vault(spark, root)
+    return vault.chunk_ranges(vault.snapshot_rows(journal, commits), chunks)
+
+
+def test_vault(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged entries of committed versions; also writes per-vault chunk totals."""
+    commits, journal, chunks = _vault(spark, root)
+    out = fresh_dir(spark, "vault-test")
+    vault.check_chunks(chunks).drop("data").write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    vault.chunk_totals(journal, checked).write.mode("overwrite").parquet(f"{out}/totals")
+    return vault.test_vault(journal, checked)
+
+
+def restore_version(spark: SparkSession, root: str, until=None, target: str | None = None) -> DataFrame:
+    """Rebuild every live file of a version; with ``target``, also write the ok files there."""
+    commits, journal, chunks = _vault(spark, root)
+    snap = vault.snapshot_rows(journal, commits, until)
+    rebuilt = vault.rebuild_files(snap.select("vault_id", "path", "recipe"), vault.check_chunks(chunks, keep_data=True))
+    if target is not None:
+        files = rebuilt.filter(F.col("status") == "ok").join(snap.select("vault_id", "path", "mtime", "mode"), ["vault_id", "path"])
+        return export.export_files(files, target)
+    return vault.restore_report(rebuilt)
+
+
+def audit_all_versions(spark: SparkSession, root: str) -> DataFrame:
+    commits, journal, chunks = _vault(spark, root)
+    checked = vault.check_chunks(chunks).drop("data")
+    return vault.audit_all_versions(journal, commits, checked)
+
+
+def rollback_vault(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Cut every vault back to ``until``; the kept tables go to a new folder and are listed."""
+    t = Tables(spark, root)
+    commits, journal, chunks = vault.rollback(t.vault_commits, t.vault_journal, t.vault_chunks, until)
+    out = fresh_dir(spark, "rollback")
+    commits.write.mode("overwrite").parquet(f"{out}/vault_commits")
+    journal.write.mode("overwrite").parquet(f"{out}/vault_journal")
+    chunks.write.mode("overwrite").parquet(f"{out}/vault_chunks")
+    return vault.kept_objects(
+        spark.read.parquet(f"{out}/vault_commits"), spark.read.parquet(f"{out}/vault_journal"), spark.read.parquet(f"{out}/vault_chunks")
+    )
+
+
+def repack_vault(spark: SparkSession, root: str, until=None, roots=(), only=(), exclude=()) -> DataFrame:
+    """Collapse each vault to one version with only the chosen snapshot and its chunks."""
+    from cairn.functions.paths import select_condition
+
+    commits, journal, chunks = _vault(spark, root)
+    snap = vault.snapshot_rows(journal, commits, until).filter(select_condition("path", roots, only, exclude))
+    limit = vault._until_expr(commits, until)
+    commit, new_journal, new_chunks, dangling = vault.repack(snap, commits, chunks, limit)
+    out = fresh_dir(spark, "repack")
+    new_journal.write.mode("overwrite").parquet(f"{out}/vault_journal")
+    new_chunks.drop("refs").write.mode("overwrite").parquet(f"{out}/vault_chunks")
+    dangling.write.mode("overwrite").parquet(f"{out}/dangling")
+    commit.write.mode("overwrite").parquet(f"{out}/vault_commits")
+    return new_chunks.select("vault_id", "chunk_hash", "size", "refs")
+
+
+def export_vault_index(spark: SparkSession, root: str) -> DataFrame:
+    """A payload-free copy: journal and commits unchanged, chunks without data and codec."""
+    t = Tables(spark, root)
+    out = fresh_dir(spark, "vault-index")
+    index = vault.chunks_of(t.vault_chunks).drop("data", "codec")
+    t.vault_commits.write.mode("overwrite").parquet(f"{out}/vault_commits")
+    t.vault_journal.write.mode("overwrite").parquet(f"{out}/vault_journal")
+    index.write.mode("overwrite").parquet(f"{out}/vault_chunks")
+    back = spark.read.parquet(f"{out}/vault_chunks")
+    return back.select("vault_id", "chunk_hash", "size", "first_version", "block_id", "position")
+
+
+def plan_restore(spark: SparkSession, root: str, until=None, force: bool = False) -> DataFrame:
+    commits, journal, chunks = _vault(spark, root)
+    checked = vault.check_chunks(chunks, keep_data=True)
+    target = vault.restore_targets(journal, commits, checked, until)
+    snap = vault.snapshot_rows(journal, commits, until)
+    return vault.plan_restore(snap, target, checked, force)
+
+
+def export_files(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Restore every ok file of each vault below a fresh folder (one subfolder per vault)."""
+    return restore_version(spark, root, until, target=fresh_dir(spark, "restored"))
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
