@@ -36,3 +36,14 @@ def binary_size_sql(col: str) -> str:
             f"WHEN {col} >= {unit} THEN CAST({h} // 100 AS VARCHAR) || '.' || lpad(CAST({h} % 100 AS VARCHAR), 2, '0') || ' {BINARY_UNITS[power - 1]}'"
         )
     return "CASE " + " ".join(parts) + " END"
+
+
+def utc_text(ts: Column, fmt: str, session_zone: str) -> Column:
+    """``ts`` rendered as UTC wall-clock text whatever the session time zone is."""
+    shifted = ts if session_zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(ts, session_zone)
+    return F.date_format(shifted, fmt)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
+from cairn.operators import feed
 from cairn.plans import export
+from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
@@ -398,6 +400,39 @@ def export_files(spark: SparkSession, root: str, until=None) -> DataFrame:
     return restore_version(spark, root, until, target=fresh_dir(spark, "restored"))
 
 
+# --- change feed --------------------------------------------------------------------------------
+
+
+def _feed_pattern(root: str) -> str:
+    # The file stream source watches a folder or a pattern; a one-name pattern selects the table.
+    return f"{root.rstrip('/')}/{{change_feed.parquet}}"
+
+
+def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_feed_rows(feed.distinct_feed(Tables(spark, root).change_feed))
+
+
+def busiest_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return feed.busiest_paths(feed.distinct_feed(Tables(spark, root).change_feed), k)
+
+
+def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed through Structured Streaming and return the landed table."""
+    out = fresh_dir(spark, "feed")
+    queries = feed_streams.land_feed(feed_streams.read_feed(spark, _feed_pattern(root)), f"{out}/tables", f"{out}/checkpoints")
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{out}/tables/landed").select(*feed_streams.LANDED_COLUMNS)
+
+
+def stream_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a catalog current from the feed stream; returns the catalog after the stream drains."""
+    out = fresh_dir(spark, "feed-catalog")
+    q = feed_streams.stream_catalog(feed_streams.read_feed(spark, _feed_pattern(root)), f"{out}/store", f"{out}/checkpoint")
+    q.awaitTermination()
+    return feed_streams.read_catalog(spark, f"{out}/store")
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""

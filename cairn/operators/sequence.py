@@ -15,17 +15,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over rows of the same group up to and including this row.
+def running_total(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = True,
+) -> DataFrame:
+    """Adds ``out``: the ``how`` (``sum`` or ``max``) of ``value`` over earlier rows of the group.
 
-    ``order`` must be a total order within a group.
+    With ``inclusive`` the row itself counts. ``order`` must be a total order within a group.
+    A sum over no rows is 0; a max over no rows is null.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
     keys = [*groups, *order]
     sliced = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    per_slice = sliced.groupBy(*groups, "_slice").agg(F.sum(value).alias("_slice_sum"))
+    per_slice = sliced.groupBy(*groups, "_slice").agg(agg(value).alias("_slice_value"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(*groups, "_slice", F.coalesce(F.sum("_slice_sum").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("_local", F.sum(value).over(local))
+    offsets = per_slice.select(*groups, "_slice", agg("_slice_value").over(before).alias("_offset"))
+    end = 0 if inclusive else -1
+    local = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    summed = sliced.withColumn("_local", agg(value).over(local))
     joined = summed.join(offsets, [*groups, "_slice"])
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_offset", "_local")
+    if how == "sum":
+        combined = F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0))
+    else:
+        combined = F.greatest("_offset", "_local")
+    return joined.withColumn(out, combined).drop("_slice", "_offset", "_local")

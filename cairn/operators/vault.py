@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import codecs
 from cairn.functions.paths import ancestors
+from cairn.functions.text import utc_text
 from cairn.operators.payloads import spread
 from cairn.operators.sequence import running_total
 from cairn.session import ship_package
@@ -155,7 +156,7 @@ def list_entries(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(
         "vault_id",
         "path",
-        F.date_format("mtime", "yyyy-MM-dd HH:mm:ss").alias("date"),
+        utc_text(F.col("mtime"), "yyyy-MM-dd HH:mm:ss", snapshot.sparkSession.conf.get("spark.sql.session.timeZone")).alias("date"),
         F.when(F.col("size").isNotNull(), F.format_string("%12d", F.col("size"))).alias("size_text"),
         mode_text.alias("mode_text"),
     ).orderBy("vault_id", "path")
