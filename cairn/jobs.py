@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
-from cairn.operators import feed
+from cairn.operators import chunks, feed
 from cairn.plans import export
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
@@ -433,6 +433,121 @@ def stream_backup(spark: SparkSession, root: str) -> DataFrame:
     return feed_streams.read_catalog(spark, f"{out}/store")
 
 
+# --- chunk-level deduplication ----------------------------------------------------------------
+
+# Chunk parameter and block size the chunk jobs run with (small files call for small chunks).
+JOB_CHUNK_N = 0
+JOB_BLOCK_SIZE = 65536
+
+
+def _completed_files(spark: SparkSession, root: str, keep_content: bool) -> DataFrame:
+    return _files(spark, root, keep_content).filter(F.col("completed"))
+
+
+def chunk_content(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    return chunks.chunk_content(_files(spark, root, keep_content=True), n)
+
+
+def build_recipes(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    return chunks.build_recipes(_files(spark, root, keep_content=True), n)
+
+
+def _first_occurrences(spark: SparkSession, root: str, n: int, with_data: bool = False):
+    """(pieces of completed runs written once to the checkpoint folder, first occurrences)."""
+    out = fresh_dir(spark, "pieces")
+    chunks.chunk_content(_completed_files(spark, root, True), n, with_data=with_data, with_profile=True).write.parquet(out)
+    pieces = spark.read.parquet(out)
+    return pieces, chunks.first_occurrences(pieces, _runs(spark, root))
+
+
+def dedup_chunks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    """First occurrences per tree; also writes new bytes per file beside them."""
+    pieces, firsts = _first_occurrences(spark, root, n)
+    out = fresh_dir(spark, "dedup")
+    firsts.write.parquet(f"{out}/chunks")
+    firsts = spark.read.parquet(f"{out}/chunks")
+    chunks.new_bytes_per_file(pieces, firsts, _files(spark, root)).write.parquet(f"{out}/new_bytes")
+    return firsts
+
+
+def profile_chunks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    """Compressibility estimate and text / code flags of every chunk of every scanned file."""
+    prof = chunks.chunk_content(_files(spark, root, keep_content=True), n, with_profile=True)
+    return prof.select("run_id", "path", "seq", "chunk_hash", "size", "redundancy", "is_text", "is_exe")
+
+
+def pack_blocks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
+    _, firsts = _first_occurrences(spark, root, n)
+    placed = chunks.pack_blocks(firsts, _files(spark, root), block_size)
+    return placed.select("host", "root", "chunk_hash", "block_no", "position")
+
+
+def choose_block_method(spark: SparkSession, root: str, level: int = 4, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
+    pieces, firsts = _first_occurrences(spark, root, n)
+    placed = chunks.pack_blocks(firsts, _files(spark, root), block_size)
+    prof = firsts.join(
+        pieces.select(F.col("run_id"), F.col("path").alias("first_path"), F.col("seq").alias("first_seq"), "redundancy", "is_text", "is_exe"),
+        ["run_id", "first_path", "first_seq"],
+    ).select("host", "root", "chunk_hash", "redundancy", "is_text", "is_exe")
+    blocks = placed.join(prof, ["host", "root", "chunk_hash"])
+    return chunks.choose_block_method(blocks, level)
+
+
+def reassemble_files(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    """Rebuild every scanned file from its recipe and the deduplicated chunk store."""
+    out = fresh_dir(spark, "chunk-store")
+    files = _files(spark, root, keep_content=True)
+    pieces_path = f"{out}/pieces"
+    chunks.chunk_content(files, n, with_data=True).write.parquet(pieces_path)
+    pieces = spark.read.parquet(pieces_path)
+    runs = _runs(spark, root)
+    # The store keeps each hash once per tree: the bytes of its first piece in tree order.
+    tagged = pieces.join(runs.select("run_id", "host", "root", "started_at"), "run_id")
+    firsts = tagged.groupBy("host", "root", "chunk_hash").agg(F.min(F.struct("started_at", "run_id", "path", "seq")).alias("f"))
+    store = tagged.join(
+        firsts.select("host", "root", "chunk_hash", F.col("f.run_id").alias("run_id"), F.col("f.path").alias("path"), F.col("f.seq").alias("seq")),
+        ["host", "root", "chunk_hash", "run_id", "path", "seq"],
+    ).select("host", "root", "chunk_hash", "data")
+    store.write.parquet(f"{out}/store")
+    recipes = (
+        pieces.groupBy("run_id", "path")
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "chunk_hash"))).alias("r"))
+        .select("run_id", "path", F.col("r.chunk_hash").alias("recipe"))
+    )
+    recipes = files.select("run_id", "path", "host", "root").join(recipes, ["run_id", "path"], "left").withColumn(
+        "recipe", F.coalesce("recipe", F.array().cast("array<string>"))
+    )
+    return chunks.reassemble(recipes, spark.read.parquet(f"{out}/store"), files)
+
+
+def chunk_size_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return chunks.chunk_size_sweep(_completed_files(spark, root, True))
+
+
+def storage_growth(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
+    """Per completed run: logical bytes, incremental bytes and bytes left after chunk dedup."""
+    files = _files(spark, root)
+    planned = changes.plan_backup(files).filter(F.col("completed"))
+    per_run = planned.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("content_size").cast("bigint").alias("logical_bytes"),
+        F.sum(F.when(F.col("store"), F.col("content_size")).otherwise(F.lit(0))).cast("bigint").alias("incremental_bytes"),
+    )
+    _, firsts = _first_occurrences(spark, root, n)
+    dedup = firsts.groupBy("run_id").agg(F.sum("size").cast("bigint").alias("dedup_new_bytes"))
+    runs = _runs(spark, root).filter(F.col("completed")).select("run_id", "host", "root", "wave")
+    out = runs.join(per_run, "run_id", "left").join(dedup, "run_id", "left")
+    out = out.select(
+        "run_id", "host", "root", "wave",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["files", "logical_bytes", "incremental_bytes", "dedup_new_bytes"]],
+    )
+    from pyspark.sql import Window
+
+    tree = Window.partitionBy("host", "root").orderBy("wave").rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumn("cumulative_dedup_bytes", F.sum("dedup_new_bytes").over(tree).cast("bigint"))
+    return out.select("run_id", "host", "files", "logical_bytes", "incremental_bytes", "dedup_new_bytes", "cumulative_dedup_bytes")
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
