@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
 from cairn.operators import chunks, feed
-from cairn.plans import export
+from cairn.plans import backup, export
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
@@ -548,6 +548,34 @@ def storage_growth(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> Data
     return out.select("run_id", "host", "files", "logical_bytes", "incremental_bytes", "dedup_new_bytes", "cumulative_dedup_bytes")
 
 
+# --- backups -----------------------------------------------------------------------------------
+
+
+def _objects_to_store(spark: SparkSession, root: str) -> DataFrame:
+    planned = changes.plan_backup(_files(spark, root, keep_content=True)).filter(F.col("store"))
+    return payloads.compress_objects(planned.select("run_id", "path", "route", "content"))
+
+
+def compress_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every new and changed file by its route, keeping raw bytes when a codec fails."""
+    return _objects_to_store(spark, root).drop("payload")
+
+
+def write_backup_set(spark: SparkSession, root: str) -> DataFrame:
+    return backup.write_backup_set(_objects_to_store(spark, root), fresh_dir(spark, "backup-set"))
+
+
+def create_backup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    reports = backup.create_backup(t.file_scans, t.scan_runs, store or fresh_dir(spark, "backup"))
+    return reports.select(*backup.REPORT_COLUMNS)
+
+
+def size_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return backup.size_report(backup.create_backup(t.file_scans, t.scan_runs, fresh_dir(spark, "backup")))
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
