@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
 from cairn.operators import chunks, feed
-from cairn.plans import backup, export
+from cairn.plans import backup, export, journal
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
@@ -576,6 +576,12 @@ def size_report(spark: SparkSession, root: str) -> DataFrame:
     return backup.size_report(backup.create_backup(t.file_scans, t.scan_runs, fresh_dir(spark, "backup")))
 
 
+def commit_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Commit every completed scan as a journal version; returns one row per committed version."""
+    t = Tables(spark, root)
+    return journal.commit_versions(t.file_scans, t.scan_runs, store or fresh_dir(spark, "journal"), JOB_CHUNK_N, JOB_BLOCK_SIZE)
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
