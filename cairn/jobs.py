@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
-from cairn.operators import chunks, feed
+from cairn.operators import chunks, feed, streams
 from cairn.plans import backup, export, journal
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
@@ -582,6 +582,50 @@ def commit_versions(spark: SparkSession, root: str, store: str | None = None) ->
     return journal.commit_versions(t.file_scans, t.scan_runs, store or fresh_dir(spark, "journal"), JOB_CHUNK_N, JOB_BLOCK_SIZE)
 
 
+# --- embedded streams and images ----------------------------------------------------------------
+
+
+def _raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every readable file row of the raw scans, replays once, with its cleaned path."""
+    scans = Tables(spark, root).file_scans.filter(~F.col("is_dir") & F.col("content").isNotNull())
+    return scans.dropDuplicates(["entry_id"]).select("run_id", clean_path("path").alias("path"), "content")
+
+
+def expand_streams(spark: SparkSession, root: str) -> DataFrame:
+    return streams.expand_streams(_raw_files(spark, root))
+
+
+def scan_streams(spark: SparkSession, root: str) -> DataFrame:
+    return streams.scan_streams(streams.expand_streams(_raw_files(spark, root)))
+
+
+def stream_stats(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_stats(streams.scan_streams(streams.expand_streams(_raw_files(spark, root))))
+
+
+def restore_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Expand every scanned file, rebuild it from its segments and compare with the original."""
+    files = _files(spark, root, keep_content=True)
+    out = fresh_dir(spark, "segments")
+    streams.expand_streams(files).write.parquet(out)
+    rebuilt = streams.restore_streams(spark.read.parquet(out))
+    j = _files(spark, root).select("run_id", "path", F.col("content_size").alias("want_size"), F.col("content_sha256").alias("want_sha")).join(
+        rebuilt, ["run_id", "path"], "left"
+    )
+    empty_sha = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"  # SHA-256 of no bytes
+    size = F.coalesce("size", F.lit(0)).cast("bigint")
+    sha = F.coalesce("content_sha256", F.lit(empty_sha))
+    return j.select(
+        "run_id", "path", size.alias("size"), sha.alias("content_sha256"),
+        ((size == F.col("want_size")) & (sha == F.col("want_sha"))).alias("matches"),
+    )
+
+
+def profile_images(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root, keep_content=True).filter(ext_of("path").isin("jpg", "jpeg"))
+    return streams.profile_images(files)
+
+
 # --- reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 NORMALIZED_PATHS_SQL = r"""
