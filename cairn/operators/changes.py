@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import ancestors, ext_of, select_condition, shipped_route
 from cairn.operators.listing import CLEAN_LISTING_SQL
 
-_HISTORY = Window.partitionBy("host", "root", "path").orderBy("started_at", "run_id")
-_BEFORE = _HISTORY.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _before() -> Window:
+    """Earlier rows of the same path in its tree's run order."""
+    history = Window.partitionBy("host", "root", "path").orderBy("started_at", "run_id")
+    return history.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_catalog_status(files: DataFrame) -> DataFrame:
     """Adds ``catalog_sha256`` and ``status`` (new, same, changed) to listing files."""
-    catalog = F.last(F.when(F.col("completed"), F.col("content_sha256")), ignorenulls=True).over(_BEFORE)
+    catalog = F.last(F.when(F.col("completed"), F.col("content_sha256")), ignorenulls=True).over(_before())
     return files.withColumn("catalog_sha256", catalog).withColumn(
         "status",
         F.when(F.col("catalog_sha256").isNull(), "new")
