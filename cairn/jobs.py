@@ -413,7 +413,7 @@ def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return feed.busiest_paths(feed.distinct_feed(Tables(spark, root).change_feed), k)
+    return feed.busiest_paths(Tables(spark, root).change_feed, k)
 
 
 def ingest_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -34,11 +34,19 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
 
 
 def busiest_paths(feed: DataFrame, k: int = 10) -> DataFrame:
-    """Per source, the ``k`` paths with most changes (ties by path), with distinct contents and bytes."""
-    per_path = feed.groupBy("source", "path").agg(
+    """Per source, the ``k`` paths with most changes (ties by path), with distinct contents and bytes.
+
+    Contents are hashed and measured map-side, so the replay dedup and the per-path aggregate
+    shuffle narrow rows instead of file bytes. A busy path that holds a large share of the feed is
+    a hot key, but both aggregates combine partially before the shuffle.
+    """
+    narrow = feed.select(
+        "feed_id", "source", "path", F.sha2("content", 256).alias("content_sha256"), F.octet_length("content").alias("n_bytes")
+    ).dropDuplicates(["feed_id"])
+    per_path = narrow.groupBy("source", "path").agg(
         F.count(F.lit(1)).alias("changes"),
-        F.countDistinct(F.sha2("content", 256)).alias("distinct_contents"),
-        F.coalesce(F.sum(F.octet_length("content")), F.lit(0)).cast("bigint").alias("bytes"),
+        F.countDistinct("content_sha256").alias("distinct_contents"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
     order = Window.partitionBy("source").orderBy(F.desc("changes"), "path")
     top = per_path.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

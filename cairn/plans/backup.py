@@ -9,7 +9,7 @@ as many times as the longest history, not once per run or file. Each wave
 2. classifies them against the current catalog version (a join on ``(host, root, path)``);
 3. encodes new and changed files and writes them under ``objects/run_id=N`` (dynamic partition
    overwrite, so a retried run replaces its partition);
-4. writes a text manifest of every file of each run;
+4. writes the manifest of every file of each run (``hash_func, hash, path`` partitioned by run);
 5. writes the upserted catalog as a new version, then the wave's report rows last, which is the
    commit: a rerun skips every wave that has a report and resumes from its catalog.
 """
@@ -89,11 +89,10 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
         to_store = classified.filter(F.col("status") != "same").withColumn("route", shipped_route(ext_of("path")))
         objects = compress_objects(to_store.select("run_id", "path", "route", "content"))
         objects.select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/objects")
-        # Manifests list every file of the run; their hashes are the bytes that were read.
-        manifest = classified.select(
-            "run_id", "path", F.concat_ws(" ", F.lit("sha256"), F.col("content_sha256"), F.col("path")).alias("value")
-        ).filter(~F.col("path").rlike("[\r\n]") & ~F.col("path").rlike("^[ \t]"))
-        manifest.select("run_id", "value").write.mode("overwrite").partitionBy("run_id").text(f"{store}/manifests")
+        # Manifests list every file of the run; their hashes are the bytes that were read. They
+        # are a table, so a path holding a line break is listed too; legacy text is an export.
+        manifest = classified.select("run_id", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "path")
+        manifest.write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/manifests")
         # Catalog upsert only after the objects are written.
         incoming = classified.select(
             "host", "root", "path", F.lit("sha256").alias("i_func"), F.col("content_sha256").alias("i_hash"), F.col("run_id").alias("i_run")
