@@ -112,6 +112,17 @@ def scan_run_health(spark: SparkSession, root: str) -> DataFrame:
     return reports.scan_run_health(t.file_scans, t.scan_runs)
 
 
+def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw scan rows that cannot be used, once per entry, with why: unknown run, empty path, unreadable."""
+    t = Tables(spark, root)
+    return listing.quarantined_rows(t.file_scans, t.scan_runs)
+
+
+def scan_replays(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: raw rows, distinct entries and the extra copies replayed deliveries added."""
+    return listing.replay_counts(Tables(spark, root).file_scans)
+
+
 # --- change detection ------------------------------------------------------------------------
 
 
@@ -135,6 +146,11 @@ def compare_snapshot(spark: SparkSession, root: str, by: str = "metadata", hide=
     return changes.compare_snapshot(_listing(spark, root), _runs(spark, root), by, hide)
 
 
+def compare_totals(spark: SparkSession, root: str, by: str = "metadata") -> DataFrame:
+    """Entries per run and mark (``=``, ``#``, ``-``, ``+``) of each scan against its previous completed scan."""
+    return changes.compare_totals(compare_snapshot(spark, root, by))
+
+
 def plan_directories(spark: SparkSession, root: str) -> DataFrame:
     return changes.plan_directories(changes.plan_backup(_files(spark, root)))
 
@@ -242,6 +258,11 @@ def verify_backup(spark: SparkSession, root: str) -> DataFrame:
     return back
 
 
+def verify_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per manifest: rows verified, rows with a fault, and whether the whole backup set version is sound."""
+    return backup_sets.verify_summary(verify_backup(spark, root))
+
+
 def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> DataFrame:
     out = payloads.transcode_objects(Tables(spark, root).stored_objects, target)
     return out.select("object_id", "codec", "content_sha256", "status")
@@ -329,6 +350,12 @@ def test_vault(spark: SparkSession, root: str) -> DataFrame:
     return vault.test_vault(journal, checked)
 
 
+def vault_chunk_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per vault: stored chunks that decode to their hash and size, damaged ones, and ones no recipe names."""
+    commits, journal, chunks = _vault(spark, root)
+    return vault.chunk_totals(journal, vault.check_chunks(chunks))
+
+
 def restore_version(spark: SparkSession, root: str, until=None, target: str | None = None) -> DataFrame:
     """Rebuild every live file of a version; with ``target``, also write the ok files there."""
     commits, journal, chunks = _vault(spark, root)
@@ -668,3 +695,33 @@ FROM files f LEFT JOIN route_rules r ON lower(r.ext) = {changes.EXT_SQL}
 FINGERPRINTS_SQL = changes.BASE_SQL + """
 SELECT run_id, path, 'sha256' AS hash_func, content_sha256 AS hash, content_size AS size FROM files
 """
+
+CLEAN_PATH_SQL = (
+    r"regexp_replace(regexp_replace(trim(replace(f.path, '\', '/'), "
+    r"' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '/+', '/', 'g'), '/$', '')"
+)
+
+QUARANTINED_ROWS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (entry_id) * FROM file_scans),
+c AS (
+  SELECT f.entry_id, f.run_id, f.path AS raw_path, {CLEAN_PATH_SQL} AS path, f.is_dir,
+         f.content IS NULL AS no_content, f.read_error, r.host
+  FROM f LEFT JOIN scan_runs r ON f.run_id = r.run_id
+),
+t AS (
+  SELECT *, CASE WHEN host IS NULL THEN 'unknown_run' WHEN path = '' THEN 'empty_path'
+                 WHEN NOT is_dir AND no_content THEN 'unreadable: ' || coalesce(read_error, 'no content') END AS reason
+  FROM c
+)
+SELECT entry_id, run_id, raw_path, path, is_dir, reason FROM t WHERE reason IS NOT NULL
+"""
+
+REPLAY_COUNTS_SQL = """
+SELECT run_id, CAST(sum(copies) AS BIGINT) AS raw_rows, count(*) AS entries, CAST(sum(copies - 1) AS BIGINT) AS replayed_rows
+FROM (SELECT run_id, entry_id, count(*) AS copies FROM file_scans GROUP BY run_id, entry_id)
+GROUP BY run_id
+"""
+
+MARK_TOTALS_SQL = f"""
+SELECT run_id, mark, count(*) AS entries FROM ({changes.SNAPSHOT_MARKS_SQL}) GROUP BY run_id, mark
+"""

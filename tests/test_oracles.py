@@ -54,6 +54,9 @@ CHECKED = [
     ("busiest_paths", jobs.busiest_paths, feed.BUSY_PATHS_SQL),
     ("ingest_feed", jobs.ingest_feed, feed.LANDED_FEED_SQL),
     ("stream_backup", jobs.stream_backup, feed.FEED_CATALOG_SQL),
+    ("scan_quarantine", jobs.scan_quarantine, jobs.QUARANTINED_ROWS_SQL),
+    ("scan_replays", jobs.scan_replays, jobs.REPLAY_COUNTS_SQL),
+    ("compare_totals", jobs.compare_totals, jobs.MARK_TOTALS_SQL),
 ]
 
 
