@@ -102,6 +102,19 @@ def decode(codec: str, data: bytes) -> bytes:
     return b"".join(decode_chunks(codec, data))
 
 
+# Dictionary size of each xz preset 0..9 (KiB), as the xz format documents them.
+XZ_PRESET_DICT_KIB = [256, 1024, 2048, 4096, 4096, 8192, 8192, 16384, 32768, 65536]
+
+
+def _dict_size(n: int, preset: int) -> int:
+    """Smallest power of two of at least 4 KiB that holds ``n`` bytes, capped at the preset's dictionary."""
+    cap = XZ_PRESET_DICT_KIB[max(0, min(9, preset))] << 10
+    size = 4096
+    while size < n and size < cap:
+        size <<= 1
+    return size
+
+
 def encode(codec: str, data: bytes, preset: int = 6) -> bytes:
     if codec == "store":
         return bytes(data)
@@ -110,5 +123,8 @@ def encode(codec: str, data: bytes, preset: int = 6) -> bytes:
     if codec == "bz2":
         return bz2.compress(data, max(1, min(9, preset)))
     if codec == "lzma":
-        return lzma.compress(data, format=lzma.FORMAT_XZ, preset=preset)
+        # The preset's dictionary is capped at the input size: the output is the same standard
+        # xz stream, but a small file no longer pays for allocating an 8 MiB dictionary.
+        filters = [{"id": lzma.FILTER_LZMA2, "preset": preset, "dict_size": _dict_size(len(data), preset)}]
+        return lzma.compress(data, format=lzma.FORMAT_XZ, filters=filters)
     raise ValueError(f"unknown codec {codec!r}")

@@ -631,20 +631,18 @@ def stream_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_streams(spark: SparkSession, root: str) -> DataFrame:
-    """Expand every scanned file, rebuild it from its segments and compare with the original."""
+    """Expand every scanned file, rebuild it from its segments and compare with the original.
+
+    The original's size and hash ride along on the segment rows, so the bytes are read once.
+    """
     files = _files(spark, root, keep_content=True)
     out = fresh_dir(spark, "segments")
-    streams.expand_streams(files).write.parquet(out)
-    rebuilt = streams.restore_streams(spark.read.parquet(out))
-    j = _files(spark, root).select("run_id", "path", F.col("content_size").alias("want_size"), F.col("content_sha256").alias("want_sha")).join(
-        rebuilt, ["run_id", "path"], "left"
-    )
-    empty_sha = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"  # SHA-256 of no bytes
-    size = F.coalesce("size", F.lit(0)).cast("bigint")
-    sha = F.coalesce("content_sha256", F.lit(empty_sha))
-    return j.select(
-        "run_id", "path", size.alias("size"), sha.alias("content_sha256"),
-        ((size == F.col("want_size")) & (sha == F.col("want_sha"))).alias("matches"),
+    streams.expand_streams(files, carry=("content_size", "content_sha256")).write.parquet(out)
+    segments = spark.read.parquet(out).withColumnRenamed("content_size", "want_size").withColumnRenamed("content_sha256", "want_sha")
+    rebuilt = streams.restore_streams(segments, carry=("want_size", "want_sha"))
+    return rebuilt.select(
+        "run_id", "path", "size", "content_sha256",
+        ((F.col("size") == F.col("want_size")) & (F.col("content_sha256") == F.col("want_sha"))).alias("matches"),
     )
 
 

@@ -1,15 +1,15 @@
 """Embedded streams and image headers as table jobs.
 
 Parsing runs per file inside ``mapInArrow``; the files are spread over tasks, and each file's
-segments are independent rows afterwards. Rebuilding a file groups its segments by file
-(``applyInPandas``): a file is the unit that must come back byte for byte.
+segments are independent rows afterwards. Rebuilding a file brings its segments together by
+hash partitioning on the file and sorting within partitions: a file is the unit that must come
+back byte for byte.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +25,47 @@ SEGMENT_SCHEMA = (
 )
 
 
-def _expand_factory(kinds, allow_zlib: bool, min_size: int):
+def _expand_factory(kinds, allow_zlib: bool, min_size: int, carry: tuple):
+    names = ("run_id", "path", "seg_id", "parent_id", "depth", "position", "kind", "params", "length", "expanded_size", "reversible", "data")
+    types = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+
     def run(batches):
         for batch in batches:
             runs = batch.column("run_id").to_pylist()
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            out = {k: [] for k in ("run_id", "path", "seg_id", "parent_id", "depth", "position", "kind", "params", "length", "expanded_size", "reversible", "data")}
-            for run_id, path, content in zip(runs, paths, contents):
+            extra_in = [batch.column(c).to_pylist() for c in carry]
+            out = {k: [] for k in names}
+            extra_out = [[] for _ in carry]
+            for i, (run_id, path, content) in enumerate(zip(runs, paths, contents)):
                 rows = stream_codec.flatten(stream_codec.expand(content or b"", kinds, allow_zlib, min_size))
+                if not rows:  # an empty file is one empty literal, so every file keeps a row
+                    rows = [(0, None, 0, (0,), "literal", None, 0, None, None, b"")]
                 for seg_id, parent, depth, position, kind, params, length, expanded, reversible, data in rows:
-                    out["run_id"].append(run_id)
-                    out["path"].append(path)
-                    out["seg_id"].append(seg_id)
-                    out["parent_id"].append(parent)
-                    out["depth"].append(depth)
-                    out["position"].append(list(position))
-                    out["kind"].append(kind)
-                    out["params"].append(params)
-                    out["length"].append(length)
-                    out["expanded_size"].append(expanded)
-                    out["reversible"].append(reversible)
-                    out["data"].append(data)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out["run_id"], pa.int64()),
-                    pa.array(out["path"], pa.string()),
-                    pa.array(out["seg_id"], pa.int32()),
-                    pa.array(out["parent_id"], pa.int32()),
-                    pa.array(out["depth"], pa.int32()),
-                    pa.array(out["position"], pa.list_(pa.int64())),
-                    pa.array(out["kind"], pa.string()),
-                    pa.array(out["params"], pa.string()),
-                    pa.array(out["length"], pa.int64()),
-                    pa.array(out["expanded_size"], pa.int64()),
-                    pa.array(out["reversible"], pa.bool_()),
-                    pa.array(out["data"], pa.binary()),
-                ],
-                names=list(out),
-            )
+                    for k, v in zip(names, (run_id, path, seg_id, parent, depth, list(position), kind, params, length, expanded, reversible, data)):
+                        out[k].append(v)
+                    for j in range(len(carry)):
+                        extra_out[j].append(extra_in[j][i])
+            arrays = [pa.array(out[k], t) for k, t in zip(names, types)]
+            arrays += [pa.array(v, batch.schema.field(c).type) for c, v in zip(carry, extra_out)]
+            yield pa.RecordBatch.from_arrays(arrays, names=list(names) + list(carry))
 
     return run
 
 
-def expand_streams(files: DataFrame, kinds=stream_codec.ALL_KINDS, allow_zlib: bool = False, min_size: int = stream_codec.MIN_SIZE) -> DataFrame:
-    """Literal and decoded segments of every file (``run_id, path, content``), recursively."""
+def expand_streams(
+    files: DataFrame, kinds=stream_codec.ALL_KINDS, allow_zlib: bool = False, min_size: int = stream_codec.MIN_SIZE, carry=()
+) -> DataFrame:
+    """Literal and decoded segments of every file (``run_id, path, content``), recursively.
+
+    ``carry`` names columns of ``files`` copied onto each of the file's segment rows (for example
+    the original size and hash, so a later check needs no second pass over the bytes).
+    """
     ship_package(files.sparkSession)
-    src = spread(files.select("run_id", "path", "content"), "run_id", "path")
-    return src.mapInArrow(_expand_factory(tuple(kinds), allow_zlib, min_size), SEGMENT_SCHEMA)
+    carry = tuple(carry)
+    src = spread(files.select("run_id", "path", "content", *carry), "run_id", "path")
+    schema = SEGMENT_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry)
+    return src.mapInArrow(_expand_factory(tuple(kinds), allow_zlib, min_size, carry), schema)
 
 
 def scan_streams(segments: DataFrame) -> DataFrame:
@@ -104,30 +97,63 @@ def stream_stats(streams: DataFrame) -> DataFrame:
 
 RESTORED_SCHEMA = "run_id long, path string, size long, content_sha256 string"
 
+_SEGMENT_FIELDS = ("seg_id", "parent_id", "depth", "position", "kind", "params", "length", "expanded_size", "reversible", "data")
+
+
+def _restore_factory(carry: tuple):
+    def rebuilt_row(key, rows, extra):
+        rebuilt = stream_codec.restore(stream_codec.unflatten(rows))
+        return (key[0], key[1], len(rebuilt), hashlib.sha256(rebuilt).hexdigest(), *extra)
+
+    def run(batches):
+        """Rebuild files from segment rows sorted by ``(run_id, path, seg_id)`` within the partition.
+
+        A file's rows are contiguous, so a file is finished when the key changes; one that spans
+        two Arrow batches is carried over to the next.
+        """
+        key, rows, extra = None, [], ()
+        out = []
+        names = ["run_id", "path", "size", "content_sha256", *carry]
+
+        def flush(types):
+            nonlocal out
+            arrays = [pa.array([r[i] for r in out], t) for i, t in enumerate(types)]
+            out = []
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
+        types = None
+        for batch in batches:
+            types = [pa.int64(), pa.string(), pa.int64(), pa.string(), *[batch.schema.field(c).type for c in carry]]
+            cols = [batch.column(name).to_pylist() for name in ("run_id", "path", *_SEGMENT_FIELDS, *carry)]
+            width = len(_SEGMENT_FIELDS)
+            for run_id, path, *rest in zip(*cols):
+                if (run_id, path) != key:
+                    if key is not None:
+                        out.append(rebuilt_row(key, rows, extra))
+                    key, rows, extra = (run_id, path), [], tuple(rest[width:])
+                rows.append(tuple(rest[:width]))
+            if out:
+                yield flush(types)
+        if key is not None:
+            out.append(rebuilt_row(key, rows, extra))
+            yield flush(types)
+
+    return run
 
-def _restore_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = list(
-        zip(
-            pdf["seg_id"], pdf["parent_id"].where(pdf["parent_id"].notna(), None), pdf["depth"], pdf["position"], pdf["kind"],
-            pdf["params"], pdf["length"], pdf["expanded_size"], pdf["reversible"], pdf["data"],
-        )
-    )
-    rows = [(int(r[0]), None if r[1] is None or pd.isna(r[1]) else int(r[1]), *r[2:8], None if r[8] is None or pd.isna(r[8]) else bool(r[8]), r[9]) for r in rows]
-    rebuilt = stream_codec.restore(stream_codec.unflatten(rows))
-    return pd.DataFrame(
-        {
-            "run_id": [int(pdf["run_id"].iloc[0])],
-            "path": [pdf["path"].iloc[0]],
-            "size": [len(rebuilt)],
-            "content_sha256": [hashlib.sha256(rebuilt).hexdigest()],
-        }
-    )
 
+def restore_streams(segments: DataFrame, carry=()) -> DataFrame:
+    """Rebuild every file from its segments, re-encoding innermost streams first.
 
-def restore_streams(segments: DataFrame) -> DataFrame:
-    """Rebuild every file from its segments, re-encoding innermost streams first."""
+    Segments are hash-partitioned by file and sorted within each partition, so one Arrow pass
+    rebuilds file after file without a per-file group object; a file never spans two tasks.
+    Columns named in ``carry`` are passed through from each file's segment rows.
+    """
     ship_package(segments.sparkSession)
-    return segments.groupBy("run_id", "path").applyInPandas(_restore_group, RESTORED_SCHEMA)
+    carry = tuple(carry)
+    ordered = segments.repartition("run_id", "path").sortWithinPartitions("run_id", "path", "seg_id")
+    src = ordered.select("run_id", "path", *_SEGMENT_FIELDS, *carry)
+    schema = RESTORED_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry)
+    return src.mapInArrow(_restore_factory(carry), schema)
 
 
 IMAGE_SCHEMA = (

@@ -2,16 +2,20 @@
 
 ``create_backup`` processes each tree's completed runs in order. It does so in *waves*: wave k
 is the k-th completed run of every tree, so all trees advance together and the driver loop runs
-as many times as the longest history, not once per run or file. Each wave
-
-1. reads its runs' files from a staged copy of the clean listing, partitioned by wave so a wave
-   reads only its own partition;
-2. classifies them against the current catalog version (a join on ``(host, root, path)``);
-3. encodes new and changed files and writes them under ``objects/run_id=N`` (dynamic partition
-   overwrite, so a retried run replaces its partition);
-4. writes the manifest of every file of each run (``hash_func, hash, path`` partitioned by run);
-5. writes the upserted catalog as a new version, then the wave's report rows last, which is the
-   commit: a rerun skips every wave that has a report and resumes from its catalog.
+as many times as the longest history, not once per run or file.
+
+A staging pass lands the completed runs' files once, with their bytes, partitioned by wave. It
+also records each file's status against the catalog as it will stand before its run. That status
+is the last hash any earlier completed run listed for the path: a window over the path's history
+in the partitioning the clean listing already has, so it costs no extra shuffle. Each wave then
+
+1. encodes the new and changed files of its own partition (no join, so file bytes never cross
+   the network again) and writes them under ``objects/run_id=N`` (dynamic partition overwrite,
+   so a retried run replaces its partition);
+2. writes the manifest of every file of each run (``hash_func, hash, path`` partitioned by run);
+3. upserts the catalog by path from narrow rows and writes it as a new version;
+4. writes the wave's report rows last, which is the commit: a rerun skips every wave that has a
+   report and resumes from its catalog.
 """
 
 from __future__ import annotations
@@ -19,9 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.paths import ext_of, shipped_route
 from cairn.functions.text import binary_size_text
-from cairn.operators import listing
+from cairn.operators import changes, listing
 from cairn.operators.payloads import compress_objects
 
 REPORT_COLUMNS = ["run_id", "files", "new_files", "changed_files", "same_files", "raw_bytes_stored", "stored_bytes"]
@@ -51,14 +54,15 @@ def write_backup_set(objects: DataFrame, store: str) -> DataFrame:
 
 
 def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> str:
-    """Write the files of completed runs once, with bytes, partitioned by wave."""
+    """Write the files of completed runs once, with bytes and backup status, partitioned by wave."""
     spark = file_scans.sparkSession
     staged = f"{store}/staging/listing"
     if not _exists(spark, f"{staged}/_SUCCESS"):
         files = listing.listing_files(file_scans, scan_runs, keep_content=True).filter(F.col("completed"))
-        files.select("run_id", "host", "root", "path", "content_size", "content_sha256", "wave", "content").write.mode(
-            "overwrite"
-        ).partitionBy("wave").parquet(staged)
+        planned = changes.plan_backup(files)
+        planned.select(
+            "run_id", "host", "root", "path", "content_size", "content_sha256", "status", "route", "wave", "content"
+        ).write.mode("overwrite").partitionBy("wave").parquet(staged)
     return staged
 
 
@@ -81,20 +85,16 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
             catalog = spark.read.parquet(catalog_dir)
             continue
         files = spark.read.parquet(staged).filter(F.col("wave") == k)
-        known = catalog.select("host", "root", "path", F.col("hash").alias("catalog_hash"))
-        classified = files.join(known, ["host", "root", "path"], "left").withColumn(
-            "status",
-            F.when(F.col("catalog_hash").isNull(), "new").when(F.col("catalog_hash") == F.col("content_sha256"), "same").otherwise("changed"),
-        )
-        to_store = classified.filter(F.col("status") != "same").withColumn("route", shipped_route(ext_of("path")))
-        objects = compress_objects(to_store.select("run_id", "path", "route", "content"))
-        objects.select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/objects")
+        to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
+        compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").partitionBy(
+            "run_id"
+        ).parquet(f"{store}/objects")
         # Manifests list every file of the run; their hashes are the bytes that were read. They
         # are a table, so a path holding a line break is listed too; legacy text is an export.
-        manifest = classified.select("run_id", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "path")
+        manifest = files.select("run_id", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "path")
         manifest.write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/manifests")
-        # Catalog upsert only after the objects are written.
-        incoming = classified.select(
+        # Catalog upsert only after the objects are written; narrow rows only.
+        incoming = files.select(
             "host", "root", "path", F.lit("sha256").alias("i_func"), F.col("content_sha256").alias("i_hash"), F.col("run_id").alias("i_run")
         )
         merged = catalog.join(incoming, ["host", "root", "path"], "full_outer").select(
@@ -114,7 +114,7 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
             .groupBy("run_id")
             .agg(F.sum("stored_size").cast("bigint").alias("stored_bytes"))
         )
-        report = classified.groupBy("run_id").agg(
+        report = files.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("files"),
             F.count(F.when(F.col("status") == "new", 1)).alias("new_files"),
             F.count(F.when(F.col("status") == "changed", 1)).alias("changed_files"),

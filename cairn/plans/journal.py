@@ -126,9 +126,12 @@ def commit_versions(file_scans: DataFrame, scan_runs: DataFrame, store: str, n:
     commit_rows = spark.read.parquet(f"{store}/staging/commits")
     versions = commit_rows.select("run_id", "version")
 
-    # Content is read only for added and updated files.
-    read = actions.filter(F.col("action").isin("add", "update")).select("run_id", "path")
-    with_bytes = listing.listing_files(file_scans, scan_runs, keep_content=True).join(read, ["run_id", "path"], "left_semi")
+    # Content is chunked only for added and updated files. The decision is the same window over
+    # the byte-carrying listing, which is already partitioned by path, so bytes cross no second
+    # exchange on their way to the chunker.
+    with_bytes = file_actions(listing.listing_files(file_scans, scan_runs, keep_content=True)).filter(
+        F.col("action").isin("add", "update")
+    )
     pieces_dir = f"{store}/staging/pieces"
     chunk_ops.chunk_content(with_bytes, n, with_data=True).write.mode("overwrite").parquet(pieces_dir)
     pieces = spark.read.parquet(pieces_dir).join(versions, "run_id")
