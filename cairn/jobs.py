@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
 from cairn.operators import chunks, feed, streams
+from cairn.operators.joins import broadcast_if_small
 from cairn.plans import backup, export, journal
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
@@ -89,8 +90,8 @@ def route_codec(spark: SparkSession, root: str) -> DataFrame:
     """Route and codec per file from the rule table; unknown extensions go to generic / lzma."""
     rules = Tables(spark, root).route_rules.select(F.lower("ext").alias("ext"), "route", "codec")
     files = _files(spark, root).select("run_id", "path", ext_of("path").alias("ext"))
-    # The rule table is fixed and tiny, so broadcasting it is always safe.
-    j = files.join(F.broadcast(rules), "ext", "left")
+    # The rule table is small and fixed; it is broadcast only after its size is checked.
+    j = files.join(broadcast_if_small(rules), "ext", "left")
     return j.select(
         "run_id", "path", "ext", F.coalesce("route", F.lit("generic")).alias("route"), F.coalesce("codec", F.lit("lzma")).alias("codec")
     )
@@ -360,11 +361,12 @@ def restore_version(spark: SparkSession, root: str, until=None, target: str | No
     """Rebuild every live file of a version; with ``target``, also write the ok files there."""
     commits, journal, chunks = _vault(spark, root)
     snap = vault.snapshot_rows(journal, commits, until)
-    rebuilt = vault.rebuild_files(snap.select("vault_id", "path", "recipe"), vault.check_chunks(chunks, keep_data=True))
+    checked = vault.check_chunks(chunks, keep_data=True)
     if target is not None:
+        rebuilt = vault.rebuild_files(snap.select("vault_id", "path", "recipe"), checked)
         files = rebuilt.filter(F.col("status") == "ok").join(snap.select("vault_id", "path", "mtime", "mode"), ["vault_id", "path"])
         return export.export_files(files, target)
-    return vault.restore_report(rebuilt)
+    return vault.restore_digests(snap.select("vault_id", "path", "recipe"), checked)
 
 
 def audit_all_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import chunker
 from cairn.functions.paths import ext_of
+from cairn.operators.assemble import EMPTY_SHA256, ordered_digest
 from cairn.operators.payloads import spread
 from cairn.operators.sequence import running_total
 from cairn.session import ship_package
@@ -218,24 +219,21 @@ def reassemble(recipes: DataFrame, chunk_bytes: DataFrame, files: DataFrame) ->
     """Rebuild each file from its recipe and stored chunk bytes; compare with the scanned hash.
 
     ``recipes``: ``run_id, path, recipe`` with the tree columns; ``chunk_bytes``: ``host, root,
-    chunk_hash, data``; ``files``: the listing (``run_id, path, content_sha256``).
+    chunk_hash, data``; ``files``: the listing (``run_id, path, content_sha256``). The bytes are
+    hashed in recipe order by :func:`cairn.operators.assemble.ordered_digest`, so no file is
+    held whole; a file with a chunk missing from the store has no size or hash.
     """
     pos = recipes.select("run_id", "host", "root", "path", F.posexplode("recipe").alias("seq", "chunk_hash"))
-    pos = pos.join(chunk_bytes.select("host", "root", "chunk_hash", "data"), ["host", "root", "chunk_hash"], "left")
-    per = pos.groupBy("run_id", "path").agg(
-        F.expr("listagg(data) WITHIN GROUP (ORDER BY seq)").alias("content"),
-        F.count(F.when(F.col("data").isNull(), 1)).alias("missing"),
+    pos = pos.join(
+        chunk_bytes.select("host", "root", "chunk_hash", "data", F.lit(True).alias("stored")), ["host", "root", "chunk_hash"], "left"
     )
-    j = files.select("run_id", "path", "content_sha256").join(per, ["run_id", "path"], "left")
-    rebuilt = F.when(F.coalesce("missing", F.lit(0)) == 0, F.coalesce("content", F.lit(b"").cast("binary")))
-    j = j.withColumn("rebuilt", rebuilt)
-    sha = F.sha2("rebuilt", 256)
+    digests = ordered_digest(pos, ["run_id", "path"], "seq", "data", good="stored")
+    j = files.select("run_id", "path", F.col("content_sha256").alias("want_sha")).join(digests, ["run_id", "path"], "left")
+    whole = F.coalesce(F.col("missing_pieces"), F.lit(0)) == 0
+    size = F.when(whole, F.coalesce("size", F.lit(0))).cast("bigint")
+    sha = F.when(whole, F.coalesce("content_sha256", F.lit(EMPTY_SHA256)))
     return j.select(
-        "run_id",
-        "path",
-        F.octet_length("rebuilt").cast("bigint").alias("size"),
-        sha.alias("content_sha256"),
-        F.coalesce(sha == F.col("content_sha256"), F.lit(False)).alias("matches"),
+        "run_id", "path", size.alias("size"), sha.alias("content_sha256"), F.coalesce(sha == F.col("want_sha"), F.lit(False)).alias("matches")
     )
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from cairn.functions import codecs
 from cairn.functions.paths import ancestors
 from cairn.functions.text import utc_text
+from cairn.operators.assemble import EMPTY_SHA256, ordered_digest
 from cairn.operators.payloads import spread
 from cairn.operators.sequence import running_total
 from cairn.session import ship_package
@@ -355,6 +356,34 @@ def restore_report(rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def restore_digests(entries: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per entry (``vault_id, path, recipe``): status, and size and SHA-256 of the rebuilt bytes.
+
+    The same report as :func:`restore_report` over :func:`rebuild_files`, but no file is ever
+    held whole: recipe positions meet their decoded chunks in one join, and the bytes are hashed
+    in recipe order by :func:`cairn.operators.assemble.ordered_digest`, which also counts
+    missing and damaged positions. ``checked`` must come from :func:`check_chunks` with
+    ``keep_data=True``.
+    """
+    pos = entries.select("vault_id", "path", F.posexplode("recipe").alias("seq", "chunk_hash"))
+    pos = pos.join(checked.select("vault_id", "chunk_hash", "good", "data"), ["vault_id", "chunk_hash"], "left")
+    digests = ordered_digest(pos, ["vault_id", "path"], "seq", "data", good="good")
+    j = entries.select("vault_id", "path").join(digests, ["vault_id", "path"], "left")
+    status = (
+        F.when(F.coalesce("missing_pieces", F.lit(0)) > 0, "missing_chunk")
+        .when(F.coalesce("bad_pieces", F.lit(0)) > 0, "damaged")
+        .otherwise("ok")
+    )
+    ok = status == "ok"
+    return j.select(
+        "vault_id",
+        "path",
+        status.alias("status"),
+        F.when(ok, F.coalesce("size", F.lit(0))).cast("bigint").alias("size"),
+        F.when(ok, F.coalesce("content_sha256", F.lit(EMPTY_SHA256))).alias("content_sha256"),
+    )
+
+
 def audit_all_versions(journal: DataFrame, commits: DataFrame, checked: DataFrame) -> DataFrame:
     """Per committed version: files, ok, damaged and missing counts and ok bytes of its restore."""
     rows = live_intervals(journal).filter(~F.col("deleted"))

@@ -154,3 +154,13 @@ def test_rollback_discards_later_and_uncommitted_versions(tables, spark):
     assert {r.version for r in c.collect()} == {1}
     assert {r.version for r in j.collect()} == {1}
     assert {r.chunk_hash for r in k.collect()} == {H["aa"], H["bb"], H["cc"]}
+
+
+@pytest.mark.parametrize("until", [1, 2, 3])
+def test_streamed_restore_equals_concatenated_restore(tables, until):
+    commits, journal, chunks = tables
+    snap = vault.snapshot_rows(journal, commits, until).select("vault_id", "path", "recipe")
+    checked = vault.check_chunks(chunks, keep_data=True)
+    streamed = sorted(map(tuple, vault.restore_digests(snap, checked).collect()))
+    whole = sorted(map(tuple, vault.restore_report(vault.rebuild_files(snap, checked)).collect()))
+    assert streamed == whole
