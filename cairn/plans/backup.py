@@ -12,10 +12,11 @@ in the partitioning the clean listing already has, so it costs no extra shuffle.
 1. encodes the new and changed files of its own partition (no join, so file bytes never cross
    the network again) and writes them under ``objects/run_id=N`` (dynamic partition overwrite,
    so a retried run replaces its partition);
-2. writes the manifest of every file of each run (``hash_func, hash, path`` partitioned by run);
-3. upserts the catalog by path from narrow rows and writes it as a new version;
-4. writes the wave's report rows last, which is the commit: a rerun skips every wave that has a
-   report and resumes from its catalog.
+2. writes the manifest of every file of each run under ``manifests/run_id=N``. A manifest row
+   carries the tree, path, hash and status, so it is also the run's catalog delta: the upsert
+   is an append of narrow rows, and its cost follows the run, not the size of the catalog;
+3. writes the wave's report rows last, which is the commit. A rerun skips every wave that has a
+   report, and :func:`backup_catalog` folds only the manifests of committed runs.
 """
 
 from __future__ import annotations
@@ -66,10 +67,6 @@ def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> st
     return staged
 
 
-def _empty_catalog(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "host string, root string, path string, hash_func string, hash string, stored_run_id bigint")
-
-
 def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> DataFrame:
     """Back up every completed run in tree order; returns one report row per backed-up run."""
     spark = file_scans.sparkSession
@@ -77,37 +74,20 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
     staged = stage_listing(file_scans, scan_runs, store)
     runs = listing.ordered_runs(scan_runs)
     waves = runs.agg(F.max("wave")).first()[0] or 0
-    catalog = _empty_catalog(spark)
     for k in range(1, waves + 1):
         report_dir = f"{store}/reports/wave={k}"
-        catalog_dir = f"{store}/catalog/v={k}"
         if _exists(spark, f"{report_dir}/_SUCCESS"):
-            catalog = spark.read.parquet(catalog_dir)
             continue
         files = spark.read.parquet(staged).filter(F.col("wave") == k)
         to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
         compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").partitionBy(
             "run_id"
         ).parquet(f"{store}/objects")
-        # Manifests list every file of the run; their hashes are the bytes that were read. They
-        # are a table, so a path holding a line break is listed too; legacy text is an export.
-        manifest = files.select("run_id", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "path")
+        # The manifest lists every file of the run, with the hash of the bytes that were read.
+        # It is a table, so a path holding a line break is listed too (legacy text is an export),
+        # and written after the objects, so the catalog it extends never points at missing bytes.
+        manifest = files.select("run_id", "host", "root", "path", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "status")
         manifest.write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/manifests")
-        # Catalog upsert only after the objects are written; narrow rows only.
-        incoming = files.select(
-            "host", "root", "path", F.lit("sha256").alias("i_func"), F.col("content_sha256").alias("i_hash"), F.col("run_id").alias("i_run")
-        )
-        merged = catalog.join(incoming, ["host", "root", "path"], "full_outer").select(
-            "host",
-            "root",
-            "path",
-            F.coalesce("i_func", "hash_func").alias("hash_func"),
-            F.coalesce("i_hash", "hash").alias("hash"),
-            F.when(F.col("i_hash").isNotNull() & (F.col("hash").isNull() | (F.col("hash") != F.col("i_hash"))), F.col("i_run"))
-            .otherwise(F.col("stored_run_id"))
-            .alias("stored_run_id"),
-        )
-        merged.write.mode("overwrite").parquet(catalog_dir)
         stored = (
             spark.read.parquet(f"{store}/objects")
             .join(files.select("run_id").distinct(), "run_id", "left_semi")
@@ -124,12 +104,32 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
         )
         report = report.join(stored, "run_id", "left").withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)).cast("bigint"))
         report.write.mode("overwrite").parquet(report_dir)
-        catalog = spark.read.parquet(catalog_dir)
     if not _exists(spark, f"{store}/reports"):
         return spark.createDataFrame([], "run_id long, files long, new_files long, changed_files long, same_files long, raw_bytes_stored long, stored_bytes long, input_bytes long")
     return spark.read.parquet(f"{store}/reports").drop("wave")
 
 
+CATALOG_COLUMNS = ["host", "root", "path", "hash_func", "hash", "last_run_id", "stored_run_id"]
+
+
+def backup_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """The catalog after the last committed run: per ``(host, root, path)`` the latest hash.
+
+    ``stored_run_id`` is the last run that stored the path's bytes (its status was new or
+    changed). Only runs with a report count, so a run that stopped half way is invisible. The
+    fold is one partial aggregate per path over narrow manifest rows.
+    """
+    if not _exists(spark, f"{store}/reports"):
+        return spark.createDataFrame([], "host string, root string, path string, hash_func string, hash string, last_run_id bigint, stored_run_id bigint")
+    done = spark.read.parquet(f"{store}/reports").select("run_id", "wave")
+    rows = spark.read.parquet(f"{store}/manifests").join(done, "run_id")
+    folded = rows.groupBy("host", "root", "path").agg(
+        F.max_by(F.struct("hash_func", "hash", "run_id"), "wave").alias("last"),
+        F.max_by(F.col("run_id"), F.when(F.col("status") != "same", F.col("wave"))).alias("stored_run_id"),
+    )
+    return folded.select("host", "root", "path", "last.hash_func", "last.hash", F.col("last.run_id").alias("last_run_id"), "stored_run_id")
+
+
 def size_report(reports: DataFrame) -> DataFrame:
     """Per backed-up run: files, input bytes, stored bytes and input bytes as binary-unit text."""
     return reports.select(

@@ -97,3 +97,39 @@ def test_fingerprint_other_algorithms(spark, sf0001, files):
     want = {(f["run_id"], f["path"]): hashlib.sha1(bytes(f["content"])).hexdigest() for f in files}
     got = {(r.run_id, r.path): r.hash for r in jobs.fingerprint_files(spark, sf0001, "sha1").collect()}
     assert got == want
+
+
+def test_backup_catalog_is_the_fold_of_committed_runs(spark, sf0001):
+    from cairn.operators import changes
+    from cairn.plans.backup import backup_catalog
+
+    store = tempfile.mkdtemp(prefix="backup-", dir="/tmp")
+    jobs.create_backup(spark, sf0001, store)
+    t = Tables(spark, sf0001)
+    planned = changes.plan_backup(listing.listing_files(t.file_scans, t.scan_runs).filter(F.col("completed")))
+    want = {}
+    for r in sorted(planned.select("host", "root", "path", "run_id", "wave", "content_sha256", "status").collect(), key=lambda r: r.wave):
+        key = (r.host, r.root, r.path)
+        prev = want.get(key, (None, None, None))
+        want[key] = (r.content_sha256, r.run_id, r.run_id if r.status != "same" else prev[2])
+    got = {(r.host, r.root, r.path): (r.hash, r.last_run_id, r.stored_run_id) for r in backup_catalog(spark, store).collect()}
+    assert got == want
+
+
+def test_a_run_without_its_report_is_invisible(spark, sf0001):
+    import os
+
+    from cairn.plans.backup import backup_catalog
+
+    store = tempfile.mkdtemp(prefix="backup-", dir="/tmp")
+    reports = sorted(map(tuple, jobs.create_backup(spark, sf0001, store).collect()))
+    full = sorted(map(tuple, backup_catalog(spark, store).collect()))
+    waves = sorted(os.listdir(os.path.join(store, "reports")))
+    last = os.path.join(store, "reports", waves[-1])
+    hidden = last + ".stopped"
+    os.rename(last, hidden)  # as if the job stopped before the last wave's commit row
+    partial = {r.path for r in backup_catalog(spark, store).collect()}
+    os.rename(hidden, last)
+    assert partial <= {r[2] for r in full}
+    again = sorted(map(tuple, jobs.create_backup(spark, sf0001, store).collect()))
+    assert again == reports

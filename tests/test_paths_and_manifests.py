@@ -190,3 +190,35 @@ def test_classify_changes_moved_file_is_new(spark):
     assert got[(2, "same.txt")] == "same"
     assert got[(2, "edited.txt")] == "changed"
     assert got[(1, "old/place.txt")] == "new"
+
+
+def test_manifest_text_files_read_back_like_the_table(spark, tmp_path):
+    from cairn.sources.manifest_text import read_manifests
+
+    folder = tmp_path / "set-a"
+    folder.mkdir()
+    # Made-up manifest files with mixed line ends, a byte-order mark and a repeated path.
+    (folder / "filehashes01.txt").write_bytes(
+        ("\ufeffsha256 " + SHA_A + " a file.txt\r\nsha256 " + SHA_B + " b.txt\rsha256 " + SHA_C + " a file.txt\n\nshort line\n").encode()
+    )
+    (folder / "filehashes02.txt").write_bytes(("sha256\t" + SHA_B + " docs/ü.txt").encode())
+    got = {(r.set_name, r.file_name, r.line_no, r.hash, r.path) for r in read_manifests(spark, str(folder)).collect()}
+    assert got == {
+        ("set-a", "filehashes01.txt", 2, SHA_B, "b.txt"),
+        ("set-a", "filehashes01.txt", 3, SHA_C, "a file.txt"),
+        ("set-a", "filehashes02.txt", 1, SHA_B, "docs/ü.txt"),
+    }
+
+
+def test_exported_manifest_text_reads_back(spark, sf0001, tmp_path):
+    from cairn.sources.manifest_text import read_manifests
+    from cairn.sources.tables import Tables
+
+    mf = Tables(spark, sf0001).manifest_files
+    rows = manifests.import_manifests(mf)
+    lines, rejected = manifests.export_lines(rows, manifests.manifest_order(mf), "full")
+    manifests.write_manifest_text(lines, str(tmp_path / "text"))
+    back = read_manifests(spark, str(tmp_path / "text" / "*"))
+    got = sorted((int(r.set_name.split("=")[1]), r.hash_func, r.hash, r.path) for r in back.collect())
+    want = rows.join(rejected.select("manifest_id", "path"), ["manifest_id", "path"], "left_anti")
+    assert got == sorted((r.manifest_id, r.hash_func, r.hash, r.path) for r in want.collect())
