@@ -173,4 +173,5 @@ def ingest_scan(file_scans: DataFrame, scan_runs: DataFrame, out_dir: str) -> Da
     replay_counts(file_scans).write.mode("overwrite").parquet(f"{out_dir}/replays")
     spark = file_scans.sparkSession
     back = spark.read.parquet(f"{out_dir}/listing")
-    return back.select(*LISTING_COLUMNS)
+    # A partition column's type is inferred when read back; the listing keys runs as bigint.
+    return back.withColumn("run_id", F.col("run_id").cast("bigint")).select(*LISTING_COLUMNS)

@@ -51,7 +51,9 @@ def write_backup_set(objects: DataFrame, store: str) -> DataFrame:
         .partitionBy("run_id")
         .parquet(f"{store}/objects")
     )
-    return spark.read.parquet(f"{store}/objects").select(*OBJECT_COLUMNS)
+    # A partition column's type is inferred when read back; runs are keyed as bigint.
+    back = spark.read.parquet(f"{store}/objects").withColumn("run_id", F.col("run_id").cast("bigint"))
+    return back.select(*OBJECT_COLUMNS)
 
 
 def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> str:
@@ -122,7 +124,7 @@ def backup_catalog(spark: SparkSession, store: str) -> DataFrame:
     if not _exists(spark, f"{store}/reports"):
         return spark.createDataFrame([], "host string, root string, path string, hash_func string, hash string, last_run_id bigint, stored_run_id bigint")
     done = spark.read.parquet(f"{store}/reports").select("run_id", "wave")
-    rows = spark.read.parquet(f"{store}/manifests").join(done, "run_id")
+    rows = spark.read.parquet(f"{store}/manifests").withColumn("run_id", F.col("run_id").cast("bigint")).join(done, "run_id")
     folded = rows.groupBy("host", "root", "path").agg(
         F.max_by(F.struct("hash_func", "hash", "run_id"), "wave").alias("last"),
         F.max_by(F.col("run_id"), F.when(F.col("status") != "same", F.col("wave"))).alias("stored_run_id"),
