@@ -127,6 +127,13 @@ def _with_runs(file_scans: DataFrame, scan_runs: DataFrame, keep_content: bool)
     return normalized_scans(file_scans, keep_content).join(runs, "run_id", "left")
 
 
+def _clean(rows: DataFrame) -> DataFrame:
+    rows = rows.filter(_reason().isNull()).repartition("host", "root", "path")
+    pick = Window.partitionBy("host", "root", "path", "run_id").orderBy(F.desc("listed_at"), F.desc("entry_id"))
+    rows = rows.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1").drop("_rn")
+    return rows.drop("no_content", "read_error", "listed_at", "raw_path")
+
+
 def clean_listing(file_scans: DataFrame, scan_runs: DataFrame, keep_content: bool = False) -> DataFrame:
     """One row per ``(run_id, path)``: the latest-listed usable row, replays counted once.
 
@@ -134,11 +141,7 @@ def clean_listing(file_scans: DataFrame, scan_runs: DataFrame, keep_content: boo
     (``started_at``, ``finished_at``, ``completed``, ``prev_completed_run_id``, ``wave``,
     ``is_latest_completed``); ``content`` too when ``keep_content``.
     """
-    rows = _with_runs(file_scans, scan_runs, keep_content).filter(_reason().isNull())
-    rows = rows.repartition("host", "root", "path")
-    pick = Window.partitionBy("host", "root", "path", "run_id").orderBy(F.desc("listed_at"), F.desc("entry_id"))
-    rows = rows.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1").drop("_rn")
-    return rows.drop("no_content", "read_error", "listed_at", "raw_path")
+    return _clean(_with_runs(file_scans, scan_runs, keep_content))
 
 
 def listing_files(file_scans: DataFrame, scan_runs: DataFrame, keep_content: bool = False) -> DataFrame:
@@ -146,10 +149,14 @@ def listing_files(file_scans: DataFrame, scan_runs: DataFrame, keep_content: boo
     return clean_listing(file_scans, scan_runs, keep_content).filter(~F.col("is_dir"))
 
 
+def _quarantined(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
+    return rows.select("entry_id", "run_id", "raw_path", "path", "is_dir", "reason").dropDuplicates(["entry_id"])
+
+
 def quarantined_rows(file_scans: DataFrame, scan_runs: DataFrame) -> DataFrame:
     """Raw rows that cannot be used, with the reason (replays counted once)."""
-    rows = _with_runs(file_scans, scan_runs, False).withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
-    return rows.select("entry_id", "run_id", "raw_path", "path", "is_dir", "reason").dropDuplicates(["entry_id"])
+    return _quarantined(_with_runs(file_scans, scan_runs, False))
 
 
 def replay_counts(file_scans: DataFrame) -> DataFrame:
@@ -165,13 +172,18 @@ def replay_counts(file_scans: DataFrame) -> DataFrame:
 def ingest_scan(file_scans: DataFrame, scan_runs: DataFrame, out_dir: str) -> DataFrame:
     """Validate a listing and land it: clean rows partitioned by run, quarantine, replay counts.
 
-    Returns the clean listing read back from ``out_dir/listing``.
+    File bytes are read once: the first pass hashes and measures every raw row map-side and
+    writes those narrow rows to ``out_dir/scanned``; the listing, the quarantine and the replay
+    counts are all derived from that table. Returns the clean listing read back from
+    ``out_dir/listing``.
     """
-    listing = clean_listing(file_scans, scan_runs).select(*LISTING_COLUMNS)
-    listing.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/listing")
-    quarantined_rows(file_scans, scan_runs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    replay_counts(file_scans).write.mode("overwrite").parquet(f"{out_dir}/replays")
     spark = file_scans.sparkSession
+    normalized_scans(file_scans).write.mode("overwrite").parquet(f"{out_dir}/scanned")
+    scanned = spark.read.parquet(f"{out_dir}/scanned")
+    with_runs = scanned.join(ordered_runs(scan_runs), "run_id", "left")
+    _clean(with_runs).select(*LISTING_COLUMNS).write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/listing")
+    _quarantined(with_runs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    replay_counts(scanned).write.mode("overwrite").parquet(f"{out_dir}/replays")
     back = spark.read.parquet(f"{out_dir}/listing")
     # A partition column's type is inferred when read back; the listing keys runs as bigint.
     return back.withColumn("run_id", F.col("run_id").cast("bigint")).select(*LISTING_COLUMNS)
