@@ -6,19 +6,24 @@ the feed arrives in ``arrived_at`` order, so the watermark bounds the state with
 copy through). Clean rows and quarantined rows go to two file sinks, each exactly-once through
 its own checkpoint.
 
-``stream_catalog`` keeps a backup catalog current: one catalog delta per micro-batch, written
-with ``foreachBatch`` under the batch id, so a replayed batch overwrites its own output and
-the result never depends on how the stream was cut into batches.
+``stream_catalog`` keeps a backup catalog current as keyed state (``transformWithStateInPandas``
+in the RocksDB state store): per ``(source, path)`` the row with the highest ``seq`` and the set
+of seqs seen, one map entry each. A micro-batch costs what its rows cost, however long the
+history. The rows it changes, and the bytes of the upserts it accepts, are written with
+``foreachBatch`` under the batch id, so a replayed batch overwrites its own output and the
+result never depends on how the stream was cut into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cairn.functions.text import utc_date
 from cairn.operators.feed import FEED_SCHEMA
+from cairn.session import ship_package
 
 VALID_OPS = ("upsert", "delete")
 LANDED_COLUMNS = [
@@ -76,91 +81,126 @@ def land_feed(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str =
 
 # --- catalog kept from the feed ---------------------------------------------------------------
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Merge one micro-batch into the catalog; idempotent for a replayed ``batch_id``."""
-    rows = batch.dropDuplicates(["feed_id"]).select(
-        "source",
-        "path",
-        "seq",
-        "op",
-        "feed_id",
-        F.when(F.col("op") != "delete", F.sha2("content", 256)).alias("content_sha256"),
-        F.when(F.col("op") != "delete", F.octet_length("content").cast("bigint")).alias("size"),
-        F.when(F.col("op") != "delete", F.col("content")).alias("content"),
-    )
-    rows.persist()
-    try:
-        seen_path = f"{store}/seen"
-        seqs = rows.select("source", "path", "seq").distinct()
-        if _exists(spark, seen_path):
-            earlier = spark.read.parquet(seen_path).filter(F.col("batch") < batch_id)
-            seqs = seqs.join(earlier, ["source", "path", "seq"], "left_anti")
-        seqs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-        new_seqs = spark.read.parquet(f"{seen_path}/batch={batch_id}").groupBy("source", "path").agg(
-            F.count(F.lit(1)).alias("new_versions")
+CATALOG_STATE_OUTPUT = (
+    "source string, path string, op string, seq long, content_sha256 string, size long, versions long, "
+    "accepted boolean, content binary"
+)
+
+
+class CatalogState(StatefulProcessor):
+    """Per ``(source, path)``: the row with the highest ``(seq, feed_id)`` and the seqs seen.
+
+    The best row and the version count are one value; every seq ever seen is its own map
+    entry, so a path that changes millions of times is never loaded whole. A replayed row has a
+    seq already seen and is not above the best, so replays change nothing without any global
+    dedup state; a late row below the best only counts as a version.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getValueState(
+            "best", "seq long, feed_id long, op string, content_sha256 string, size long, versions long"
         )
-        best = rows.groupBy("source", "path").agg(
-            F.max_by(F.struct("seq", "op", "content_sha256", "size", "feed_id"), F.struct("seq", "feed_id")).alias("b")
+        self.seen = handle.getMapState("seen", "seq long", "present boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        source, path = key
+        seq, feed_id, op, sha, size, versions = self.best.get() if self.best.exists() else (None, None, None, None, None, 0)
+        before = (seq, feed_id, versions)
+        content = None
+        accepted = False
+        for pdf in rows:
+            for r in pdf.itertuples(index=False):
+                if not self.seen.containsKey((int(r.seq),)):
+                    self.seen.updateValue((int(r.seq),), (True,))
+                    versions += 1
+                if seq is None or (int(r.seq), int(r.feed_id)) > (seq, feed_id):
+                    seq, feed_id, op = int(r.seq), int(r.feed_id), r.op
+                    upsert = op != "delete"
+                    sha = r.content_sha256 if upsert else None
+                    size = int(r.size) if upsert and r.size is not None and not pd.isna(r.size) else None
+                    content = r.content if upsert else None
+                    accepted = True
+        if (seq, feed_id, versions) == before:
+            return
+        self.best.update((seq, feed_id, op, sha, size, versions))
+        yield pd.DataFrame(
+            {
+                "source": [source],
+                "path": [path],
+                "op": [op],
+                "seq": [seq],
+                "content_sha256": [sha],
+                "size": [size],
+                "versions": [versions],
+                "accepted": [accepted],
+                "content": [content if accepted else None],
+            }
         )
-        cat_path = f"{store}/catalog"
-        if _exists(spark, cat_path):
-            prior = spark.read.parquet(cat_path).filter(F.col("batch") < batch_id)
-            latest = Window.partitionBy("source", "path").orderBy(F.desc("batch"))
-            prior = (
-                prior.join(best.select("source", "path"), ["source", "path"], "left_semi")
-                .withColumn("_rn", F.row_number().over(latest))
-                .filter("_rn = 1")
-                .drop("_rn", "batch")
-            )
-        else:
-            prior = spark.createDataFrame([], "source string, path string, op string, seq long, content_sha256 string, size long, versions long")
-        j = best.join(prior, ["source", "path"], "left").join(new_seqs, ["source", "path"], "left")
-        take_new = F.col("seq").isNull() | (F.col("b.seq") > F.col("seq"))
-        merged = j.select(
-            "source",
-            "path",
-            F.when(take_new, F.col("b.op")).otherwise(F.col("op")).alias("op"),
-            F.when(take_new, F.col("b.seq")).otherwise(F.col("seq")).alias("seq"),
-            F.when(take_new, F.col("b.content_sha256")).otherwise(F.col("content_sha256")).alias("content_sha256"),
-            F.when(take_new, F.col("b.size")).otherwise(F.col("size")).alias("size"),
-            (F.coalesce("versions", F.lit(0)) + F.coalesce("new_versions", F.lit(0))).cast("bigint").alias("versions"),
-            take_new.alias("accepted"),
-            F.col("b.feed_id").alias("accepted_feed_id"),
+
+    def close(self) -> None:
+        pass
+
+
+def _write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write one micro-batch's catalog changes and accepted bytes under its batch id (idempotent)."""
+    batch.persist()
+    try:
+        batch.select(*CATALOG_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite").parquet(
+            f"{store}/catalog/batch={batch_id}"
         )
-        merged.persist()
-        merged.drop("accepted", "accepted_feed_id").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{cat_path}/batch={batch_id}"
+        accepted = batch.filter(F.col("accepted") & (F.col("op") == "upsert"))
+        accepted.select("source", "path", "seq", "content_sha256", "content").write.mode("overwrite").parquet(
+            f"{store}/content/batch={batch_id}"
         )
-        # Store the bytes of every accepted upsert, keyed by the feed row that carried them.
-        accepted = merged.filter(F.col("accepted") & (F.col("op") == "upsert")).select(F.col("accepted_feed_id").alias("feed_id"))
-        rows.join(accepted, "feed_id", "left_semi").select("source", "path", "seq", "content_sha256", "content").write.mode(
-            "overwrite"
-        ).parquet(f"{store}/content/batch={batch_id}")
-        merged.unpersist()
     finally:
-        rows.unpersist()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+        batch.unpersist()
 
 
 def stream_catalog(stream: DataFrame, store: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query that keeps ``store/catalog`` current from the feed stream."""
+    """Start the query that keeps the catalog below ``store`` current from the feed stream.
+
+    The catalog is keyed state in the RocksDB state store (checkpointed with the query, so a
+    restart neither loses nor repeats a batch). Contents are hashed and measured map-side;
+    the bytes ride along only to be stored for the upsert a batch accepts.
+    """
     spark = stream.sparkSession
-    w = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, batch_id: _apply_batch(spark, df, batch_id, store)
+    ship_package(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, STATE_STORE)  # keyed state needs RocksDB; the query keeps its own copy
+    upsert = F.col("op") != "delete"
+    rows = stream.select(
+        "source",
+        "path",
+        "seq",
+        "feed_id",
+        "op",
+        F.when(upsert, F.sha2("content", 256)).alias("content_sha256"),
+        F.when(upsert, F.octet_length("content").cast("bigint")).alias("size"),
+        F.when(upsert, F.col("content")).alias("content"),
+    )
+    changes = rows.groupBy("source", "path").transformWithStateInPandas(
+        statefulProcessor=CatalogState(), outputStructType=CATALOG_STATE_OUTPUT, outputMode="Update", timeMode="None"
+    )
+    w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda df, batch_id: _write_batch(df, batch_id, store)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    try:
+        return w.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    """The current catalog: the latest delta row of every (source, path)."""
+    """The current catalog: the latest change row of every (source, path), a partial aggregate."""
     deltas = spark.read.parquet(f"{store}/catalog")
-    latest = Window.partitionBy("source", "path").orderBy(F.desc("batch"))
-    return deltas.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").select(*CATALOG_COLUMNS)
+    latest = deltas.groupBy("source", "path").agg(F.max_by(F.struct(*CATALOG_COLUMNS[2:]), "batch").alias("r"))
+    return latest.select("source", "path", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS[2:]])
