@@ -363,9 +363,7 @@ def restore_version(spark: SparkSession, root: str, until=None, target: str | No
     snap = vault.snapshot_rows(journal, commits, until)
     checked = vault.check_chunks(chunks, keep_data=True)
     if target is not None:
-        rebuilt = vault.rebuild_files(snap.select("vault_id", "path", "recipe"), checked)
-        files = rebuilt.filter(F.col("status") == "ok").join(snap.select("vault_id", "path", "mtime", "mode"), ["vault_id", "path"])
-        return export.export_files(files, target)
+        return export.export_pieces(vault.restore_pieces(snap, checked), target)
     return vault.restore_digests(snap.select("vault_id", "path", "recipe"), checked)
 
 

@@ -384,6 +384,16 @@ def restore_digests(entries: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def restore_pieces(snapshot: DataFrame, checked: DataFrame) -> DataFrame:
+    """Recipe positions of snapshot entries with their decoded chunk, ready to write in order.
+
+    Columns ``vault_id, path, mtime, mode, seq, chunk_hash, good, data``; an entry with an empty
+    recipe keeps one row with a null ``seq``. ``checked`` must keep data.
+    """
+    pos = snapshot.select("vault_id", "path", "mtime", "mode", F.posexplode_outer("recipe").alias("seq", "chunk_hash"))
+    return pos.join(checked.select("vault_id", "chunk_hash", "good", "data"), ["vault_id", "chunk_hash"], "left")
+
+
 def audit_all_versions(journal: DataFrame, commits: DataFrame, checked: DataFrame) -> DataFrame:
     """Per committed version: files, ok, damaged and missing counts and ok bytes of its restore."""
     rows = live_intervals(journal).filter(~F.col("deleted"))

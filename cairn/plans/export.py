@@ -100,3 +100,120 @@ def export_files(files: DataFrame, target: str, report: str | None = None) -> Da
     report = report or target.rstrip("/") + "-report"
     out.write.mode("overwrite").parquet(report)
     return spark.read.parquet(report)
+
+
+def _finish(base: str, path: str, tmp: str | None, mtime, mode) -> tuple[int, str]:
+    """Move a fully written temporary file into place, set its date and mode, hash it from disk."""
+    full = os.path.join(base, path)
+    if path.endswith("/"):
+        os.makedirs(full, exist_ok=True)
+        if mode is not None:
+            os.chmod(full, mode & 0o7777)
+        return 0, hashlib.sha256(b"").hexdigest()
+    os.replace(tmp, full)
+    if mode is not None:
+        os.chmod(full, mode & 0o7777)
+    if mtime is not None:
+        secs = int(mtime.timestamp())
+        os.utime(full, (secs, secs))
+    h = hashlib.sha256()
+    n = 0
+    with open(full, "rb") as fh:
+        for block in iter(lambda: fh.read(1 << 20), b""):
+            h.update(block)
+            n += len(block)
+    return n, h.hexdigest()
+
+
+def _stream_export_factory(target: str):
+    def run(batches):
+        out = {k: [] for k in ("vault_id", "path", "status", "size", "content_sha256")}
+        state = {"key": None, "fh": None, "tmp": None, "meta": None, "bad": False, "unsafe": False}
+
+        def open_file(vid, path):
+            base = os.path.join(target, str(vid))
+            if path.endswith("/"):
+                return None, None
+            full = os.path.join(base, path)
+            os.makedirs(os.path.dirname(full) or base, exist_ok=True)
+            tmp = os.path.join(os.path.dirname(full), f".{os.path.basename(full)}.{uuid.uuid4().hex}.part")
+            return open(tmp, "wb"), tmp
+
+        def close_file():
+            vid, path = state["key"]
+            if state["fh"] is not None:
+                state["fh"].close()
+            if state["unsafe"]:
+                status, size, sha = "rejected", None, None
+            elif state["bad"]:
+                if state["tmp"] is not None:
+                    os.remove(state["tmp"])  # the temporary file this task made; never shown
+                status, size, sha = "not_whole", None, None
+            else:
+                mtime, mode = state["meta"]
+                size, sha = _finish(os.path.join(target, str(vid)), path, state["tmp"], mtime, mode)
+                status = "written"
+            for k, v in zip(out, (vid, path, status, size, sha)):
+                out[k].append(v)
+
+        def flush():
+            batch = pa.RecordBatch.from_arrays(
+                [
+                    pa.array(out["vault_id"], pa.int64()),
+                    pa.array(out["path"], pa.string()),
+                    pa.array(out["status"], pa.string()),
+                    pa.array(out["size"], pa.int64()),
+                    pa.array(out["content_sha256"], pa.string()),
+                ],
+                names=list(out),
+            )
+            for v in out.values():
+                v.clear()
+            return batch
+
+        for batch in batches:
+            cols = {n: batch.column(n).to_pylist() for n in ("vault_id", "path", "good", "mtime", "mode")}
+            data = batch.column("data")
+            has_piece = batch.column("seq").to_pylist()
+            for i in range(batch.num_rows):
+                key = (cols["vault_id"][i], cols["path"][i])
+                if key != state["key"]:
+                    if state["key"] is not None:
+                        close_file()
+                    unsafe = not safe_relative(key[1])
+                    fh, tmp = (None, None) if unsafe else open_file(*key)
+                    state.update(key=key, fh=fh, tmp=tmp, meta=(cols["mtime"][i], cols["mode"][i]), bad=False, unsafe=unsafe)
+                if has_piece[i] is None or state["unsafe"]:
+                    continue
+                if not cols["good"][i]:
+                    state["bad"] = True
+                elif state["fh"] is not None and not state["bad"]:
+                    state["fh"].write(data[i].as_py())
+            if out["path"]:
+                yield flush()
+        if state["key"] is not None:
+            close_file()
+            yield flush()
+
+    return run
+
+
+def export_pieces(pieces: DataFrame, target: str, report: str | None = None) -> DataFrame:
+    """Write files from their ordered pieces below ``target/<vault_id>/``, one piece at a time.
+
+    ``pieces`` has ``vault_id, path, seq, good, data, mtime, mode``: one row per recipe position
+    (``good`` null when the chunk is missing, false when damaged) and, for a file with no
+    pieces, one row with a null ``seq``. Rows are hash-partitioned by file and sorted by ``seq``,
+    so each file is written by one task, in order, without ever being held whole; a file of any
+    size can be exported. A file reaches its final name only when all of its pieces were good.
+    Otherwise the task removes its own temporary file and the file gets no report row. The
+    report (``written`` or ``rejected``) is written once and returned from storage.
+    """
+    spark = pieces.sparkSession
+    ship_package(spark)
+    ordered = pieces.select("vault_id", "path", "seq", "good", "data", "mtime", "mode").repartition("vault_id", "path")
+    ordered = ordered.sortWithinPartitions("vault_id", "path", "seq")
+    out = ordered.mapInArrow(_stream_export_factory(target), EXPORT_SCHEMA)
+    report = report or target.rstrip("/") + "-report"
+    out.filter("status != 'not_whole'").write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)

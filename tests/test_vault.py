@@ -164,3 +164,24 @@ def test_streamed_restore_equals_concatenated_restore(tables, until):
     streamed = sorted(map(tuple, vault.restore_digests(snap, checked).collect()))
     whole = sorted(map(tuple, vault.restore_report(vault.rebuild_files(snap, checked)).collect()))
     assert streamed == whole
+
+
+def test_export_writes_only_whole_files_piece_by_piece(tables):
+    import os
+    import tempfile
+
+    from cairn.plans.export import export_pieces
+
+    commits, journal, chunks = tables
+    snap = vault.snapshot_rows(journal, commits, 2)
+    target = os.path.join(tempfile.mkdtemp(prefix="restore-", dir="/tmp"), "out")
+    report = {r.path: r for r in export_pieces(vault.restore_pieces(snap, vault.check_chunks(chunks, keep_data=True)), target).collect()}
+    whole = DATA["aa"] + DATA["bb"]
+    assert set(report) == {"a.txt", "empty", "dir/"}
+    assert report["a.txt"].content_sha256 == hashlib.sha256(whole).hexdigest()
+    with open(os.path.join(target, "1", "a.txt"), "rb") as fh:
+        assert fh.read() == whole
+    assert os.path.getsize(os.path.join(target, "1", "empty")) == 0
+    assert os.path.isdir(os.path.join(target, "1", "dir"))
+    written = {n for _, _, names in os.walk(target) for n in names}
+    assert written == {"a.txt", "empty"}  # damaged and incomplete files never appear, not even half written
