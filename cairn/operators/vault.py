@@ -473,7 +473,7 @@ def restore_targets(journal: DataFrame, commits: DataFrame, checked: DataFrame,
     rows = journal.join(prev.select("vault_id", "prev_version"), "vault_id").filter(F.col("version") <= F.col("prev_version"))
     latest = rows.groupBy("vault_id", "path").agg(F.max_by(F.struct("deleted", "recipe"), "version").alias("r"))
     live = latest.filter(~F.col("r.deleted")).select("vault_id", "path", F.col("r.recipe").alias("recipe"))
-    rebuilt = restore_report(rebuild_files(live, checked))
+    rebuilt = restore_digests(live, checked)
     return rebuilt.filter(F.col("status") == "ok").select("vault_id", "path", "content_sha256")
 
 
@@ -481,7 +481,7 @@ def plan_restore(snapshot: DataFrame, target: DataFrame, checked: DataFrame, for
     """write, skip_exists, skip_identical or overwrite per snapshot entry, and the blocks to read."""
     j = snapshot.join(target.select("vault_id", "path", F.col("content_sha256").alias("t_sha")), ["vault_id", "path"], "left")
     if force:
-        rebuilt = restore_report(rebuild_files(snapshot.select("vault_id", "path", "recipe"), checked)).select(
+        rebuilt = restore_digests(snapshot.select("vault_id", "path", "recipe"), checked).select(
             "vault_id", "path", F.col("content_sha256").alias("s_sha")
         )
         j = j.join(rebuilt, ["vault_id", "path"], "left")
