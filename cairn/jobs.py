@@ -446,10 +446,9 @@ def busiest_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     """Land the feed through Structured Streaming and return the landed table."""
     out = fresh_dir(spark, "feed")
-    queries = feed_streams.land_feed(feed_streams.read_feed(spark, _feed_pattern(root)), f"{out}/tables", f"{out}/checkpoints")
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(f"{out}/tables/landed").select(*feed_streams.LANDED_COLUMNS)
+    q = feed_streams.land_feed(feed_streams.read_feed(spark, _feed_pattern(root)), f"{out}/tables", f"{out}/checkpoint")
+    q.awaitTermination()
+    return feed_streams.read_landed(spark, f"{out}/tables")
 
 
 def stream_backup(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the agents' change feed.
 
-``land_feed`` lands the feed as a Parquet table partitioned by arrival day. Replays are
-dropped with ``dropDuplicatesWithinWatermark`` on ``feed_id`` (copies share ``arrived_at``, and
-the feed arrives in ``arrived_at`` order, so the watermark bounds the state without letting a
-copy through). Clean rows and quarantined rows go to two file sinks, each exactly-once through
-its own checkpoint.
+``land_feed`` lands the feed as a Parquet table partitioned by arrival day. Contents are hashed
+and measured first, so only narrow rows reach the replay dedup. Replays are dropped with
+``dropDuplicatesWithinWatermark`` on ``feed_id``: copies are whole-row copies and share
+``arrived_at``, and the feed arrives in ``arrived_at`` order, so the watermark bounds the state
+without letting a copy through. One query writes clean and quarantined rows per micro-batch
+under the batch id, so a restart from the checkpoint neither loses nor repeats a batch.
 
 ``stream_catalog`` keeps a backup catalog current as keyed state (``transformWithStateInPandas``
 in the RocksDB state store): per ``(source, path)`` the row with the highest ``seq`` and the set
@@ -50,10 +51,16 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def _shaped(stream: DataFrame, delay: str) -> DataFrame:
-    deduped = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["feed_id"])
+    """Narrow, checked rows: content hashed and measured before the replay dedup shuffles them."""
     upsert = F.col("op") == "upsert"
-    return deduped.select(
-        "*",
+    narrow = stream.select(
+        "feed_id",
+        "source",
+        "path",
+        "seq",
+        "op",
+        "emitted_at",
+        "arrived_at",
         F.when(~F.col("op").isin(*VALID_OPS) | F.col("op").isNull(), F.lit("unknown op"))
         .when(upsert & F.col("content").isNull(), F.lit("upsert without content"))
         .alias("reason"),
@@ -61,22 +68,40 @@ def _shaped(stream: DataFrame, delay: str) -> DataFrame:
         F.when(upsert, F.sha2("content", 256)).alias("content_sha256"),
         utc_date(F.col("arrived_at")).alias("arrival_day"),
     )
+    return narrow.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["feed_id"])
+
+
+def _land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write one micro-batch: clean rows by arrival day, bad rows to the quarantine.
+
+    Each batch owns the folder ``batch=N`` in both tables and overwrites it whole, so a replayed
+    batch replaces exactly what it wrote before; clean rows are partitioned by arrival day inside.
+    """
+    batch.persist()
+    try:
+        batch.filter(F.col("reason").isNull()).select(*LANDED_COLUMNS).write.mode("overwrite").partitionBy("arrival_day").parquet(
+            f"{out_dir}/landed/batch={batch_id}"
+        )
+        batch.filter(F.col("reason").isNotNull()).select("feed_id", "source", "path", "seq", "op", "arrived_at", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/quarantine/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
-def land_feed(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "7 days", available_now: bool = True) -> list[StreamingQuery]:
-    """Start the landing queries: clean rows to ``out_dir/landed``, bad rows to ``out_dir/quarantine``."""
-    shaped = _shaped(stream, delay)
+def land_feed(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+    """Start the landing query: clean rows to ``out_dir/landed`` (partitioned by arrival day),
+    bad rows with their reason to ``out_dir/quarantine``; one read of the feed feeds both."""
+    w = _shaped(stream, delay).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda df, batch_id: _land_batch(df, batch_id, out_dir)
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
-    def start(df: DataFrame, name: str, partition: bool) -> StreamingQuery:
-        w = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/{name}").outputMode("append")
-        if partition:
-            w = w.partitionBy("arrival_day")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start(f"{out_dir}/{name}")
 
-    clean = shaped.filter(F.col("reason").isNull()).select(*LANDED_COLUMNS)
-    bad = shaped.filter(F.col("reason").isNotNull()).select("feed_id", "source", "path", "seq", "op", "arrived_at", "reason")
-    return [start(clean, "landed", True), start(bad, "quarantine", False)]
+def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed feed table (the batch partition is bookkeeping and left out)."""
+    return spark.read.parquet(f"{out_dir}/landed").select(*LANDED_COLUMNS)
 
 
 # --- catalog kept from the feed ---------------------------------------------------------------

@@ -73,8 +73,20 @@ def test_restart_from_checkpoint_equals_batch(spark, sf0001):
 def test_landing_drops_replays_and_quarantines(spark, odd):
     out = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     pattern = f"{odd.rstrip('/')}/{{change_feed.parquet}}"
-    for q in feed_streams.land_feed(feed_streams.read_feed(spark, pattern), f"{out}/t", f"{out}/ck"):
-        q.awaitTermination()
-    landed = spark.read.parquet(f"{out}/t/landed")
+    feed_streams.land_feed(feed_streams.read_feed(spark, pattern), f"{out}/t", f"{out}/ck").awaitTermination()
+    landed = feed_streams.read_landed(spark, f"{out}/t")
     assert landed.count() == landed.select("feed_id").distinct().count()
-    assert_same(landed.select(*feed_streams.LANDED_COLUMNS), duck(odd), feed_ops.LANDED_FEED_SQL)
+    assert_same(landed, duck(odd), feed_ops.LANDED_FEED_SQL)
+    quarantine = spark.read.parquet(f"{out}/t/quarantine")
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_landing_in_micro_batches_and_after_restart(spark, sf0001):
+    inbox, staged = _split_feed(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    for i in range(2):
+        _publish(inbox, staged[i], i)
+    feed_streams.land_feed(feed_streams.read_feed(spark, inbox, max_files_per_trigger=1), f"{out}/t", f"{out}/ck").awaitTermination()
+    _publish(inbox, staged[2], 2)
+    feed_streams.land_feed(feed_streams.read_feed(spark, inbox, max_files_per_trigger=1), f"{out}/t", f"{out}/ck").awaitTermination()
+    assert_same(feed_streams.read_landed(spark, f"{out}/t"), duck(sf0001), feed_ops.LANDED_FEED_SQL)
