@@ -187,3 +187,14 @@ def ingest_scan(file_scans: DataFrame, scan_runs: DataFrame, out_dir: str) -> Da
     back = spark.read.parquet(f"{out_dir}/listing")
     # A partition column's type is inferred when read back; the listing keys runs as bigint.
     return back.withColumn("run_id", F.col("run_id").cast("bigint")).select(*LISTING_COLUMNS)
+
+
+def landed_listing(spark, listing_dir: str, scan_runs: DataFrame) -> DataFrame:
+    """The clean listing as landed by :func:`ingest_scan`, with the run ordering columns.
+
+    Same columns as :func:`clean_listing` without ``entry_id``. Metadata jobs fed from it read
+    names, dates, sizes, modes and hashes only: file bytes are never read again.
+    """
+    listing = spark.read.parquet(listing_dir).withColumn("run_id", F.col("run_id").cast("bigint"))
+    runs = ordered_runs(scan_runs).drop("host", "root")
+    return listing.select(*LISTING_COLUMNS).join(runs, "run_id")

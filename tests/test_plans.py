@@ -73,3 +73,23 @@ def test_feed_bytes_are_narrowed_before_the_replay_shuffle(spark, sf0001):
     text = formatted(jobs.busiest_paths(spark, sf0001))
     for block in re.findall(r"\(\d+\) Exchange[^\n]*\nInput \[\d+\]: \[([^\]]*)\]", text):
         assert not re.search(r"\bcontent#", block), block
+
+
+def test_metadata_jobs_on_a_landed_listing_read_no_bytes(spark, sf0001, tmp_path):
+    from cairn.operators import changes, listing
+    from cairn.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    listing.ingest_scan(t.file_scans, t.scan_runs, str(tmp_path / "ingest"))
+    landed = listing.landed_listing(spark, str(tmp_path / "ingest" / "listing"), t.scan_runs)
+    runs = listing.ordered_runs(t.scan_runs)
+    cases = [
+        (changes.metadata_changes(landed.filter(~landed.is_dir), runs), jobs.metadata_changes(spark, sf0001)),
+        (changes.compare_snapshot(landed, runs), jobs.compare_snapshot(spark, sf0001)),
+        (changes.find_deleted(landed, runs), jobs.find_deleted(spark, sf0001)),
+        (changes.plan_backup(landed.filter(~landed.is_dir)).select("run_id", "path", "status", "route", "store"), jobs.plan_backup(spark, sf0001)),
+    ]
+    for from_landed, from_raw in cases:
+        text = formatted(from_landed)
+        assert not re.search(r":binary", " ".join(re.findall(r"ReadSchema: (struct<[^\n]*>)", text)))
+        assert sorted(map(tuple, from_landed.collect())) == sorted(map(tuple, from_raw.collect()))
