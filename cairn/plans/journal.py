@@ -118,7 +118,11 @@ def commit_versions(file_scans: DataFrame, scan_runs: DataFrame, store: str, n:
     """
     spark = file_scans.sparkSession
     runs = listing.ordered_runs(scan_runs)
-    files = listing.listing_files(file_scans, scan_runs)
+    # The narrow listing (hashes and metadata, no bytes) is landed once and shared by the
+    # commit, journal, tombstone and layout steps, so file bytes are read only here and for
+    # chunking the files that changed.
+    listing.listing_files(file_scans, scan_runs).drop("entry_id").write.mode("overwrite").parquet(f"{store}/staging/listing")
+    files = spark.read.parquet(f"{store}/staging/listing")
     actions = file_actions(files)
     deleted = tombstones(files, runs)
     commit_rows = commits(actions, deleted, runs)
