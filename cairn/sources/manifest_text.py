@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.manifests import LINE_PATTERN
+from cairn.operators.sequence import running_total
 
 
 def read_manifest_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -24,8 +25,10 @@ def read_manifest_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_in_split"),
     )
-    order = Window.partitionBy("file_path").orderBy("block_start", "row_in_split")
-    lines = raw.withColumn("line_no", F.row_number().over(order).cast("int"))
+    # Line numbers are a running count per file in split order. The count is range-partitioned,
+    # so a manifest of any length is numbered by many tasks, not one.
+    numbered = running_total(raw.withColumn("_one", F.lit(1)), ["file_path"], ["block_start", "row_in_split"], "_one", "line_no")
+    lines = numbered.withColumn("line_no", F.col("line_no").cast("int"))
     line = F.when(F.col("line_no") == 1, F.regexp_replace("value", "^\ufeff", "")).otherwise(F.col("value"))
     return lines.select("file_path", "file_name", "written_at", "line_no", line.alias("line"))
 

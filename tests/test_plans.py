@@ -93,3 +93,9 @@ def test_metadata_jobs_on_a_landed_listing_read_no_bytes(spark, sf0001, tmp_path
         text = formatted(from_landed)
         assert not re.search(r":binary", " ".join(re.findall(r"ReadSchema: (struct<[^\n]*>)", text)))
         assert sorted(map(tuple, from_landed.collect())) == sorted(map(tuple, from_raw.collect()))
+
+
+@pytest.mark.parametrize("name", ["largest_entries", "busiest_paths"])
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*Partial", plan), name
