@@ -478,10 +478,10 @@ def build_recipes(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataF
     return chunks.build_recipes(_files(spark, root, keep_content=True), n)
 
 
-def _first_occurrences(spark: SparkSession, root: str, n: int, with_data: bool = False):
+def _first_occurrences(spark: SparkSession, root: str, n: int, with_data: bool = False, with_profile: bool = False):
     """(pieces of completed runs written once to the checkpoint folder, first occurrences)."""
     out = fresh_dir(spark, "pieces")
-    chunks.chunk_content(_completed_files(spark, root, True), n, with_data=with_data, with_profile=True).write.parquet(out)
+    chunks.chunk_content(_completed_files(spark, root, True), n, with_data=with_data, with_profile=with_profile).write.parquet(out)
     pieces = spark.read.parquet(out)
     return pieces, chunks.first_occurrences(pieces, _runs(spark, root))
 
@@ -509,7 +509,7 @@ def pack_blocks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N, block_size
 
 
 def choose_block_method(spark: SparkSession, root: str, level: int = 4, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
-    pieces, firsts = _first_occurrences(spark, root, n)
+    pieces, firsts = _first_occurrences(spark, root, n, with_profile=True)
     placed = chunks.pack_blocks(firsts, _files(spark, root), block_size)
     prof = firsts.join(
         pieces.select(F.col("run_id"), F.col("path").alias("first_path"), F.col("seq").alias("first_seq"), "redundancy", "is_text", "is_exe"),
