@@ -26,10 +26,16 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import binary_size_text
 from cairn.operators import changes, listing
+from cairn.operators.joins import broadcast_if_small
 from cairn.operators.payloads import compress_objects
 
 REPORT_COLUMNS = ["run_id", "files", "new_files", "changed_files", "same_files", "raw_bytes_stored", "stored_bytes"]
 OBJECT_COLUMNS = ["run_id", "path", "route", "codec", "raw_size", "raw_sha256", "stored_size"]
+# The stored objects table as written (run_id is its partition column, declared so it reads back as bigint).
+OBJECTS_SCHEMA = (
+    "path string, route string, codec string, raw_size bigint, raw_sha256 string, stored_size bigint, "
+    "error string, payload binary, run_id bigint"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,9 +57,7 @@ def write_backup_set(objects: DataFrame, store: str) -> DataFrame:
         .partitionBy("run_id")
         .parquet(f"{store}/objects")
     )
-    # A partition column's type is inferred when read back; runs are keyed as bigint.
-    back = spark.read.parquet(f"{store}/objects").withColumn("run_id", F.col("run_id").cast("bigint"))
-    return back.select(*OBJECT_COLUMNS)
+    return spark.read.schema(OBJECTS_SCHEMA).parquet(f"{store}/objects").select(*OBJECT_COLUMNS)
 
 
 def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> str:
@@ -90,9 +94,13 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
         # and written after the objects, so the catalog it extends never points at missing bytes.
         manifest = files.select("run_id", "host", "root", "path", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "status")
         manifest.write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/manifests")
+        # The wave's runs come from the small runs table, so the semi-join prunes the objects
+        # table to this wave's run partitions at run time instead of reading every run.
+        wave_runs = broadcast_if_small(runs.filter(F.col("wave") == k).select("run_id"))
         stored = (
-            spark.read.parquet(f"{store}/objects")
-            .join(files.select("run_id").distinct(), "run_id", "left_semi")
+            spark.read.schema(OBJECTS_SCHEMA)
+            .parquet(f"{store}/objects")
+            .join(wave_runs, "run_id", "left_semi")
             .groupBy("run_id")
             .agg(F.sum("stored_size").cast("bigint").alias("stored_bytes"))
         )
