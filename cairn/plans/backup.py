@@ -28,6 +28,7 @@ from cairn.functions.text import binary_size_text
 from cairn.operators import changes, listing
 from cairn.operators.joins import broadcast_if_small
 from cairn.operators.payloads import compress_objects
+from cairn.session import path_exists
 
 REPORT_COLUMNS = ["run_id", "files", "new_files", "changed_files", "same_files", "raw_bytes_stored", "stored_bytes"]
 OBJECT_COLUMNS = ["run_id", "path", "route", "codec", "raw_size", "raw_sha256", "stored_size"]
@@ -38,22 +39,16 @@ OBJECTS_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def write_backup_set(objects: DataFrame, store: str) -> DataFrame:
     """Persist encoded objects partitioned by run; rewriting a run replaces its partition.
 
     Returns the written table read back, without payloads.
     """
     spark = objects.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         objects.select(*OBJECT_COLUMNS, "error", "payload")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(f"{store}/objects")
     )
@@ -64,7 +59,7 @@ def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> st
     """Write the files of completed runs once, with bytes and backup status, partitioned by wave."""
     spark = file_scans.sparkSession
     staged = f"{store}/staging/listing"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         files = listing.listing_files(file_scans, scan_runs, keep_content=True).filter(F.col("completed"))
         planned = changes.plan_backup(files)
         planned.select(
@@ -76,24 +71,23 @@ def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> st
 def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> DataFrame:
     """Back up every completed run in tree order; returns one report row per backed-up run."""
     spark = file_scans.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged = stage_listing(file_scans, scan_runs, store)
     runs = listing.ordered_runs(scan_runs)
     waves = runs.agg(F.max("wave")).first()[0] or 0
     for k in range(1, waves + 1):
         report_dir = f"{store}/reports/wave={k}"
-        if _exists(spark, f"{report_dir}/_SUCCESS"):
+        if path_exists(spark, f"{report_dir}/_SUCCESS"):
             continue
         files = spark.read.parquet(staged).filter(F.col("wave") == k)
         to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
-        compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").partitionBy(
-            "run_id"
-        ).parquet(f"{store}/objects")
+        compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("run_id").parquet(f"{store}/objects")
         # The manifest lists every file of the run, with the hash of the bytes that were read.
         # It is a table, so a path holding a line break is listed too (legacy text is an export),
         # and written after the objects, so the catalog it extends never points at missing bytes.
         manifest = files.select("run_id", "host", "root", "path", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "status")
-        manifest.write.mode("overwrite").partitionBy("run_id").parquet(f"{store}/manifests")
+        manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{store}/manifests")
         # The wave's runs come from the small runs table, so the semi-join prunes the objects
         # table to this wave's run partitions at run time instead of reading every run.
         wave_runs = broadcast_if_small(runs.filter(F.col("wave") == k).select("run_id"))
@@ -114,7 +108,7 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
         )
         report = report.join(stored, "run_id", "left").withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)).cast("bigint"))
         report.write.mode("overwrite").parquet(report_dir)
-    if not _exists(spark, f"{store}/reports"):
+    if not path_exists(spark, f"{store}/reports"):
         return spark.createDataFrame([], "run_id long, files long, new_files long, changed_files long, same_files long, raw_bytes_stored long, stored_bytes long, input_bytes long")
     return spark.read.parquet(f"{store}/reports").drop("wave")
 
@@ -129,7 +123,7 @@ def backup_catalog(spark: SparkSession, store: str) -> DataFrame:
     changed). Only runs with a report count, so a run that stopped half way is invisible. The
     fold is one partial aggregate per path over narrow manifest rows.
     """
-    if not _exists(spark, f"{store}/reports"):
+    if not path_exists(spark, f"{store}/reports"):
         return spark.createDataFrame([], "host string, root string, path string, hash_func string, hash string, last_run_id bigint, stored_run_id bigint")
     done = spark.read.parquet(f"{store}/reports").select("run_id", "wave")
     rows = spark.read.parquet(f"{store}/manifests").withColumn("run_id", F.col("run_id").cast("bigint")).join(done, "run_id")

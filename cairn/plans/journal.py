@@ -27,6 +27,7 @@ from cairn.functions import codecs
 from cairn.operators import chunks as chunk_ops
 from cairn.operators import listing
 from cairn.operators.payloads import spread
+from cairn.session import path_exists
 
 COMMIT_COLUMNS = ["host", "root", "version", "run_id", "committed_at", "adds", "updates", "attrs", "deletes"]
 
@@ -117,6 +118,9 @@ def commit_versions(file_scans: DataFrame, scan_runs: DataFrame, store: str, n:
     chunk once per tree, encoded, with block layout) and, last, ``vault_commits``.
     """
     spark = file_scans.sparkSession
+    if path_exists(spark, f"{store}/vault_commits/_SUCCESS"):
+        # Every version was committed by an earlier run of this job: nothing is repeated.
+        return spark.read.parquet(f"{store}/vault_commits").select(*COMMIT_COLUMNS)
     runs = listing.ordered_runs(scan_runs)
     # The narrow listing (hashes and metadata, no bytes) is landed once and shared by the
     # commit, journal, tombstone and layout steps, so file bytes are read only here and for

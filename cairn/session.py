@@ -49,3 +49,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("cairn", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the (possibly remote) file system of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
