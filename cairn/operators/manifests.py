@@ -129,19 +129,27 @@ def merge_all(rows: DataFrame, order: DataFrame, store_dir: str) -> DataFrame:
     """Merge every set's manifests in writing order, one wave per position in the set.
 
     Wave k merges the k-th manifest of every set at once, so the loop runs as many times as
-    the longest set history, not once per manifest. Each wave writes a new catalog version
-    (``store_dir/v=k``) and never overwrites the version it reads.
+    the longest set history, not once per manifest. Version ``store_dir/v=k`` holds the
+    catalogs of the sets merged in wave k only, built from their version k-1, so a set whose
+    history has ended is not rewritten again; no version overwrites the one being read. A set's
+    catalog is its version at its last position.
     """
     spark = rows.sparkSession
     waves = order.agg(F.max("ordinal")).first()[0] or 0
-    catalog = empty_catalog(spark)
     tagged = rows.join(order.select("manifest_id", "ordinal"), "manifest_id")
     for k in range(1, waves + 1):
         wave = tagged.filter(F.col("ordinal") == k).drop("ordinal")
-        merged = merge_catalog(catalog, wave)
-        merged.write.mode("overwrite").parquet(f"{store_dir}/v={k}")
-        catalog = spark.read.parquet(f"{store_dir}/v={k}")
-    return catalog.select(*CATALOG_COLUMNS)
+        if k == 1:
+            previous = empty_catalog(spark)
+        else:
+            active = order.filter(F.col("ordinal") == k).select("set_name")
+            previous = spark.read.parquet(f"{store_dir}/v={k - 1}").join(active, "set_name", "left_semi")
+        merge_catalog(previous, wave).write.mode("overwrite").parquet(f"{store_dir}/v={k}")
+    if waves == 0:
+        return empty_catalog(spark)
+    lasts = order.groupBy("set_name").agg(F.max("ordinal").alias("v"))
+    versions = spark.read.parquet(store_dir).withColumn("v", F.col("v").cast("bigint"))
+    return versions.join(lasts.withColumn("v", F.col("v").cast("bigint")), ["set_name", "v"], "left_semi").select(*CATALOG_COLUMNS)
 
 
 def _history(rows: DataFrame, order: DataFrame) -> DataFrame:
