@@ -170,8 +170,12 @@ class CatalogState(StatefulProcessor):
         pass
 
 
-def _write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write one micro-batch's catalog changes and accepted bytes under its batch id (idempotent)."""
+def _write_batch(batch: DataFrame, batch_id: int, store: str, compact_every: int = 0) -> None:
+    """Write one micro-batch's catalog changes and accepted bytes under its batch id (idempotent).
+
+    With ``compact_every``, every that many batches the catalog is folded into a new base, so
+    reads stop growing with the length of the stream.
+    """
     batch.persist()
     try:
         batch.select(*CATALOG_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite").parquet(
@@ -183,9 +187,13 @@ def _write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
         )
     finally:
         batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_catalog(batch.sparkSession, store)
 
 
-def stream_catalog(stream: DataFrame, store: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def stream_catalog(
+    stream: DataFrame, store: str, checkpoint_dir: str, available_now: bool = True, compact_every: int = 100
+) -> StreamingQuery:
     """Start the query that keeps the catalog below ``store`` current from the feed stream.
 
     The catalog is keyed state in the RocksDB state store (checkpointed with the query, so a
@@ -212,7 +220,7 @@ def stream_catalog(stream: DataFrame, store: str, checkpoint_dir: str, available
         statefulProcessor=CatalogState(), outputStructType=CATALOG_STATE_OUTPUT, outputMode="Update", timeMode="None"
     )
     w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, batch_id: _write_batch(df, batch_id, store)
+        lambda df, batch_id: _write_batch(df, batch_id, store, compact_every)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     try:
@@ -224,8 +232,54 @@ def stream_catalog(stream: DataFrame, store: str, checkpoint_dir: str, available
             spark.conf.set(key, previous)
 
 
-def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    """The current catalog: the latest change row of every (source, path), a partial aggregate."""
+def _latest_base(spark: SparkSession, store: str) -> int | None:
+    """Highest batch id folded into a complete catalog base, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{store}/catalog_base")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name[len("upto="):])
+            best = upto if best is None or upto > best else best
+    return best
+
+
+def _catalog_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The newest complete base and the change rows of later batches, with their batch ids."""
     deltas = spark.read.parquet(f"{store}/catalog")
-    latest = deltas.groupBy("source", "path").agg(F.max_by(F.struct(*CATALOG_COLUMNS[2:]), "batch").alias("r"))
+    upto = _latest_base(spark, store)
+    if upto is None:
+        return deltas
+    base = spark.read.parquet(f"{store}/catalog_base/upto={upto}").withColumn("batch", F.lit(upto).cast("bigint"))
+    return base.unionByName(deltas.filter(F.col("batch") > upto))
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("source", "path").agg(F.max_by(F.struct(*CATALOG_COLUMNS[2:]), "batch").alias("r"))
     return latest.select("source", "path", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS[2:]])
+
+
+def read_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """The current catalog: the latest row of every (source, path), a partial aggregate over the
+    newest compacted base and the change rows written after it."""
+    return _fold(_catalog_rows(spark, store))
+
+
+def compact_catalog(spark: SparkSession, store: str) -> int | None:
+    """Fold the catalog into a new base at the highest batch written so far; returns that batch.
+
+    The base goes to a new folder (``catalog_base/upto=N``) and counts once complete, so readers
+    and a running stream are never disturbed. Later reads skip the change rows it covers by
+    partition pruning.
+    """
+    deltas = spark.read.parquet(f"{store}/catalog")
+    upto = deltas.agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_base(spark, store):
+        return upto
+    rows = _catalog_rows(spark, store).filter(F.col("batch") <= upto)
+    _fold(rows).write.mode("overwrite").parquet(f"{store}/catalog_base/upto={upto}")
+    return upto

@@ -90,3 +90,19 @@ def test_landing_in_micro_batches_and_after_restart(spark, sf0001):
     _publish(inbox, staged[2], 2)
     feed_streams.land_feed(feed_streams.read_feed(spark, inbox, max_files_per_trigger=1), f"{out}/t", f"{out}/ck").awaitTermination()
     assert_same(feed_streams.read_landed(spark, f"{out}/t"), duck(sf0001), feed_ops.LANDED_FEED_SQL)
+
+
+def test_compacted_catalog_equals_batch(spark, sf0001):
+    inbox, staged = _split_feed(spark, sf0001)
+    for i, s in enumerate(staged):
+        _publish(inbox, s, i)
+    store = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    # Fold after every second micro-batch, so reads combine a base with later change rows.
+    q = feed_streams.stream_catalog(
+        feed_streams.read_feed(spark, inbox, max_files_per_trigger=1), f"{store}/s", f"{store}/ck", compact_every=2
+    )
+    q.awaitTermination()
+    assert os.path.isdir(f"{store}/s/catalog_base/upto=1")
+    assert_same(feed_streams.read_catalog(spark, f"{store}/s"), duck(sf0001), feed_ops.FEED_CATALOG_SQL)
+    assert feed_streams.compact_catalog(spark, f"{store}/s") == 2
+    assert_same(feed_streams.read_catalog(spark, f"{store}/s"), duck(sf0001), feed_ops.FEED_CATALOG_SQL)
