@@ -321,6 +321,12 @@ def version_summary(spark: SparkSession, root: str) -> DataFrame:
     return vault.version_summary(journal, commits, chunks)
 
 
+def compare_vault_versions(spark: SparkSession, root: str, older=-1, newer=None, by: str = "metadata") -> DataFrame:
+    """Each vault's last committed version against the one before it: =, #, - or + per path."""
+    commits, journal, _ = _vault(spark, root)
+    return vault.compare_versions(journal, commits, older, newer, by)
+
+
 def list_entries(spark: SparkSession, root: str) -> DataFrame:
     commits, journal, _ = _vault(spark, root)
     return vault.list_entries(vault.snapshot_rows(journal, commits))

@@ -429,6 +429,38 @@ def version_summary(journal: DataFrame, commits: DataFrame, chunks: DataFrame) -
     )
 
 
+def compare_versions(journal: DataFrame, commits: DataFrame, older=-1, newer=None, by: str = "metadata") -> DataFrame:
+    """Marks between two snapshots of each vault: ``=`` equal, ``#`` different, ``-`` only in the
+    older, ``+`` only in the newer.
+
+    ``older`` and ``newer`` take any ``until`` of :func:`snapshot_rows` (default: the version
+    before the last, and the last). Under ``metadata`` two entries are equal when date and size
+    match and, where both have one, the mode; under ``recipe`` when their chunk lists match. A
+    vault with no older version compares against nothing, so all its entries are ``+``.
+    """
+    new = snapshot_rows(journal, commits, newer).select("vault_id", "path", "mtime", "size", "mode", "recipe")
+    old = snapshot_rows(journal, commits, older).select(
+        "vault_id", "path", *[F.col(c).alias("o_" + c) for c in ("mtime", "size", "mode", "recipe")], F.lit(True).alias("o_live")
+    )
+    j = new.withColumn("n_live", F.lit(True)).join(old, ["vault_id", "path"], "full_outer")
+    if by == "recipe":
+        equal = F.col("recipe") == F.col("o_recipe")
+    elif by == "metadata":
+        mode_ok = F.col("mode").isNull() | F.col("o_mode").isNull() | (F.col("mode") == F.col("o_mode"))
+        equal = F.col("mtime").eqNullSafe(F.col("o_mtime")) & F.col("size").eqNullSafe(F.col("o_size")) & mode_ok
+    else:
+        raise ValueError("by must be metadata or recipe")
+    mark = F.when(F.col("o_live").isNull(), "+").when(F.col("n_live").isNull(), "-").when(equal, "=").otherwise("#")
+    versions = (
+        _until_expr(commits, newer)
+        .withColumnRenamed("until_version", "to_version")
+        .join(_until_expr(commits, older).withColumnRenamed("until_version", "from_version"), "vault_id", "left")
+    )
+    return j.select("vault_id", "path", mark.alias("mark")).join(versions, "vault_id", "left").select(
+        "vault_id", "path", "mark", "from_version", "to_version"
+    )
+
+
 # --- rewriting vaults -------------------------------------------------------------------------
 
 
@@ -638,3 +670,28 @@ REPACKED_CHUNKS_SQL = VAULT_BASE_SQL + """,
 refs AS (SELECT vault_id, chunk_hash, count(*) AS refs FROM (SELECT vault_id, unnest(recipe) AS chunk_hash FROM snap) GROUP BY ALL)
 SELECT k.vault_id, k.chunk_hash, k.size, r.refs FROM chunks k JOIN refs r USING (vault_id, chunk_hash)
 """
+
+VERSION_MARKS_SQL = VAULT_BASE_SQL + """,
+lastv AS (SELECT vault_id, max(version) AS v FROM c GROUP BY vault_id),
+prevv AS (SELECT c.vault_id, max(c.version) AS v FROM c JOIN lastv l ON c.vault_id = l.vault_id AND c.version <= l.v - 1
+          GROUP BY c.vault_id),
+newsnap AS (
+  SELECT * FROM (SELECT j.*, row_number() OVER (PARTITION BY j.vault_id, j.path ORDER BY j.version DESC) AS r
+                 FROM j JOIN lastv l ON j.vault_id = l.vault_id AND j.version <= l.v)
+  WHERE r = 1 AND NOT deleted
+),
+oldsnap AS (
+  SELECT * FROM (SELECT j.*, row_number() OVER (PARTITION BY j.vault_id, j.path ORDER BY j.version DESC) AS r
+                 FROM j JOIN prevv p ON j.vault_id = p.vault_id AND j.version <= p.v)
+  WHERE r = 1 AND NOT deleted
+)
+SELECT coalesce(n.vault_id, o.vault_id) AS vault_id, coalesce(n.path, o.path) AS path,
+  CASE WHEN o.path IS NULL THEN '+' WHEN n.path IS NULL THEN '-'
+       WHEN n.mtime IS NOT DISTINCT FROM o.mtime AND n.size IS NOT DISTINCT FROM o.size
+            AND (n.mode IS NULL OR o.mode IS NULL OR n.mode = o.mode) THEN '='
+       ELSE '#' END AS mark,
+  p.v AS from_version, l.v AS to_version
+FROM newsnap n FULL OUTER JOIN oldsnap o ON n.vault_id = o.vault_id AND n.path = o.path
+LEFT JOIN lastv l ON l.vault_id = coalesce(n.vault_id, o.vault_id)
+LEFT JOIN prevv p ON p.vault_id = coalesce(n.vault_id, o.vault_id)
+"""

@@ -57,6 +57,7 @@ CHECKED = [
     ("scan_quarantine", jobs.scan_quarantine, jobs.QUARANTINED_ROWS_SQL),
     ("scan_replays", jobs.scan_replays, jobs.REPLAY_COUNTS_SQL),
     ("compare_totals", jobs.compare_totals, jobs.MARK_TOTALS_SQL),
+    ("compare_vault_versions", jobs.compare_vault_versions, vault.VERSION_MARKS_SQL),
 ]
 
 

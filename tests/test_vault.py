@@ -185,3 +185,13 @@ def test_export_writes_only_whole_files_piece_by_piece(tables):
     assert os.path.isdir(os.path.join(target, "1", "dir"))
     written = {n for _, _, names in os.walk(target) for n in names}
     assert written == {"a.txt", "empty"}  # damaged and incomplete files never appear, not even half written
+
+
+def test_compare_versions_marks(tables):
+    commits, journal, _ = tables
+    got = {r.path: r.mark for r in vault.compare_versions(journal, commits, 1, 2).collect()}
+    assert got == {"a.txt": "=", "b.txt": "-", "empty": "=", "dir/": "=", "c.txt": "+", "lost.txt": "+"}
+    last = {r.path: (r.mark, r.from_version, r.to_version) for r in vault.compare_versions(journal, commits).collect()}
+    assert last["b.txt"] == ("+", 2, 3) and last["a.txt"] == ("#", 2, 3) and last["c.txt"] == ("=", 2, 3)
+    by_recipe = {r.path: r.mark for r in vault.compare_versions(journal, commits, 1, 3, by="recipe").collect()}
+    assert by_recipe["a.txt"] == "#" and by_recipe["b.txt"] == "=" and by_recipe["empty"] == "="
