@@ -8,7 +8,6 @@ import gzip
 import io
 import os
 import zipfile
-import zlib
 
 import pytest
 
