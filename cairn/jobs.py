@@ -269,11 +269,7 @@ def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> Da
     return out.select("object_id", "codec", "content_sha256", "status")
 
 
-# A password used only when the job runs without one of its own, to show encryption working.
-DEMO_PASSWORD = "correct horse battery staple"
-
-
-def rekey_payloads(spark: SparkSession, root: str, old: str | None = None, new: str | None = DEMO_PASSWORD) -> DataFrame:
+def rekey_payloads(spark: SparkSession, root: str, old: str | None = None, new: str | None = None) -> DataFrame:
     """Encrypt stored payloads with ``new`` (and/or decrypt with ``old``); a salt is stored beside them.
 
     Returns per object whether it is encrypted and the SHA-256 of its plaintext read back with
