@@ -34,7 +34,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``cairn`` importable in Python workers (once per application).
 
-    Arrow stages pickle functions by reference to this package, so every worker needs it.
+    Arrow stages pickle functions by reference to this package, so every worker needs it. The
+    zip of the package's source is built on the driver and handed to ``addPyFile``, the same
+    path ``--py-files`` takes. Spark's file server then copies it to every executor, so no
+    executor reads the driver's folder, and no data or job state is kept there.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
