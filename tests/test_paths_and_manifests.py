@@ -222,3 +222,21 @@ def test_exported_manifest_text_reads_back(spark, sf0001, tmp_path):
     got = sorted((int(r.set_name.split("=")[1]), r.hash_func, r.hash, r.path) for r in back.collect())
     want = rows.join(rejected.select("manifest_id", "path"), ["manifest_id", "path"], "left_anti")
     assert got == sorted((r.manifest_id, r.hash_func, r.hash, r.path) for r in want.collect())
+
+
+def test_manifest_text_line_numbers_across_splits(spark, tmp_path):
+    from cairn.sources.manifest_text import read_manifest_lines
+
+    folder = tmp_path / "set-big"
+    folder.mkdir()
+    lines = [f"sha256 {i:064x} dir/file {i}.txt" for i in range(3000)]
+    (folder / "filehashes01.txt").write_text("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")  # split the file across many tasks
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
+        got = {r.line_no: r.line for r in read_manifest_lines(spark, str(folder)).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
