@@ -99,3 +99,20 @@ def test_metadata_jobs_on_a_landed_listing_read_no_bytes(spark, sf0001, tmp_path
 def test_top_k_limits_each_group_before_the_shuffle(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"WindowGroupLimit .*Partial", plan), name
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from cairn.operators.joins import broadcast_if_small
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # leave the choice to the checked hint alone
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+        refused = big.join(broadcast_if_small(small, max_rows=5), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in refused
