@@ -6,7 +6,18 @@ import pytest
 
 from cairn import jobs
 
-JOBS = ["plan_backup", "directory_sizes", "compare_snapshot", "restore_version", "dedup_chunks", "late_feed_rows", "chunk_ranges", "version_summary"]
+JOBS = [
+    "plan_backup",
+    "directory_sizes",
+    "compare_snapshot",
+    "restore_version",
+    "dedup_chunks",
+    "late_feed_rows",
+    "chunk_ranges",
+    "version_summary",
+    "merge_manifests",
+    "compare_vault_versions",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
