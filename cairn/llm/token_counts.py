@@ -3,13 +3,15 @@
 In the vocabularies this module accepts, no piece goes on past a space into the next word. A
 single space between two words is therefore a safe boundary: the counts of the parts add up to
 the count of the whole. Texts are split there, the parts that a worker has not met yet are
-encoded in batches of about equal bytes, and a text's count is the sum over its parts.
+encoded in batches, each from texts of about equal bytes in all, and a text's count is the sum
+over its parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 import sentencepiece
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from cairn.session import ship_package
 
 SPACE_MARK = "▁"
-# Bytes of text handed to the encoder at once, and parts whose counts a worker remembers.
-BATCH_BYTES = 1 << 20
+# Text that is counted at once, and parts whose counts a worker remembers.
+BATCH_BYTES = 4 << 20
 MAX_KNOWN = 500_000
 
 
@@ -56,26 +58,24 @@ class TokenCounter:
             at = end
         return joined
 
-    def _learn(self, parts: list[str]) -> None:
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """The number of tokens of each text, in order."""
         batch, size = [], 0
-        for part in parts:
-            batch.append(part)
-            size += len(part)
+        for text in texts:
+            batch.append(self.parts(text or ""))
+            size += len(text or "")
             if size >= BATCH_BYTES:
-                self.known.update(zip(batch, map(len, self.model.encode(batch, num_threads=1))))
+                yield from self._count_batch(batch)
                 batch, size = [], 0
-        if batch:
-            self.known.update(zip(batch, map(len, self.model.encode(batch, num_threads=1))))
-
-    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
-        for text in texts:
-            parts = self.parts(text or "")
-            if new := set(parts) - self.known.keys():
-                if len(self.known) > MAX_KNOWN:
-                    self.known.clear()
-                    new = set(parts)
-                self._learn(list(new))
-            yield sum(map(self.known.__getitem__, parts))
+        yield from self._count_batch(batch)
+
+    def _count_batch(self, texts: list[list[str]]) -> Iterator[int]:
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        new = list(filterfalse(self.known.__contains__, set(chain.from_iterable(texts))))
+        if new:
+            self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
+        return (sum(map(self.known.__getitem__, parts)) for parts in texts)
 
 
 @cache
