@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,14 @@ from cairn.llm.batches import saved
 from cairn.session import ship_package
 
 BLOCK_WORDS = 8
-RANK = 64
+RANK = 128
 OVERSAMPLE = 8
-MIN_COSINE = 0.5
+# Words in a larger share of all documents have no weight, unless a passage has no others.
+MAX_DOCUMENT_SHARE = 0.1
+MIN_COSINE = 0.4
+# Share of a passage's weight that a window must hold. Three quarters of a passage lie in one
+# window, so this is less than a passage that is covered well enough can have.
+MIN_WEIGHT = 0.4
 MIN_COVERED = 0.7
 MIN_ANSWER = 0.5
 # Without an answer of its own, a passage's last words are the answer.
@@ -131,15 +137,19 @@ class PassageIndex:
 
     vocabulary: dict[str, int]
     passages: list[Passage]
-    project: np.ndarray  # latent vector of each word, times its inverse document frequency; last row zero
-    by_window: dict[int, tuple[np.ndarray, np.ndarray]]  # window words: passage numbers, unit vectors
+    project: np.ndarray  # latent vector of each word, times its inverse document frequency
+    telling: np.ndarray  # whether a word has any weight; the last entry stands for unknown words
+    by_window: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # window words: passage numbers, unit vectors, weights
 
     def candidates(self, words: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, int]]:
         """``(passage, start, end)`` of windows of ``words`` that look like a passage."""
-        padded = np.full(-(-len(words) // BLOCK_WORDS) * BLOCK_WORDS, -1)
-        padded[: len(words)] = words
+        telling = np.flatnonzero(self.telling[words])
+        if not len(telling):
+            return
+        blocks, firsts = np.unique(telling // BLOCK_WORDS, return_index=True)
+        sums = np.zeros((len(words) // BLOCK_WORDS + 1, self.project.shape[1]), np.float32)
+        sums[blocks] = np.add.reduceat(self.project[words[telling]], firsts)
         # Sums over windows of one block, then two, four and so on, each half overlapping the next.
-        sums = self.project[padded].reshape(-1, BLOCK_WORDS, self.project.shape[1]).sum(1)
         size, step = BLOCK_WORDS, BLOCK_WORDS
         for window in sorted(self.by_window):
             while size < window:
@@ -148,17 +158,20 @@ class PassageIndex:
                 later[: len(sums) - reach] = sums[reach:]
                 sums = (sums + later)[:: 1 if size == BLOCK_WORDS else 2]
                 size, step = 2 * size, size
-            numbers, vectors = self.by_window[window]
-            lengths = np.maximum(np.linalg.norm(sums, axis=1), 1e-9)
-            for at, which in zip(*np.nonzero(sums @ vectors.T >= min_cosine * lengths[:, None])):
-                yield int(numbers[which]), int(at) * step, int(at) * step + size
+            numbers, vectors, weights = self.by_window[window]
+            lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
+            some = np.flatnonzero(lengths >= MIN_WEIGHT * weights.min())  # no product is longer than the window's vector
+            along = sums[some] @ vectors.T
+            found = np.nonzero((along >= min_cosine * lengths[some, None]) & (along >= MIN_WEIGHT * weights))
+            for at, which in zip(some[found[0]].tolist(), numbers[found[1]].tolist()):
+                yield which, at * step, at * step + size
 
     def search(self, ids: list, texts: list[str | None], min_cosine: float, min_covered: float, min_answer: float) -> list[tuple]:
         """``(doc_id, item_id, covered)`` for each document and passage in it."""
         found = []
         group, total = [], 0
         for doc_id, text in zip(ids, texts):
-            group.append((doc_id, [self.vocabulary.get(w, -1) for w in words_of(text)]))
+            group.append((doc_id, np.array([*map(self.vocabulary.get, words_of(text), repeat(-1))], np.int64)))
             total += len(group[-1][1])
             if total >= _WORDS_AT_ONCE:
                 found += self._search_group(group, min_cosine, min_covered, min_answer)
@@ -168,7 +181,7 @@ class PassageIndex:
     def _search_group(self, group: list, min_cosine: float, min_covered: float, min_answer: float) -> list[tuple]:
         """Search documents laid end to end; candidates are checked inside each document alone."""
         starts = np.cumsum([0] + [len(w) for _, w in group])
-        words = np.fromiter((x for _, doc in group for x in doc), np.int64, int(starts[-1]))
+        words = np.concatenate([w for _, w in group]) if group else np.zeros(0, np.int64)
         best: dict[tuple[int, int], float] = {}
         for number, start, end in self.candidates(words, min_cosine) if len(words) else ():
             passage = self.passages[number]
@@ -191,22 +204,26 @@ def index_passages(docs: DataFrame, items: list[tuple[int, list[str], int]], ran
     spark = docs.sparkSession
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words, _ in items for w in words))}
     seen, total = document_frequencies(docs, vocabulary)
-    idf = np.log((1 + total) / (1 + seen)) + 0.01
     passages = [Passage(item_id, [vocabulary[w] for w in words], answer) for item_id, words, answer in items]
+    telling = seen <= MAX_DOCUMENT_SHARE * total
+    for passage in passages:
+        if not telling[passage.words].any():
+            telling[passage.words] = True
+    idf = np.where(telling, np.log((1 + total) / (1 + seen)) + 0.01, 0)
 
     def row(passage: Passage) -> tuple[list[int], list[float]]:
-        counts = Counter(passage.words)
-        weights = np.array([n * idf[w] for w, n in counts.items()])
-        return list(counts), (weights / np.linalg.norm(weights)).tolist()
+        counts = Counter(w for w in passage.words if telling[w])
+        return list(counts), [n * float(idf[w]) for w, n in counts.items()]
 
     rows = [row(p) for p in passages]
-    directions = latent_directions(spark.createDataFrame(rows, "words array<int>, weights array<double>"), len(vocabulary), rank)
-    project = np.vstack([directions * idf[:, None], np.zeros(directions.shape[1])]).astype(np.float32)
+    lengths = np.array([np.linalg.norm(weights) for _, weights in rows])
+    directions = latent_directions(spark.createDataFrame([(w, (np.array(v) / n).tolist()) for (w, v), n in zip(rows, lengths)], "words array<int>, weights array<double>"), len(vocabulary), rank)
+    project = (directions * idf[:, None]).astype(np.float32)
     vectors = np.stack([np.array(weights) @ directions[words] for words, weights in rows])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     windows = np.array([max(2 * BLOCK_WORDS, 1 << (len(p.words) - 1).bit_length()) for p in passages])
-    by_window = {int(w): (np.flatnonzero(windows == w), vectors[windows == w].astype(np.float32)) for w in np.unique(windows)}
-    return PassageIndex(vocabulary, passages, project, by_window)
+    by_window = {int(w): (np.flatnonzero(windows == w), vectors[windows == w].astype(np.float32), lengths[windows == w]) for w in np.unique(windows)}
+    return PassageIndex(vocabulary, passages, project, np.append(telling, False), by_window)
 
 
 def find_passages(
