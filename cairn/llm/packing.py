@@ -11,6 +11,7 @@ can stay partly empty.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -32,12 +33,12 @@ END_ID = 1
 ID_BYTES = 4
 MAX_KNOWN = 500_000
 # Pieces that wait for a place, and bytes of ids in one output batch.
-WAITING = 512
+WAITING = 128
 OUTPUT_BYTES = 8 << 20
 
 
 class TextEncoder:
-    """Ids of a byte-level vocabulary as little-endian 32-bit numbers.
+    """Ids of a byte-level vocabulary as 32-bit numbers (little-endian, as servers are).
 
     A new word starts at a space that follows a non-space, whatever stands before, so words are
     encoded once and then looked up.
@@ -50,7 +51,8 @@ class TextEncoder:
         self.words = _Words(self)
 
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids = self.encoding.encode(text, allowed_special="all") if SPECIAL in text else self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if "  " in text or SPECIAL in text:
