@@ -36,7 +36,7 @@ def clean_path(col: Column | str) -> Column:
     p = F.translate(_c(col), "\\", "/")
     p = F.btrim(p, F.lit(PATH_BLANKS))
     p = F.regexp_replace(p, "/+", "/")
-    return F.regexp_replace(p, "/$", "")
+    return F.regexp_replace(p, r"/\z", "")
 
 
 def name_of(path: Column | str) -> Column:

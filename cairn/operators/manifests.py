@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINE_PATTERN = r"^[ \t]*([^ \t]+)[ \t]+([^ \t]+)[ \t]+(.*)$"
+LINE_PATTERN = r"(?s)^[ \t]*([^ \t]+)[ \t]+([^ \t]+)[ \t]+(.*)\z"
 MANIFEST_COLUMNS = ["manifest_id", "set_name", "file_name", "written_at", "line_no", "hash_func", "hash", "path"]
 CATALOG_COLUMNS = ["set_name", "path", "hash_func", "hash", "first_manifest_id", "last_manifest_id", "stored_manifest_id"]
 

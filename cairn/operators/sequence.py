@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import fresh_dir
+
 
 def running_total(
     df: DataFrame,
@@ -31,7 +33,11 @@ def running_total(
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     keys = [*groups, *order]
-    sliced = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    # Range boundaries come from a sample, so dealing the rows twice could slice them differently.
+    # They are dealt once, written with their slice, and read twice.
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "running-total")
+    df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    sliced = spark.read.parquet(path)
     per_slice = sliced.groupBy(*groups, "_slice").agg(agg(value).alias("_slice_value"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(*groups, "_slice", agg("_slice_value").over(before).alias("_offset"))

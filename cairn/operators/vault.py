@@ -79,8 +79,8 @@ def _until_expr(commits: DataFrame, until) -> DataFrame:
     n = int(until)
     if n >= 0:
         return commits.filter(F.col("version") <= n).groupBy("vault_id").agg(F.max("version").alias("until_version"))
-    last = commits.groupBy("vault_id").agg(F.max("version").alias("last"))
-    back = commits.join(last, "vault_id").filter(F.col("version") <= F.col("last") + n)
+    newest_first = Window.partitionBy("vault_id").orderBy(F.desc("version"))  # versions may have gaps
+    back = commits.withColumn("_back", F.row_number().over(newest_first) - 1).filter(F.col("_back") >= -n)
     return back.groupBy("vault_id").agg(F.max("version").alias("until_version"))
 
 
