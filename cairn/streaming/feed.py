@@ -50,7 +50,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _shaped(stream: DataFrame, delay: str) -> DataFrame:
+def _shaped(stream: DataFrame) -> DataFrame:
     """Narrow, checked rows: content hashed and measured before the replay dedup shuffles them."""
     upsert = F.col("op") == "upsert"
     narrow = stream.select(
@@ -68,7 +68,8 @@ def _shaped(stream: DataFrame, delay: str) -> DataFrame:
         F.when(upsert, F.sha2("content", 256)).alias("content_sha256"),
         utc_date(F.col("arrived_at")).alias("arrival_day"),
     )
-    return narrow.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["feed_id"])
+    # No watermark: it would drop rows that arrive later than its delay. The state holds ids only.
+    return narrow.dropDuplicates(["feed_id"])
 
 
 def _land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -89,10 +90,10 @@ def _land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         batch.unpersist()
 
 
-def land_feed(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+def land_feed(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the landing query: clean rows to ``out_dir/landed`` (partitioned by arrival day),
     bad rows with their reason to ``out_dir/quarantine``; one read of the feed feeds both."""
-    w = _shaped(stream, delay).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+    w = _shaped(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda df, batch_id: _land_batch(df, batch_id, out_dir)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
