@@ -12,8 +12,9 @@ The loop is inherently sequential within a file; Spark parallelises across files
 
 from __future__ import annotations
 
+import codecs
 import hashlib
-import math
+import zlib
 
 # Multipliers of the rolling hash: predicted byte, unpredicted byte.
 K_PREDICTED = 314159265
@@ -30,73 +31,67 @@ def limits(n: int) -> tuple[int, int, int]:
 
 def chunk_lengths(data: bytes, n: int = 6) -> list[int]:
     """Lengths of the chunks of ``data``; empty input has no chunks."""
-    return [size for size, _ in _chunks(data, n, profile=False)]
+    return list(_chunks(data, n))
 
 
-def _chunks(data: bytes, n: int, profile: bool):
+def _chunks(data: bytes, n: int):
     min_size, max_size, threshold = limits(n)
     h = 0
     p = 0
     table = [0] * 256
     size = 0
-    hits = 0
     for c in data:
-        if table[p] == c:
-            h = ((h + c + 1) * K_PREDICTED) & MASK32
-            hits += 1
-        else:
-            h = ((h + c + 1) * K_MISSED) & MASK32
+        h = ((h + c + 1) * (K_PREDICTED if table[p] == c else K_MISSED)) & MASK32
         table[p] = c
         p = c
         size += 1
         if size >= max_size or (size >= min_size and h < threshold):
-            yield size, (profile_table(table, size, hits) if profile else None)
-            h = p = size = hits = 0
+            yield size
+            h = p = size = 0
             table = [0] * 256
     if size:
-        yield size, (profile_table(table, size, hits) if profile else None)
+        yield size
 
 
 def split(data: bytes, n: int = 6, profile: bool = False):
     """Yield ``(seq, offset, size, sha1_hex, profile_or_None)`` for each chunk of ``data``."""
     offset = 0
-    for seq, (size, prof) in enumerate(_chunks(data, n, profile)):
+    for seq, size in enumerate(_chunks(data, n)):
         piece = data[offset : offset + size]
-        yield seq, offset, size, hashlib.sha1(piece).hexdigest(), prof
+        yield seq, offset, size, hashlib.sha1(piece).hexdigest(), (profile_piece(piece) if profile else None)
         offset += size
 
 
-# Bytes whose predicted successor counts against text: controls other than tab, LF and CR,
-# plus 240..255 (not valid leading bytes of UTF-8 text).
-_TEXT_BAD = frozenset([*range(0, 9), 11, 12, *range(14, 32), *range(240, 256)])
-_TEXT_GOOD = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789.,")
-X86_MOV = 139  # opcode byte frequent in x86 executables
+# Control characters that ordinary text does not hold: all but tab, LF, FF and CR.
+_CONTROLS = bytes(b for b in (*range(32), 127) if b not in b"\t\n\f\r")
 
 
-def profile_table(table: list[int], size: int, hits: int) -> tuple[int, bool, bool]:
-    """(redundancy estimate in bytes, looks like text, looks like x86 code) from a chunk's table.
+def profile_piece(piece: bytes) -> tuple[int, bool, bool]:
+    """(bytes left by a quick compression, is text, starts a program) for one chunk.
 
-    Text scores +1 for each letter, digit, ``.`` or ``,`` followed by a space, -1 for each
-    control or 240+ byte with a successor and each 192..239 byte whose successor is not a UTF-8
-    continuation byte; text needs a score of at least 3. Code needs at least 5 bytes followed by
-    139. Redundancy is the largest of: correct predictions; the skew of the successor table
-    (``size * (1 - entropy / 8)``); the share of bytes with no successor; capped at ``size``.
+    Text is valid UTF-8 without control characters; a character cut in two at either end of the
+    chunk is no fault. A program starts with the header of an ELF or a Windows executable.
     """
-    text = 0
-    exe = 0
-    counts: dict[int, int] = {}
-    for i, nxt in enumerate(table):
-        counts[nxt] = counts.get(nxt, 0) + 1
-        if nxt == 32 and i in _TEXT_GOOD:
-            text += 1
-        if nxt and i in _TEXT_BAD:
-            text -= 1
-        if 192 <= i < 240 and nxt and not (128 <= nxt < 192):
-            text -= 1
-        if nxt == X86_MOV:
-            exe += 1
-    entropy = -sum((k / 256) * math.log2(k / 256) for k in counts.values())
-    skew = int(size * (1 - entropy / 8))
-    zeros = counts.get(0, 0) * size // 256
-    redundancy = min(size, max(hits, skew, zeros))
-    return redundancy, text >= 3, exe >= 5
+    packed = min(len(piece), len(zlib.compress(piece, 1)))
+    return packed, _is_text(piece), _starts_program(piece)
+
+
+def _is_text(piece: bytes) -> bool:
+    if len(piece.translate(None, _CONTROLS)) < len(piece):
+        return False
+    start = 0
+    while start < min(3, len(piece)) and 0x80 <= piece[start] < 0xC0:
+        start += 1
+    try:
+        # An incremental decoder keeps an unfinished last character back instead of failing.
+        codecs.getincrementaldecoder("utf-8")().decode(piece[start:])
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _starts_program(piece: bytes) -> bool:
+    if piece.startswith(b"\x7fELF"):
+        return True
+    header = int.from_bytes(piece[60:64], "little")
+    return piece.startswith(b"MZ") and piece[header : header + 4] == b"PE\0\0"

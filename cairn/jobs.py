@@ -499,9 +499,9 @@ def dedup_chunks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFr
 
 
 def profile_chunks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> DataFrame:
-    """Compressibility estimate and text / code flags of every chunk of every scanned file."""
+    """Compressed size estimate, text flag and program header flag of every chunk of every scanned file."""
     prof = chunks.chunk_content(_files(spark, root, keep_content=True), n, with_profile=True)
-    return prof.select("run_id", "path", "seq", "chunk_hash", "size", "redundancy", "is_text", "is_exe")
+    return prof.select("run_id", "path", "seq", "chunk_hash", "size", "packed_size", "is_text", "is_program")
 
 
 def pack_blocks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
@@ -510,13 +510,13 @@ def pack_blocks(spark: SparkSession, root: str, n: int = JOB_CHUNK_N, block_size
     return placed.select("host", "root", "chunk_hash", "block_no", "position")
 
 
-def choose_block_method(spark: SparkSession, root: str, level: int = 4, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
+def choose_block_method(spark: SparkSession, root: str, level: int = 2, n: int = JOB_CHUNK_N, block_size: int = JOB_BLOCK_SIZE) -> DataFrame:
     pieces, firsts = _first_occurrences(spark, root, n, with_profile=True)
     placed = chunks.pack_blocks(firsts, _files(spark, root), block_size)
     prof = firsts.join(
-        pieces.select(F.col("run_id"), F.col("path").alias("first_path"), F.col("seq").alias("first_seq"), "redundancy", "is_text", "is_exe"),
+        pieces.select(F.col("run_id"), F.col("path").alias("first_path"), F.col("seq").alias("first_seq"), "packed_size", "is_text", "is_program"),
         ["run_id", "first_path", "first_seq"],
-    ).select("host", "root", "chunk_hash", "redundancy", "is_text", "is_exe")
+    ).select("host", "root", "chunk_hash", "packed_size", "is_text", "is_program")
     blocks = placed.join(prof, ["host", "root", "chunk_hash"])
     return chunks.choose_block_method(blocks, level)
 
@@ -599,6 +599,30 @@ def create_backup(spark: SparkSession, root: str, store: str | None = None) -> D
     return reports.select(*backup.REPORT_COLUMNS)
 
 
+def continue_backup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fill one store by a backup after each UTC calendar quarter; returns one row per call.
+
+    Each call is given every run started up to the quarter's end and continues from the catalog
+    that the one before left.
+    """
+    t = Tables(spark, root)
+    store = store or fresh_dir(spark, "backup")
+    quarter = F.to_date(F.date_trunc("quarter", F.to_utc_timestamp("started_at", F.current_timezone())))
+    runs = t.scan_runs.withColumn("quarter", quarter)
+    quarters = runs.filter(F.col("finished_at").isNotNull()).select("quarter").distinct().orderBy("quarter").collect()
+    calls = []
+    for (start,) in quarters:
+        before = backup.backup_reports(spark, store).agg(F.max("wave")).first()[0] or 0
+        reports = backup.create_backup(t.file_scans, runs.filter(F.col("quarter") <= F.lit(start)).drop("quarter"), store)
+        sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("new_files", "changed_files", "same_files", "raw_bytes_stored")]
+        totals = reports.filter(F.col("wave") > before).agg(F.count("run_id"), *sums).first()
+        calls.append((start, *totals, backup.backup_catalog(spark, store).count()))
+    return spark.createDataFrame(
+        calls,
+        "quarter_start date, runs bigint, new_files bigint, changed_files bigint, same_files bigint, raw_bytes_stored bigint, catalog_paths bigint",
+    )
+
+
 def size_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return backup.size_report(backup.create_backup(t.file_scans, t.scan_runs, fresh_dir(spark, "backup")))
@@ -610,6 +634,15 @@ def commit_versions(spark: SparkSession, root: str, store: str | None = None) ->
     return journal.commit_versions(t.file_scans, t.scan_runs, store or fresh_dir(spark, "journal"), JOB_CHUNK_N, JOB_BLOCK_SIZE)
 
 
+def restore_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Commit every completed scan, then rebuild each file of each version from that store alone."""
+    t = Tables(spark, root)
+    store = fresh_dir(spark, "journal")
+    journal.commit_versions(t.file_scans, t.scan_runs, store, JOB_CHUNK_N, JOB_BLOCK_SIZE)
+    restored = journal.restore_all_versions(spark, store)
+    return restored.select("host", "root", "version", "path", "source_run_id", "size", "content_sha256")
+
+
 # --- embedded streams and images ----------------------------------------------------------------
 
 

@@ -25,10 +25,20 @@ def _before() -> Window:
     return history.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_catalog_status(files: DataFrame) -> DataFrame:
-    """Adds ``catalog_sha256`` and ``status`` (new, same, changed) to listing files."""
+def with_catalog_status(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Adds ``catalog_sha256`` and ``status`` (new, same, changed) to listing files.
+
+    ``stored`` (``host, root, path, hash``) is the catalog of an existing store. It counts as older
+    than every run in ``files``.
+    """
     catalog = F.last(F.when(F.col("completed"), F.col("content_sha256")), ignorenulls=True).over(_before())
-    return files.withColumn("catalog_sha256", catalog).withColumn(
+    if stored is None:
+        files = files.withColumn("catalog_sha256", catalog)
+    else:
+        known = stored.select("host", "root", "path", F.col("hash").alias("_stored"))
+        files = files.join(known, ["host", "root", "path"], "left")
+        files = files.withColumn("catalog_sha256", F.coalesce(catalog, "_stored")).drop("_stored")
+    return files.withColumn(
         "status",
         F.when(F.col("catalog_sha256").isNull(), "new")
         .when(F.col("catalog_sha256") == F.col("content_sha256"), "same")
@@ -36,9 +46,9 @@ def with_catalog_status(files: DataFrame) -> DataFrame:
     )
 
 
-def plan_backup(files: DataFrame) -> DataFrame:
+def plan_backup(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Dry run: status and route of every file of every run; ``store`` unless unchanged."""
-    planned = with_catalog_status(files).withColumn("route", shipped_route(ext_of("path")))
+    planned = with_catalog_status(files, stored).withColumn("route", shipped_route(ext_of("path")))
     return planned.withColumn("store", F.col("status") != "same")
 
 

@@ -25,7 +25,7 @@ from cairn.operators.sequence import running_total
 from cairn.session import ship_package
 
 PIECE_SCHEMA = "run_id long, path string, seq int, offset long, size int, chunk_hash string"
-PROFILE_FIELDS = ", redundancy int, is_text boolean, is_exe boolean"
+PROFILE_FIELDS = ", packed_size int, is_text boolean, is_program boolean"
 
 
 def _pieces_factory(n: int, with_data: bool, with_profile: bool):
@@ -34,7 +34,7 @@ def _pieces_factory(n: int, with_data: bool, with_profile: bool):
             runs = batch.column("run_id").to_pylist()
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            cols = {k: [] for k in ("run_id", "path", "seq", "offset", "size", "chunk_hash", "data", "redundancy", "is_text", "is_exe")}
+            cols = {k: [] for k in ("run_id", "path", "seq", "offset", "size", "chunk_hash", "data", "packed_size", "is_text", "is_program")}
             for run_id, path, content in zip(runs, paths, contents):
                 if not content:
                     continue
@@ -48,9 +48,9 @@ def _pieces_factory(n: int, with_data: bool, with_profile: bool):
                     if with_data:
                         cols["data"].append(content[offset : offset + size])
                     if with_profile:
-                        cols["redundancy"].append(prof[0])
+                        cols["packed_size"].append(prof[0])
                         cols["is_text"].append(prof[1])
-                        cols["is_exe"].append(prof[2])
+                        cols["is_program"].append(prof[2])
             arrays = [
                 pa.array(cols["run_id"], pa.int64()),
                 pa.array(cols["path"], pa.string()),
@@ -64,8 +64,8 @@ def _pieces_factory(n: int, with_data: bool, with_profile: bool):
                 arrays.append(pa.array(cols["data"], pa.binary()))
                 names.append("data")
             if with_profile:
-                arrays += [pa.array(cols["redundancy"], pa.int32()), pa.array(cols["is_text"], pa.bool_()), pa.array(cols["is_exe"], pa.bool_())]
-                names += ["redundancy", "is_text", "is_exe"]
+                arrays += [pa.array(cols["packed_size"], pa.int32()), pa.array(cols["is_text"], pa.bool_()), pa.array(cols["is_program"], pa.bool_())]
+                names += ["packed_size", "is_text", "is_program"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return run
@@ -173,46 +173,36 @@ def pack_blocks(firsts: DataFrame, files: DataFrame, block_size: int = 16 << 20)
     )
 
 
-# Compression tiers by level: below ``store_below`` the block is stored raw.
-LEVEL_STORE_BELOW = {0: None, 1: 40, 2: 32, 3: 20, 4: 12, 5: -1}
-TIER_CODECS = {"store": "store", "lz": "zlib", "bwt": "bz2", "cm": "lzma", "lz+cm": "lzma"}
+# A block that a quick compression shrinks by less than this share is stored as it is: JPEG, MP3
+# and archives shrink by 0 to 4 %, everything else among scanned files by 10 % or more.
+MIN_SAVING = 0.05
 
 
-def choose_block_method(blocks: DataFrame, level: int = 4) -> DataFrame:
-    """Compression tier per block from summed chunk profiles.
+def choose_block_method(blocks: DataFrame, level: int = 2) -> DataFrame:
+    """Codec per block, from the profiles of its chunks and how much time a ``level`` allows.
 
-    ``blocks`` has per-chunk ``host, root, block_no, size, redundancy, is_text, is_exe``. The score
-    is ``4 * floor(redundancy / (floor(bytes / 256) + 1)) + 2 * exe + text``, where ``text`` means
-    over half the chunks look like text and ``exe`` over a quarter look like code.
+    ``blocks`` has per-chunk ``host, root, block_no, size, packed_size, is_text, is_program``.
+    Level 0 stores everything. At the other levels a block is stored raw unless it saves
+    :data:`MIN_SAVING`; else level 1 takes zlib, level 2 takes bz2 where most bytes are text and
+    zlib elsewhere, and level 3 takes lzma.
     """
+    if level not in (0, 1, 2, 3):
+        raise ValueError("level must be 0 to 3")
     per = blocks.groupBy("host", "root", "block_no").agg(
         F.count(F.lit(1)).alias("chunks"),
         F.sum("size").cast("bigint").alias("bytes"),
-        F.sum("redundancy").cast("bigint").alias("redundancy"),
-        F.count(F.when(F.col("is_text"), 1)).alias("text_chunks"),
-        F.count(F.when(F.col("is_exe"), 1)).alias("exe_chunks"),
+        F.sum("packed_size").cast("bigint").alias("packed_bytes"),
+        F.coalesce(F.sum(F.when(F.col("is_text"), F.col("size"))), F.lit(0)).cast("bigint").alias("text_bytes"),
+        F.count(F.when(F.col("is_program"), 1)).alias("programs"),
     )
-    text = (F.col("text_chunks") * 2 > F.col("chunks")).cast("int")
-    exe = (F.col("exe_chunks") * 4 > F.col("chunks")).cast("int")
-    score = 4 * F.floor(F.col("redundancy") / (F.floor(F.col("bytes") / 256) + 1)) + 2 * exe + text
-    per = per.withColumn("text", text == 1).withColumn("exe", exe == 1).withColumn("score", score.cast("int"))
-    s = F.col("score")
-    if level == 0:
-        tier = F.lit("store")
-    elif level in (1, 2):
-        tier = F.when(s < LEVEL_STORE_BELOW[level], "store").otherwise("lz")
-    elif level == 3:
-        tier = F.when(s < 20, "store").when(s < 48, "lz").when(F.col("text") | (s >= 640), "bwt").otherwise("lz+cm")
-    elif level == 4:
-        tier = F.when(s < 12, "store").when(s < 24, "lz").when(s < 48, "lz+cm").when(s < 900, "cm").otherwise("bwt")
-    elif level == 5:
-        tier = F.lit("cm")
-    else:
-        raise ValueError("level must be 0 to 5")
-    codec = F.lit(None).cast("string")
-    for name, lib in TIER_CODECS.items():
-        codec = F.when(tier == name, lib).otherwise(codec)
-    return per.withColumn("tier", tier).withColumn("codec", codec)
+    saving = 1 - F.col("packed_bytes") / F.col("bytes")
+    by_level = {
+        0: F.lit("store"),
+        1: F.lit("zlib"),
+        2: F.when(F.col("text_bytes") * 2 > F.col("bytes"), "bz2").otherwise("zlib"),
+        3: F.lit("lzma"),
+    }
+    return per.withColumn("saving", saving).withColumn("codec", F.when(saving < MIN_SAVING, "store").otherwise(by_level[level]))
 
 
 def reassemble(recipes: DataFrame, chunk_bytes: DataFrame, files: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -356,8 +357,8 @@ def restore_report(rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def restore_digests(entries: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per entry (``vault_id, path, recipe``): status, and size and SHA-256 of the rebuilt bytes.
+def restore_digests(entries: DataFrame, checked: DataFrame, keys: Sequence[str] = ("vault_id", "path")) -> DataFrame:
+    """Per entry (``keys`` and ``recipe``): status, and size and SHA-256 of the rebuilt bytes.
 
     The same report as :func:`restore_report` over :func:`rebuild_files`, but no file is ever
     held whole: recipe positions meet their decoded chunks in one join, and the bytes are hashed
@@ -365,10 +366,10 @@ def restore_digests(entries: DataFrame, checked: DataFrame) -> DataFrame:
     missing and damaged positions. ``checked`` must come from :func:`check_chunks` with
     ``keep_data=True``.
     """
-    pos = entries.select("vault_id", "path", F.posexplode("recipe").alias("seq", "chunk_hash"))
+    pos = entries.select(*keys, F.posexplode("recipe").alias("seq", "chunk_hash"))
     pos = pos.join(checked.select("vault_id", "chunk_hash", "good", "data"), ["vault_id", "chunk_hash"], "left")
-    digests = ordered_digest(pos, ["vault_id", "path"], "seq", "data", good="good")
-    j = entries.select("vault_id", "path").join(digests, ["vault_id", "path"], "left")
+    digests = ordered_digest(pos, keys, "seq", "data", good="good")
+    j = entries.select(*keys).join(digests, list(keys), "left")
     status = (
         F.when(F.coalesce("missing_pieces", F.lit(0)) > 0, "missing_chunk")
         .when(F.coalesce("bad_pieces", F.lit(0)) > 0, "damaged")
@@ -376,8 +377,7 @@ def restore_digests(entries: DataFrame, checked: DataFrame) -> DataFrame:
     )
     ok = status == "ok"
     return j.select(
-        "vault_id",
-        "path",
+        *keys,
         status.alias("status"),
         F.when(ok, F.coalesce("size", F.lit(0))).cast("bigint").alias("size"),
         F.when(ok, F.coalesce("content_sha256", F.lit(EMPTY_SHA256))).alias("content_sha256"),

@@ -4,10 +4,12 @@
 is the k-th completed run of every tree, so all trees advance together and the driver loop runs
 as many times as the longest history, not once per run or file.
 
-A staging pass lands the completed runs' files once, with their bytes, partitioned by wave. It
-also records each file's status against the catalog as it will stand before its run. That status
-is the last hash any earlier completed run listed for the path: a window over the path's history
-in the partitioning the clean listing already has, so it costs no extra shuffle. Each wave then
+Each call backs up the completed runs that the store has no report for and numbers their waves on
+from the store's last one, so calls over a growing scan table continue each other. A staging pass
+lands those runs' files once, partitioned by wave, with the bytes of new and changed files. It also
+records each file's status against the catalog as it will stand before its run: the last hash that
+an earlier run of this call or else the stored catalog lists for the path. Both come from the
+partitioning by path that the clean listing already has. Each wave then
 
 1. encodes the new and changed files of its own partition (no join, so file bytes never cross
    the network again) and writes them under ``objects/run_id=N`` (dynamic partition overwrite,
@@ -15,12 +17,14 @@ in the partitioning the clean listing already has, so it costs no extra shuffle.
 2. writes the manifest of every file of each run under ``manifests/run_id=N``. A manifest row
    carries the tree, path, hash and status, so it is also the run's catalog delta: the upsert
    is an append of narrow rows, and its cost follows the run, not the size of the catalog;
-3. writes the wave's report rows last, which is the commit. A rerun skips every wave that has a
+3. writes the wave's report rows last, which is the commit. A rerun skips every run that has a
    report, and :func:`backup_catalog` folds only the manifests of committed runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,30 +59,49 @@ def write_backup_set(objects: DataFrame, store: str) -> DataFrame:
     return spark.read.schema(OBJECTS_SCHEMA).parquet(f"{store}/objects").select(*OBJECT_COLUMNS)
 
 
-def stage_listing(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> str:
-    """Write the files of completed runs once, with bytes and backup status, partitioned by wave."""
-    spark = file_scans.sparkSession
-    staged = f"{store}/staging/listing"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        files = listing.listing_files(file_scans, scan_runs, keep_content=True).filter(F.col("completed"))
-        planned = changes.plan_backup(files)
-        planned.select(
-            "run_id", "host", "root", "path", "content_size", "content_sha256", "status", "route", "wave", "content"
-        ).write.mode("overwrite").partitionBy("wave").parquet(staged)
-    return staged
+MANIFEST_SCHEMA = "host string, root string, path string, hash_func string, hash string, status string, run_id bigint"
+STAGED_SCHEMA = (
+    "run_id bigint, host string, root string, path string, content_size bigint, content_sha256 string, "
+    "status string, route string, content binary, wave int"
+)
+REPORT_SCHEMA = (
+    "run_id bigint, files bigint, new_files bigint, changed_files bigint, same_files bigint, "
+    "raw_bytes_stored bigint, input_bytes bigint, stored_bytes bigint, wave int"
+)
+
+
+def backup_reports(spark: SparkSession, store: str) -> DataFrame:
+    """Report rows of all committed runs, with the ``wave`` that committed them."""
+    if not path_exists(spark, f"{store}/reports"):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{store}/reports")
 
 
 def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> DataFrame:
-    """Back up every completed run in tree order; returns one report row per backed-up run."""
+    """Back up every completed run that ``store`` does not hold yet, in tree order.
+
+    Returns one report row per run in the store. A run that is completed only after later runs of
+    its tree were stored is backed up against the catalog those left.
+    """
     spark = file_scans.sparkSession
-    staged = stage_listing(file_scans, scan_runs, store)
-    runs = listing.ordered_runs(scan_runs)
-    waves = runs.agg(F.max("wave")).first()[0] or 0
-    for k in range(1, waves + 1):
-        report_dir = f"{store}/reports/wave={k}"
-        if path_exists(spark, f"{report_dir}/_SUCCESS"):
-            continue
-        files = spark.read.parquet(staged).filter(F.col("wave") == k)
+    done = backup_reports(spark, store)
+    last_wave = done.agg(F.max("wave")).first()[0] or 0
+    staged = f"{store}/staging/{uuid.uuid4().hex[:12]}"
+    pending = scan_runs.filter(F.col("finished_at").isNotNull()).join(done.select("run_id"), "run_id", "left_anti")
+    pending.write.parquet(f"{staged}/scan_runs")
+    pending = spark.read.parquet(f"{staged}/scan_runs")
+    runs = listing.ordered_runs(pending).withColumn("wave", F.col("wave") + last_wave)
+    waves = runs.agg(F.max("wave")).first()[0]
+    if waves is None:
+        return done
+    planned = changes.plan_backup(listing.listing_files(file_scans, pending, keep_content=True), backup_catalog(spark, store))
+    planned.select(
+        "run_id", "host", "root", "path", "content_size", "content_sha256", "status", "route",
+        (F.col("wave") + last_wave).alias("wave"), F.when(F.col("store"), F.col("content")).alias("content"),
+    ).write.partitionBy("wave").parquet(f"{staged}/listing")
+    listed = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/listing")
+    for k in range(last_wave + 1, waves + 1):
+        files = listed.filter(F.col("wave") == k)
         to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
         compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -106,11 +129,10 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
             F.coalesce(F.sum(F.when(F.col("status") != "same", F.col("content_size"))), F.lit(0)).cast("bigint").alias("raw_bytes_stored"),
             F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("input_bytes"),
         )
-        report = report.join(stored, "run_id", "left").withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)).cast("bigint"))
-        report.write.mode("overwrite").parquet(report_dir)
-    if not path_exists(spark, f"{store}/reports"):
-        return spark.createDataFrame([], "run_id long, files long, new_files long, changed_files long, same_files long, raw_bytes_stored long, stored_bytes long, input_bytes long")
-    return spark.read.parquet(f"{store}/reports").drop("wave")
+        # A completed run without files has a report too, so that it counts as backed up.
+        report = runs.filter(F.col("wave") == k).select("run_id").join(report, "run_id", "left").join(stored, "run_id", "left").fillna(0)
+        report.write.mode("overwrite").parquet(f"{store}/reports/wave={k}")
+    return backup_reports(spark, store)
 
 
 CATALOG_COLUMNS = ["host", "root", "path", "hash_func", "hash", "last_run_id", "stored_run_id"]
@@ -125,8 +147,8 @@ def backup_catalog(spark: SparkSession, store: str) -> DataFrame:
     """
     if not path_exists(spark, f"{store}/reports"):
         return spark.createDataFrame([], "host string, root string, path string, hash_func string, hash string, last_run_id bigint, stored_run_id bigint")
-    done = spark.read.parquet(f"{store}/reports").select("run_id", "wave")
-    rows = spark.read.parquet(f"{store}/manifests").withColumn("run_id", F.col("run_id").cast("bigint")).join(done, "run_id")
+    done = backup_reports(spark, store).select("run_id", "wave")
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifests").join(done, "run_id")
     folded = rows.groupBy("host", "root", "path").agg(
         F.max_by(F.struct("hash_func", "hash", "run_id"), "wave").alias("last"),
         F.max_by(F.col("run_id"), F.when(F.col("status") != "same", F.col("wave"))).alias("stored_run_id"),

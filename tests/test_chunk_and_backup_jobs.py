@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn import jobs
 from cairn.functions import chunker, codecs
-from cairn.operators import listing
+from cairn.operators import chunks, listing
 from cairn.sources.tables import Tables
 
 
@@ -126,10 +126,52 @@ def test_a_run_without_its_report_is_invisible(spark, sf0001):
     full = sorted(map(tuple, backup_catalog(spark, store).collect()))
     waves = sorted(os.listdir(os.path.join(store, "reports")))
     last = os.path.join(store, "reports", waves[-1])
-    hidden = last + ".stopped"
+    hidden = os.path.join(store, "stopped")
     os.rename(last, hidden)  # as if the job stopped before the last wave's commit row
-    partial = {r.path for r in backup_catalog(spark, store).collect()}
-    os.rename(hidden, last)
-    assert partial <= {r[2] for r in full}
+    partial = sorted(map(tuple, backup_catalog(spark, store).collect()))
+    assert partial != full
     again = sorted(map(tuple, jobs.create_backup(spark, sf0001, store).collect()))
     assert again == reports
+    assert sorted(map(tuple, backup_catalog(spark, store).collect())) == full
+
+
+def test_backups_in_several_calls_equal_one(spark, sf0001):
+    from cairn.plans.backup import backup_catalog
+
+    store, single = (tempfile.mkdtemp(prefix="backup-", dir="/tmp") for _ in range(2))
+    calls = sorted(jobs.continue_backup(spark, sf0001, store).collect())
+    reports = jobs.create_backup(spark, sf0001, single)
+    assert len(calls) > 1
+    assert sum(c.runs for c in calls) == reports.count()
+    assert calls[-1].catalog_paths == backup_catalog(spark, single).count()
+    assert sorted(map(tuple, jobs.create_backup(spark, sf0001, store).collect())) == sorted(map(tuple, reports.collect()))
+    for table in ("manifests", "objects"):
+        one, many = (spark.read.parquet(f"{s}/{table}") for s in (single, store))
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_commits_in_several_calls_equal_one_and_restore(spark, sf0001, files):
+    from cairn.plans import journal
+
+    t = Tables(spark, sf0001)
+    store, single = (tempfile.mkdtemp(prefix="journal-", dir="/tmp") for _ in range(2))
+    starts = sorted(r.started_at for r in t.scan_runs.select("started_at").collect())
+    for cut in (starts[len(starts) // 3], starts[2 * len(starts) // 3], starts[-1]):
+        many = journal.commit_versions(t.file_scans, t.scan_runs.filter(F.col("started_at") <= F.lit(cut)), store, 0, 65536)
+    one = journal.commit_versions(t.file_scans, t.scan_runs, single, 0, 65536)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect()))
+    want = {(f["run_id"], f["path"]): f["content_sha256"] for f in files}
+    restored = [sorted(map(tuple, journal.restore_all_versions(spark, s).select(
+        "host", "root", "version", "path", "source_run_id", "status", "content_sha256").collect())) for s in (store, single)]
+    assert restored[0] == restored[1] and restored[0]
+    for _, _, _, path, run_id, status, digest in restored[0]:
+        assert status == "ok" and want[run_id, path] == digest
+
+
+def test_block_method_follows_the_saving(spark):
+    blocks = spark.createDataFrame(
+        [("h", "r", 0, 100, 99, False, False), ("h", "r", 1, 100, 40, True, False), ("h", "r", 2, 100, 40, False, True)],
+        "host string, root string, block_no long, size int, packed_size int, is_text boolean, is_program boolean",
+    )
+    for level, want in {0: ["store"] * 3, 1: ["store", "zlib", "zlib"], 2: ["store", "bz2", "zlib"], 3: ["store", "lzma", "lzma"]}.items():
+        assert [r.codec for r in chunks.choose_block_method(blocks, level).orderBy("block_no").collect()] == want

@@ -82,15 +82,22 @@ def test_insertion_only_moves_nearby_boundaries():
     assert kept >= len(after) - 3
 
 
-def test_profile_flags():
-    text = b"The quick brown fox jumps over the lazy dog. Again, and again. " * 50
-    _, _, _, _, prof = next(iter(chunker.split(text, 6, profile=True)))
-    redundancy, is_text, is_exe = prof
-    assert is_text and not is_exe
-    assert 0 <= redundancy <= len(text)
-    code = bytes([0x8B, 0x45, 0x08, 0x8B, 0x4D, 0x0C, 0x8B, 0x55, 0x10, 0x8B, 0x5D, 0x14, 0x8B, 0x75, 0x18, 0x8B, 0x7D, 0x1C]) * 40
-    _, _, _, _, prof = next(iter(chunker.split(code, 6, profile=True)))
-    assert prof[2]
+def test_profile_of_text_noise_zeros_and_programs():
+    text = "The quick brown fox jumps over the lazy d\u00f6g. Again, and again. ".encode() * 50
+    packed, is_text, is_program = chunker.profile_piece(text)
+    assert is_text and not is_program and packed < len(text) / 5
+    cut = "\u00f6\u00f6\u00f6".encode()[1:-1]
+    assert chunker.profile_piece(cut)[1]
+    noise = random.Random(5).randbytes(4000)
+    assert chunker.profile_piece(noise) == (4000, False, False)
+    packed, is_text, _ = chunker.profile_piece(bytes(4000))
+    assert packed < 50 and not is_text
+    assert chunker.profile_piece(b"\x7fELF" + bytes(100))[2]
+    windows = bytearray(b"MZ" + bytes(200))  # an invented header that points at its second part
+    windows[60] = 128
+    assert not chunker.profile_piece(bytes(windows))[2]
+    windows[128:132] = b"PE\0\0"
+    assert chunker.profile_piece(bytes(windows))[2]
 
 
 def test_bad_parameter():
