@@ -8,6 +8,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,12 @@ def scan_run_health(spark: SparkSession, root: str) -> DataFrame:
     return reports.scan_run_health(t.file_scans, t.scan_runs)
 
 
+def host_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and run, its rows, bytes and shares of the whole scan."""
+    t = Tables(spark, root)
+    return reports.host_skew(t.file_scans, t.scan_runs)
+
+
 def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw scan rows that cannot be used, once per entry, with why: unknown run, empty path, unreadable."""
     t = Tables(spark, root)
@@ -259,6 +267,20 @@ def verify_backup(spark: SparkSession, root: str) -> DataFrame:
     return back
 
 
+def restore_backup_set(spark: SparkSession, root: str, versions: Sequence[int] | None = None, delta: bool = False) -> DataFrame:
+    """Whether each file of the manifests in ``versions`` (default: all) comes back whole, and from where.
+
+    With ``delta``, a manifest also stands for the paths that only earlier ones of its set list.
+    """
+    objects = Tables(spark, root).stored_objects
+    rows, order = _manifest_rows(spark, root), _manifest_order(spark, root)
+    if delta:
+        rows = backup_sets.carried_forward(rows, order)
+    if versions is not None:
+        rows = rows.filter(F.col("manifest_id").isin(list(versions)))
+    return backup_sets.restore_backup_set(rows, objects, payloads.decompress_objects(objects), order)
+
+
 def verify_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per manifest: rows verified, rows with a fault, and whether the whole backup set version is sound."""
     return backup_sets.verify_summary(verify_backup(spark, root))
@@ -269,26 +291,33 @@ def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> Da
     return out.select("object_id", "codec", "content_sha256", "status")
 
 
-def rekey_payloads(spark: SparkSession, root: str, old: str | None = None, new: str | None = None) -> DataFrame:
-    """Encrypt stored payloads with ``new`` (and/or decrypt with ``old``); a salt is stored beside them.
+def rekey_payloads(
+    spark: SparkSession, root: str, old: str | None = None, new: str | None = None, source: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Encrypt, decrypt or change the password of stored payloads, written with a new salt to ``target``.
 
-    Returns per object whether it is encrypted and the SHA-256 of its plaintext read back with
-    the new key, which must equal that of the original payload.
+    ``source`` is a folder that an earlier call wrote; its salt and the password ``old`` open it.
+    Without it the plain ``stored_objects`` are taken. Returns per object whether it is encrypted
+    and the SHA-256 of its plaintext read back from ``target``: null where a password did not open it.
     """
-    out = fresh_dir(spark, "rekey")
+    if old and not source:
+        raise ValueError("the old password needs the source folder that holds its salt")
+    out = target or fresh_dir(spark, "rekey")
     salt = payloads.new_salt()
-    spark.createDataFrame([(bytearray(salt),)], "salt binary").write.mode("overwrite").parquet(f"{out}/salt")
-    old_k = payloads.key_frame(spark, payloads.derive_key(old, salt), "old_key") if old else None
+    spark.createDataFrame([(bytearray(salt),)], "salt binary").write.parquet(f"{out}/salt")
+    old_k = None
+    if old:
+        old_salt = bytes(spark.read.parquet(f"{source}/salt").first().salt)
+        old_k = payloads.key_frame(spark, payloads.derive_key(old, old_salt), "old_key")
     new_k = payloads.key_frame(spark, payloads.derive_key(new, salt), "new_key") if new else None
-    objects = Tables(spark, root).stored_objects.select("object_id", "payload")
-    rekeyed = payloads.rekey_payloads(objects, old_k, new_k).drop("new_key")
-    rekeyed.write.mode("overwrite").parquet(f"{out}/payloads")
+    objects = spark.read.parquet(f"{source}/payloads") if source else Tables(spark, root).stored_objects
+    rekeyed = payloads.rekey_payloads(objects.select("object_id", "payload"), old_k, new_k).drop("new_key")
+    rekeyed.write.parquet(f"{out}/payloads")
     back = spark.read.parquet(f"{out}/payloads")
+    opened = back
     if new_k is not None:
         opened = payloads.rekey_payloads(back.select("object_id", "payload"), new_k.withColumnRenamed("new_key", "old_key"), None)
-    else:
-        opened = back.select("object_id", "payload", F.lit(None).cast("string").alias("error"))
-    opened = opened.select("object_id", F.sha2("payload", 256).alias("plain_sha256"), F.col("error").alias("open_error"))
+    opened = opened.select("object_id", F.when(F.col("error").isNull(), F.sha2("payload", 256)).alias("plain_sha256"))
     return back.select("object_id", "encrypted").join(opened, "object_id").select("object_id", "encrypted", "plain_sha256")
 
 
@@ -335,7 +364,7 @@ def largest_entries(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
     commits, journal, chunks = _vault(spark, root)
-    return vault.dedup_stats(vault.snapshot_rows(journal, commits), chunks)
+    return vault.dedup_stats(vault.snapshot_rows(journal, commits), commits, chunks)
 
 
 def chunk_ranges(spark: SparkSession, root: str) -> DataFrame:

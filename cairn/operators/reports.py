@@ -53,6 +53,33 @@ def collision_audit(file_scans: DataFrame, widths: Sequence[int] = (8, 12, 16))
     )
 
 
+def host_skew(file_scans: DataFrame, scan_runs: DataFrame) -> DataFrame:
+    """Per run: entries and bytes, and its and its host's share of all, to size partitions by.
+
+    Replayed entries count once, and runs without entries have zeros.
+    """
+    entries = file_scans.groupBy("run_id", "entry_id").agg(F.first(F.coalesce(F.octet_length("content"), F.lit(0))).alias("bytes"))
+    scanned = entries.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes"))
+    per_run = scan_runs.select("run_id", "host").join(scanned, "run_id", "left").fillna(0, ["rows", "bytes"])
+    per_host = per_run.groupBy("host").agg(F.sum("rows").alias("_rows"), F.sum("bytes").alias("_host_bytes"))
+    # One row of totals, joined on a constant.
+    total = per_host.groupBy(F.lit(0).alias("_all")).agg(F.sum("_rows").alias("_all_rows"), F.sum("_host_bytes").alias("_all_bytes"))
+    shares = per_run.join(per_host, "host").withColumn("_all", F.lit(0)).join(F.broadcast(total), "_all")
+
+    def share(part: str, whole: str) -> F.Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+
+    return shares.select(
+        "host",
+        "run_id",
+        "rows",
+        "bytes",
+        share("rows", "_all_rows").alias("row_share"),
+        share("bytes", "_all_bytes").alias("byte_share"),
+        share("_host_bytes", "_all_bytes").alias("host_byte_share"),
+    )
+
+
 def scan_run_health(file_scans: DataFrame, scan_runs: DataFrame) -> DataFrame:
     """Per run: rows, replays, late rows, unreadable files and size mismatches; completeness."""
     per_entry = file_scans.groupBy("run_id", "entry_id").agg(
@@ -147,6 +174,20 @@ SELECT CAST(width AS INTEGER) AS width, prefix, count(*) AS contents, CAST(sum(f
 FROM cut GROUP BY width, prefix HAVING count(*) >= 2
 """
 
+HOST_SKEW_SQL = """
+WITH e AS (
+  SELECT run_id, entry_id, any_value(coalesce(octet_length(content), 0)) AS bytes FROM file_scans GROUP BY run_id, entry_id
+), r AS (
+  SELECT s.host, s.run_id, count(e.entry_id) AS rows, CAST(coalesce(sum(e.bytes), 0) AS BIGINT) AS bytes
+  FROM scan_runs s LEFT JOIN e USING (run_id) GROUP BY s.host, s.run_id
+)
+SELECT host, run_id, rows, bytes,
+  coalesce(rows / nullif(sum(rows) OVER (), 0), 0) AS row_share,
+  coalesce(bytes / nullif(sum(bytes) OVER (), 0), 0) AS byte_share,
+  coalesce(sum(bytes) OVER (PARTITION BY host) / nullif(sum(bytes) OVER (), 0), 0) AS host_byte_share
+FROM r
+"""
+
 RUN_HEALTH_SQL = """
 WITH e AS (
   SELECT run_id, entry_id, count(*) AS copies, any_value(listed_at) AS listed_at, any_value(is_dir) AS is_dir,

@@ -181,8 +181,8 @@ def largest_entries(snapshot: DataFrame, n: int = 20) -> DataFrame:
     return top.select("vault_id", F.col("rank").cast("int"), "path", "size", F.coalesce(same, F.lit(False)).alias("same_as_previous"))
 
 
-def dedup_stats(snapshot: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per vault: entries, logical bytes, references, distinct chunks, stored chunks, bytes after dedup."""
+def dedup_stats(snapshot: DataFrame, commits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per vault, empty ones included: entries, logical bytes, references, distinct chunks, stored chunks, bytes after dedup."""
     base = snapshot.groupBy("vault_id").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("size").alias("logical_bytes"), F.sum("n_chunks").cast("bigint").alias("references")
     )
@@ -190,10 +190,10 @@ def dedup_stats(snapshot: DataFrame, chunks: DataFrame) -> DataFrame:
     sized = refs.join(chunks.select("vault_id", "chunk_hash", "size"), ["vault_id", "chunk_hash"], "left")
     distinct = sized.groupBy("vault_id").agg(F.count(F.lit(1)).alias("distinct_chunks"), F.sum("size").cast("bigint").alias("dedup_bytes"))
     stored = chunks.groupBy("vault_id").agg(F.count(F.lit(1)).alias("stored_chunks"))
-    vaults = base.join(distinct, "vault_id", "left").join(stored, "vault_id", "left")
+    vaults = commits.select("vault_id").distinct().join(base, "vault_id", "left").join(distinct, "vault_id", "left").join(stored, "vault_id", "left")
     return vaults.select(
         "vault_id",
-        "entries",
+        F.coalesce("entries", F.lit(0)).alias("entries"),
         F.coalesce("logical_bytes", F.lit(0)).cast("bigint").alias("logical_bytes"),
         F.coalesce("references", F.lit(0)).alias("references"),
         F.coalesce("distinct_chunks", F.lit(0)).alias("distinct_chunks"),
@@ -627,10 +627,11 @@ base AS (SELECT vault_id, count(*) AS entries, CAST(coalesce(sum(size), 0) AS BI
 dist AS (SELECT r.vault_id, count(*) AS distinct_chunks, CAST(coalesce(sum(k.size), 0) AS BIGINT) AS dedup_bytes
          FROM refs r LEFT JOIN chunks k USING (vault_id, chunk_hash) GROUP BY r.vault_id),
 stored AS (SELECT vault_id, count(*) AS stored_chunks FROM chunks GROUP BY vault_id)
-SELECT b.vault_id, b.entries, b.logical_bytes, b."references",
+SELECT v.vault_id, coalesce(b.entries, 0) AS entries, coalesce(b.logical_bytes, 0) AS logical_bytes,
+       coalesce(b."references", 0) AS "references",
        coalesce(d.distinct_chunks, 0) AS distinct_chunks, coalesce(s.stored_chunks, 0) AS stored_chunks,
        coalesce(d.dedup_bytes, 0) AS dedup_bytes
-FROM base b LEFT JOIN dist d USING (vault_id) LEFT JOIN stored s USING (vault_id)
+FROM (SELECT DISTINCT vault_id FROM vault_commits) v LEFT JOIN base b USING (vault_id) LEFT JOIN dist d USING (vault_id) LEFT JOIN stored s USING (vault_id)
 """
 
 RANGES_SQL = VAULT_BASE_SQL + """,

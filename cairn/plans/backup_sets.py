@@ -89,6 +89,46 @@ def verify_backup(rows: DataFrame, objects: DataFrame, decoded: DataFrame, order
     return verdicts.unionByName(orphans)
 
 
+def carried_forward(rows: DataFrame, order: DataFrame) -> DataFrame:
+    """Manifest rows, also repeated for every later manifest of the set until the path is listed again."""
+    placed = rows.join(order.select("manifest_id", "ordinal"), "manifest_id")
+    path = Window.partitionBy("set_name", "path").orderBy("ordinal")
+    last = order.groupBy("set_name").agg(F.max("ordinal").alias("_last"))
+    until = F.coalesce(F.lead("ordinal").over(path) - 1, F.col("_last"))
+    spans = placed.join(last, "set_name").withColumn("_until", until)
+    spans = spans.select("set_name", "path", "hash_func", "hash", F.explode(F.sequence("ordinal", "_until")).alias("ordinal"))
+    return spans.join(order.select("set_name", "ordinal", "manifest_id"), ["set_name", "ordinal"]).drop("ordinal")
+
+
+def restore_backup_set(rows: DataFrame, objects: DataFrame, decoded: DataFrame, order: DataFrame) -> DataFrame:
+    """Per file of each manifest: whether any stored copy, old ones included, gives back its content.
+
+    ``decoded`` is the per-object decode result (object_id, status, size, content_sha256). A good
+    copy is found by path and content hash, so one path's history is never joined with itself.
+    """
+    wanted = rows.filter(F.col("hash_func") == "sha256").select("manifest_id", "set_name", "path", "hash")
+    wanted = wanted.join(order.select("manifest_id", "ordinal"), "manifest_id")
+    stored = objects.select("object_id", "manifest_id", "path").join(order.select("manifest_id", "set_name", "ordinal"), "manifest_id")
+    good = stored.join(decoded.filter(F.col("status") == "ok").select("object_id", "size", F.col("content_sha256").alias("hash")), "object_id")
+    copies = good.select("set_name", "path", "hash", "ordinal", F.struct(F.col("manifest_id").alias("source"), "size").alias("copy"))
+    events = wanted.unionByName(copies, allowMissingColumns=True)
+    past = Window.partitionBy("set_name", "path", "hash").orderBy("ordinal").rangeBetween(Window.unboundedPreceding, 0)
+    latest = F.max(F.when(F.col("copy").isNotNull(), F.struct("ordinal", "copy"))).over(past)
+    found = events.withColumn("_found", latest["copy"]).filter(F.col("copy").isNull())
+    oldest = stored.groupBy("set_name", "path").agg(F.min("ordinal").alias("_oldest"))
+    found = found.join(oldest, ["set_name", "path"], "left")
+    has_candidate = F.coalesce(F.col("_oldest") <= F.col("ordinal"), F.lit(False))
+    status = F.when(F.col("_found").isNotNull(), "ok").when(has_candidate, "damaged").otherwise("missing")
+    return found.select(
+        "manifest_id",
+        "path",
+        status.alias("status"),
+        F.col("_found.source").alias("source_manifest_id"),
+        F.col("_found.size").alias("size"),
+        F.when(F.col("_found").isNotNull(), F.col("hash")).alias("content_sha256"),
+    )
+
+
 def verify_summary(verdicts: DataFrame) -> DataFrame:
     """Run-level verdict per manifest: ``all_ok`` is false when any row is not ok."""
     return verdicts.groupBy("manifest_id").agg(

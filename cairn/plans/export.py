@@ -24,7 +24,7 @@ EXPORT_SCHEMA = "vault_id long, path string, status string, size long, content_s
 def safe_relative(path: str) -> bool:
     if not path or path.startswith("/") or path.startswith("\\"):
         return False
-    if len(path) > 1 and path[1] == ":":
+    if path[1:3] in (":/", ":\\"):  # a Windows drive
         return False
     parts = path.replace("\\", "/").split("/")
     return ".." not in parts
@@ -143,12 +143,12 @@ def _stream_export_factory(target: str):
             vid, path = state["key"]
             if state["fh"] is not None:
                 state["fh"].close()
-            if state["unsafe"]:
-                status, size, sha = "rejected", None, None
-            elif state["bad"]:
+            if state["bad"]:
                 if state["tmp"] is not None:
                     os.remove(state["tmp"])  # the temporary file this task made; never shown
                 status, size, sha = "not_whole", None, None
+            elif state["unsafe"]:
+                status, size, sha = "rejected", None, None
             else:
                 mtime, mode = state["meta"]
                 size, sha = _finish(os.path.join(target, str(vid)), path, state["tmp"], mtime, mode)
@@ -183,7 +183,7 @@ def _stream_export_factory(target: str):
                     unsafe = not safe_relative(key[1])
                     fh, tmp = (None, None) if unsafe else open_file(*key)
                     state.update(key=key, fh=fh, tmp=tmp, meta=(cols["mtime"][i], cols["mode"][i]), bad=False, unsafe=unsafe)
-                if has_piece[i] is None or state["unsafe"]:
+                if has_piece[i] is None:
                     continue
                 if not cols["good"][i]:
                     state["bad"] = True

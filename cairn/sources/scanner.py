@@ -57,6 +57,12 @@ def _list_factory(root: str):
                     continue
                 for entry in entries:
                     rel = f"{folder}/{entry.name}" if folder else entry.name
+                    try:
+                        rel.encode()
+                    except UnicodeEncodeError:
+                        shown = os.fsencode(rel).decode("utf-8", "backslashreplace")
+                        emit(shown, entry.is_dir(follow_symlinks=False), None, None, None, None, "name is not valid UTF-8")
+                        continue
                     try:
                         if entry.is_symlink():
                             continue
@@ -88,14 +94,14 @@ def _list_factory(root: str):
     return run
 
 
-def scan_files(spark: SparkSession, root: str, max_depth: int = 256) -> DataFrame:
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file and folder below ``root`` (a folder every executor can read)."""
     ship_package(spark)
     work = fresh_dir(spark, "scan")
     cores = spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "path string")
     level = 0
-    while level < max_depth:
+    while True:
         listed = frontier.repartition(cores, "path").mapInArrow(_list_factory(root), ENTRY_SCHEMA)
         listed.write.mode("overwrite").parquet(f"{work}/level={level}")
         done = spark.read.parquet(f"{work}/level={level}")

@@ -22,6 +22,7 @@ CHECKED = [
     ("route_codec", jobs.route_codec, jobs.ROUTED_FILES_SQL),
     ("fingerprint_files", jobs.fingerprint_files, jobs.FINGERPRINTS_SQL),
     ("scan_run_health", jobs.scan_run_health, reports.RUN_HEALTH_SQL),
+    ("host_skew_report", jobs.host_skew_report, reports.HOST_SKEW_SQL),
     ("plan_backup", jobs.plan_backup, changes.BACKUP_PLAN_SQL),
     ("select_incremental", jobs.select_incremental, changes.INCREMENTAL_SELECTION_SQL),
     ("metadata_changes", jobs.metadata_changes, changes.METADATA_ACTIONS_SQL),
