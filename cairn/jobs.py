@@ -151,6 +151,11 @@ def find_deleted(spark: SparkSession, root: str, roots=(), only=(), exclude=())
     return changes.find_deleted(_listing(spark, root), _runs(spark, root), roots, only, exclude)
 
 
+def silent_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose bytes changed between completed scans while date and size stayed the same."""
+    return changes.silent_changes(_files(spark, root), _runs(spark, root))
+
+
 def compare_snapshot(spark: SparkSession, root: str, by: str = "metadata", hide=()) -> DataFrame:
     return changes.compare_snapshot(_listing(spark, root), _runs(spark, root), by, hide)
 
@@ -417,6 +422,29 @@ def rollback_vault(spark: SparkSession, root: str, until=None) -> DataFrame:
     )
 
 
+def thin_versions(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    """Thin each vault out to one version per period in a new place; returns the new journal.
+
+    Beside the new tables, ``dangling`` lists chunks that were named but never stored, and
+    ``freed`` the bytes each vault saves.
+    """
+    commits, journal, chunks = _vault(spark, root)
+    out = fresh_dir(spark, "thinned")
+    kept_commits = vault.kept_versions(commits, period).filter(F.col("version") == F.col("kept_version"))
+    stored = Tables(spark, root).vault_commits.dropDuplicates(["vault_id", "version"])
+    stored.join(kept_commits, ["vault_id", "version"], "left_semi").write.parquet(f"{out}/vault_commits.parquet")
+    vault.thin(journal, commits, period).write.parquet(f"{out}/vault_journal.parquet")
+    thinned = spark.read.parquet(f"{out}/vault_journal.parquet")
+    for name, table in zip(("vault_chunks", "dangling", "freed"), vault.thinned_chunks(thinned, chunks)):
+        table.write.parquet(f"{out}/{name}.parquet")
+    return thinned
+
+
+def thin_to_quarters(spark: SparkSession, root: str) -> DataFrame:
+    """Thin each vault out to the last version of each quarter."""
+    return thin_versions(spark, root, "quarter")
+
+
 def repack_vault(spark: SparkSession, root: str, until=None, roots=(), only=(), exclude=()) -> DataFrame:
     """Collapse each vault to one version with only the chosen snapshot and its chunks."""
     from cairn.functions.paths import select_condition

@@ -85,6 +85,22 @@ def metadata_changes(files: DataFrame, runs: DataFrame, force: bool = False) ->
     return joined.select("run_id", "path", action.alias("action"))
 
 
+def silent_changes(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Files whose bytes changed since the previous completed run although date and size did not.
+
+    A backup that decides from metadata misses these edits; they can also be decaying storage.
+    """
+    prev = _previous_state(
+        files.select("run_id", "path", F.col("mtime").alias("p_mtime"), F.col("size").alias("p_size"), F.col("content_sha256").alias("previous_sha256")),
+        runs,
+        only_completed=True,
+    )
+    joined = files.select("run_id", "path", "mtime", "size", "content_sha256").join(prev, ["run_id", "path"])
+    same_metadata = F.col("mtime").eqNullSafe(F.col("p_mtime")) & F.col("size").eqNullSafe(F.col("p_size"))
+    silent = joined.filter(same_metadata & ~F.col("content_sha256").eqNullSafe(F.col("previous_sha256")))
+    return silent.select("run_id", "path", "previous_run_id", "previous_sha256", "content_sha256")
+
+
 def find_deleted(
     entries: DataFrame,
     runs: DataFrame,
@@ -218,6 +234,13 @@ SELECT f.run_id, f.path,
 FROM files f LEFT JOIN files p ON p.run_id = f.prev_completed_run_id AND p.path = f.path
 """
 
+SILENT_CHANGES_SQL = f"""{BASE_SQL}
+SELECT f.run_id, f.path, p.run_id AS previous_run_id, p.content_sha256 AS previous_sha256, f.content_sha256
+FROM files f JOIN files p ON p.run_id = f.prev_completed_run_id AND p.path = f.path
+WHERE f.completed AND f.mtime IS NOT DISTINCT FROM p.mtime AND f.size IS NOT DISTINCT FROM p.size
+  AND f.content_sha256 IS DISTINCT FROM p.content_sha256
+"""
+
 DELETIONS_SQL = f"""{BASE_SQL}
 SELECT r.run_id, p.path, p.is_dir, p.run_id AS previous_run_id
 FROM runs r JOIN listing p ON p.run_id = r.prev_completed_run_id

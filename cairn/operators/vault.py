@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import codecs
 from cairn.functions.paths import ancestors
-from cairn.functions.text import utc_text
+from cairn.functions.text import utc_date, utc_text
 from cairn.operators.assemble import EMPTY_SHA256, ordered_digest
 from cairn.operators.payloads import spread
 from cairn.operators.sequence import running_total
@@ -497,6 +497,48 @@ def repack(snapshot: DataFrame, commits: DataFrame, chunks: DataFrame, until_ver
     return commit, journal, new_chunks, dangling
 
 
+def kept_versions(commits: DataFrame, period: str) -> DataFrame:
+    """Each committed version with the next one that stays when each UTC period keeps its last."""
+    if period not in ("month", "quarter"):
+        raise ValueError("period must be month or quarter")
+    in_period = Window.partitionBy("vault_id", F.trunc(utc_date(F.col("committed_at")), period))
+    onwards = Window.partitionBy("vault_id").orderBy("version").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    marked = commits.select("vault_id", "version", (F.col("version") == F.max("version").over(in_period)).alias("stays"))
+    return marked.select("vault_id", "version", F.min(F.when(F.col("stays"), F.col("version"))).over(onwards).alias("kept_version"))
+
+
+def thin(journal: DataFrame, commits: DataFrame, period: str = "month") -> DataFrame:
+    """The journal of a vault that keeps only the last version of each UTC month or quarter.
+
+    Every journal row moves to the next kept version. The last row of a path there is its state in
+    that version, and its row before is the state in the kept version below. Only differences
+    between the two are listed, so each kept version still has the same files.
+    """
+    kept = kept_versions(commits, period)
+    fields = ["deleted", "mtime", "size", "mode", "recipe"]
+    states = journal.join(kept, ["vault_id", "version"]).groupBy("vault_id", "path", "kept_version").agg(
+        F.max_by(F.struct(*fields), "version").alias("now")
+    )
+    history = Window.partitionBy("vault_id", "path").orderBy("kept_version")
+    states = states.withColumn("before", F.lag("now").over(history))
+    was_live = F.coalesce(~F.col("before.deleted"), F.lit(False))
+    differs = F.when(F.col("now.deleted"), was_live).otherwise(~was_live | ~F.col("now").eqNullSafe(F.col("before")))
+    changed = states.filter(differs)
+    values = [F.when(~F.col("now.deleted"), F.col(f"now.{c}")).alias(c) for c in fields[1:]]
+    return changed.select("vault_id", F.col("kept_version").alias("version"), "path", F.col("now.deleted").alias("deleted"), *values)
+
+
+def thinned_chunks(thinned: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """For a thinned journal: (chunks it names, names never stored, bytes freed per vault)."""
+    named = thinned.select("vault_id", "version", F.explode("recipe").alias("chunk_hash"))
+    named = named.groupBy("vault_id", "chunk_hash").agg(F.min("version").alias("first_version"))
+    kept = chunks.drop("first_version").join(named, ["vault_id", "chunk_hash"]).select(chunks.columns)
+    dangling = named.join(chunks.select("vault_id", "chunk_hash"), ["vault_id", "chunk_hash"], "left_anti")
+    sizes = chunks.select("vault_id", "chunk_hash", "size").join(named, ["vault_id", "chunk_hash"], "left")
+    unused = F.when(F.col("first_version").isNull(), F.col("size")).otherwise(0)
+    return kept, dangling, sizes.groupBy("vault_id").agg(F.sum(unused).cast("bigint").alias("bytes_freed"))
+
+
 def restore_targets(journal: DataFrame, commits: DataFrame, checked: DataFrame, until=None) -> DataFrame:
     """Stand-in target folder: files of the committed version before ``until`` that rebuild ok."""
     limit = _until_expr(commits, until)
@@ -672,6 +714,26 @@ refs AS (SELECT vault_id, chunk_hash, count(*) AS refs FROM (SELECT vault_id, un
 SELECT k.vault_id, k.chunk_hash, k.size, r.refs FROM chunks k JOIN refs r USING (vault_id, chunk_hash)
 """
 
+QUARTERLY_JOURNAL_SQL = VAULT_BASE_SQL + """,
+kept AS (SELECT vault_id, max(version) AS version FROM c GROUP BY vault_id, date_trunc('quarter', committed_at)),
+steps AS (SELECT *, lag(version) OVER (PARTITION BY vault_id ORDER BY version) AS lower_version FROM kept),
+state AS (
+  SELECT k.vault_id, k.version, j.path, max_by(j, j.version) AS r
+  FROM kept k JOIN j ON j.vault_id = k.vault_id AND j.version <= k.version GROUP BY ALL
+),
+live AS (SELECT vault_id, version, path, r.mtime AS mtime, r.size AS size, r.mode AS mode, r.recipe AS recipe
+         FROM state WHERE NOT r.deleted)
+SELECT n.vault_id, n.version, n.path, false AS deleted, n.mtime, n.size, n.mode, n.recipe
+FROM live n JOIN steps s USING (vault_id, version)
+LEFT JOIN live o ON o.vault_id = n.vault_id AND o.version = s.lower_version AND o.path = n.path
+WHERE o.path IS NULL OR (n.mtime, n.size, n.mode, n.recipe) IS DISTINCT FROM (o.mtime, o.size, o.mode, o.recipe)
+UNION ALL
+SELECT o.vault_id, s.version, o.path, true, NULL, NULL, NULL, NULL
+FROM steps s JOIN live o ON o.vault_id = s.vault_id AND o.version = s.lower_version
+LEFT JOIN live n ON n.vault_id = s.vault_id AND n.version = s.version AND n.path = o.path
+WHERE n.path IS NULL
+"""
+
 VERSION_MARKS_SQL = VAULT_BASE_SQL + """,
 lastv AS (SELECT vault_id, max(version) AS v FROM c GROUP BY vault_id),
 prevv AS (SELECT c.vault_id, max(c.version) AS v FROM c JOIN lastv l ON c.vault_id = l.vault_id AND c.version <= l.v - 1

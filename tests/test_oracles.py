@@ -26,6 +26,7 @@ CHECKED = [
     ("plan_backup", jobs.plan_backup, changes.BACKUP_PLAN_SQL),
     ("select_incremental", jobs.select_incremental, changes.INCREMENTAL_SELECTION_SQL),
     ("metadata_changes", jobs.metadata_changes, changes.METADATA_ACTIONS_SQL),
+    ("silent_changes", jobs.silent_changes, changes.SILENT_CHANGES_SQL),
     ("find_deleted", jobs.find_deleted, changes.DELETIONS_SQL),
     ("compare_snapshot", jobs.compare_snapshot, changes.SNAPSHOT_MARKS_SQL),
     ("plan_directories", jobs.plan_directories, changes.BACKUP_FOLDERS_SQL),
@@ -51,6 +52,7 @@ CHECKED = [
     ("rollback_vault", jobs.rollback_vault, vault.KEPT_OBJECTS_SQL),
     ("export_vault_index", jobs.export_vault_index, vault.CHUNK_INDEX_SQL),
     ("repack_vault", jobs.repack_vault, vault.REPACKED_CHUNKS_SQL),
+    ("thin_to_quarters", jobs.thin_to_quarters, vault.QUARTERLY_JOURNAL_SQL),
     ("late_feed_rows", jobs.late_feed_rows, feed.STALE_ROWS_SQL),
     ("busiest_paths", jobs.busiest_paths, feed.BUSY_PATHS_SQL),
     ("ingest_feed", jobs.ingest_feed, feed.LANDED_FEED_SQL),

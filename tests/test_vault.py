@@ -15,6 +15,7 @@ import pytest
 
 from cairn.functions import codecs
 from cairn.operators import vault
+from cairn.sources.tables import Tables
 
 T = [dt.datetime(2025, 3, d, 12, 0, 0, tzinfo=dt.timezone.utc) for d in (1, 2, 3, 4)]
 DATA = {name: (name * 40).encode() for name in ("aa", "bb", "cc", "dd", "ee")}
@@ -195,3 +196,28 @@ def test_compare_versions_marks(tables):
     assert last["b.txt"] == ("+", 2, 3) and last["a.txt"] == ("#", 2, 3) and last["c.txt"] == ("=", 2, 3)
     by_recipe = {r.path: r.mark for r in vault.compare_versions(journal, commits, 1, 3, by="recipe").collect()}
     assert by_recipe["a.txt"] == "#" and by_recipe["b.txt"] == "=" and by_recipe["empty"] == "="
+
+
+def test_thinned_vault_keeps_its_versions_as_they_were(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    commits = vault.commits_of(tables.vault_commits)
+    journal = vault.journal_of(tables.vault_journal, commits)
+    chunks = vault.chunks_of(tables.vault_chunks).cache()
+    thinned = vault.thin(journal, commits, "quarter").cache()
+    kept = vault.kept_versions(commits, "quarter").filter("version = kept_version").cache()
+    left = commits.join(kept, ["vault_id", "version"], "left_semi")
+    assert 0 < kept.count() < commits.count()
+    columns = ["vault_id", "path", "mtime", "size", "mode", "recipe"]
+    for (version,) in kept.select("version").distinct().collect():
+        vaults = kept.filter(kept["version"] == version).select("vault_id")
+        before, after = (
+            {tuple(map(str, r)) for r in vault.snapshot_rows(j, c, version).join(vaults, "vault_id", "left_semi").select(columns).collect()}
+            for j, c in ((journal, commits), (thinned, left))
+        )
+        assert before == after
+    stored, dangling, freed = vault.thinned_chunks(thinned, chunks)
+    named = {(r["vault_id"], h) for r in thinned.collect() for h in r["recipe"] or ()}
+    sizes = {(r["vault_id"], r["chunk_hash"]): r["size"] for r in chunks.select("vault_id", "chunk_hash", "size").collect()}
+    assert {tuple(r) for r in stored.select("vault_id", "chunk_hash").collect()} == named & sizes.keys()
+    assert {tuple(r) for r in dangling.select("vault_id", "chunk_hash").collect()} == named - sizes.keys()
+    assert sum(r["bytes_freed"] for r in freed.collect()) == sum(n for key, n in sizes.items() if key not in named)
