@@ -29,9 +29,6 @@ OVERSAMPLE = 8
 # Words in a larger share of all documents have no weight, unless a passage has no others.
 MAX_DOCUMENT_SHARE = 0.1
 MIN_COSINE = 0.4
-# Share of a passage's weight that a window must hold. Three quarters of a passage lie in one
-# window, so this is less than a passage that is covered well enough can have.
-MIN_WEIGHT = 0.4
 MIN_COVERED = 0.7
 MIN_ANSWER = 0.5
 # Without an answer of its own, a passage's last words are the answer.
@@ -39,6 +36,7 @@ ANSWER_SHARE = 0.2
 # Passages searched for in one pass over the documents; more take more passes.
 PASSAGES_PER_PASS = 20_000
 _WORDS_AT_ONCE = 1 << 17
+_PRODUCTS_AT_ONCE = 1 << 22
 
 _WORD = re.compile(r"\w+")
 
@@ -62,12 +60,16 @@ class Passage:
         """Bits of a longest common subsequence with ``words``, one bit for each matched place."""
         full = (1 << len(self.words)) - 1
         open_places = full
-        for word in words:
-            if mask := self.masks.get(word):
-                used = open_places & mask
-                open_places = ((open_places + used) | (open_places & ~mask)) & full
+        for mask in filter(None, map(self.masks.get, words)):
+            used = open_places & mask
+            open_places = ((open_places + used) | (open_places & ~mask)) & full
         return full & ~open_places
 
+    def may_occur_in(self, present: set[int], min_covered: float) -> bool:
+        """False if so many words are not ``present`` that no order of the others covers enough."""
+        missing = len(self.masks.keys() - present)
+        return (len(self.words) - missing) / len(self.words) >= min_covered
+
     def occurs_in(self, words: list[int], min_covered: float, min_answer: float) -> float:
         """The share of the passage that ``words`` hold in order, or 0 if it is too small."""
         found = self.matched(words)
@@ -139,10 +141,15 @@ class PassageIndex:
     passages: list[Passage]
     project: np.ndarray  # latent vector of each word, times its inverse document frequency
     telling: np.ndarray  # whether a word has any weight; the last entry stands for unknown words
-    by_window: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # window words: passage numbers, unit vectors, weights
+    by_window: dict[int, tuple[np.ndarray, np.ndarray]]  # window words: passage numbers, unit vectors
+    sizes: np.ndarray  # words of each passage, and how many of them have weight
+
+    def candidates(self, words: np.ndarray, min_cosine: float, min_covered: float) -> Iterator[tuple[int, int, int]]:
+        """``(passage, start, end)`` of windows of ``words`` that look like a passage.
 
-    def candidates(self, words: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, int]]:
-        """``(passage, start, end)`` of windows of ``words`` that look like a passage."""
+        A passage that is covered well enough can lack a few of its words only. Windows that have
+        fewer words with weight around them than that leaves are no candidates.
+        """
         telling = np.flatnonzero(self.telling[words])
         if not len(telling):
             return
@@ -158,13 +165,19 @@ class PassageIndex:
                 later[: len(sums) - reach] = sums[reach:]
                 sums = (sums + later)[:: 1 if size == BLOCK_WORDS else 2]
                 size, step = 2 * size, size
-            numbers, vectors, weights = self.by_window[window]
+            numbers, vectors = self.by_window[window]
             lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
-            some = np.flatnonzero(lengths >= MIN_WEIGHT * weights.min())  # no product is longer than the window's vector
-            along = sums[some] @ vectors.T
-            found = np.nonzero((along >= min_cosine * lengths[some, None]) & (along >= MIN_WEIGHT * weights))
-            for at, which in zip(some[found[0]].tolist(), numbers[found[1]].tolist()):
-                yield which, at * step, at * step + size
+            starts = np.arange(len(sums)) * step
+            around = np.searchsorted(telling, starts + size + size // 2) - np.searchsorted(telling, starts - size // 2)
+            all_words, with_weight = self.sizes[numbers].T
+            needed = with_weight - all_words * (1 - min_covered) - 1e-6
+            filled = np.flatnonzero((lengths > 0) & (around >= needed.min()))
+            rows = max(1, _PRODUCTS_AT_ONCE // len(numbers))
+            for first in range(0, len(filled), rows):
+                some = filled[first : first + rows]
+                found = np.nonzero((sums[some] @ vectors.T >= min_cosine * lengths[some, None]) & (around[some, None] >= needed))
+                for at, which in zip(some[found[0]].tolist(), numbers[found[1]].tolist()):
+                    yield which, at * step, at * step + size
 
     def search(self, ids: list, texts: list[str | None], min_cosine: float, min_covered: float, min_answer: float) -> list[tuple]:
         """``(doc_id, item_id, covered)`` for each document and passage in it."""
@@ -183,7 +196,8 @@ class PassageIndex:
         starts = np.cumsum([0] + [len(w) for _, w in group])
         words = np.concatenate([w for _, w in group]) if group else np.zeros(0, np.int64)
         best: dict[tuple[int, int], float] = {}
-        for number, start, end in self.candidates(words, min_cosine) if len(words) else ():
+        stretch, near, present = None, [], set()  # candidates of one window follow each other
+        for number, start, end in self.candidates(words, min_cosine, min_covered) if len(words) else ():
             passage = self.passages[number]
             margin = (end - start) // 2
             for doc in range(int(np.searchsorted(starts, start, "right")) - 1, len(group)):
@@ -193,7 +207,10 @@ class PassageIndex:
                     continue
                 low, high = max(starts[doc], start - margin), min(starts[doc + 1], end + margin)
                 if high - low >= min_covered * len(passage.words):
-                    covered = passage.occurs_in(words[low:high].tolist(), min_covered, min_answer)
+                    if stretch != (low, high):
+                        stretch, near = (low, high), words[low:high].tolist()
+                        present = set(near)
+                    covered = passage.may_occur_in(present, min_covered) and passage.occurs_in(near, min_covered, min_answer)
                     if covered:
                         best[doc, number] = covered
         return [(group[doc][0], self.passages[number].item_id, covered) for (doc, number), covered in best.items()]
@@ -222,8 +239,9 @@ def index_passages(docs: DataFrame, items: list[tuple[int, list[str], int]], ran
     vectors = np.stack([np.array(weights) @ directions[words] for words, weights in rows])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     windows = np.array([max(2 * BLOCK_WORDS, 1 << (len(p.words) - 1).bit_length()) for p in passages])
-    by_window = {int(w): (np.flatnonzero(windows == w), vectors[windows == w].astype(np.float32), lengths[windows == w]) for w in np.unique(windows)}
-    return PassageIndex(vocabulary, passages, project, np.append(telling, False), by_window)
+    by_window = {int(w): (np.flatnonzero(windows == w), vectors[windows == w].astype(np.float32)) for w in np.unique(windows)}
+    sizes = np.array([(len(p.words), telling[p.words].sum()) for p in passages])
+    return PassageIndex(vocabulary, passages, project, np.append(telling, False), by_window, sizes)
 
 
 def find_passages(

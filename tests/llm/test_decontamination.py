@@ -70,3 +70,13 @@ def test_several_passes_and_empty_tables(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in d.find_passages(docs, benchmark).collect()} == {(1, 1), (2, 2)}
     assert d.find_passages(table(spark, []), benchmark).count() == 0
     assert d.find_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_are_found_however_many_passages_there_are(spark):
+    rng = random.Random(12)
+    rare = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(8000)]
+    items = [rng.choices(rare, k=rng.randint(20, 60)) for _ in range(1500)]
+    docs = [(i, " ".join([*rng.choices(rare, k=rng.randint(0, 60)), *item, *rng.choices(rare, k=rng.randint(0, 60))])) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in d.find_passages(table(spark, docs), benchmark).collect()}
+    assert found <= {(i, i) for i in range(1500)} and len(found) >= 0.98 * 1500, len(found)
