@@ -16,7 +16,7 @@ from cairn.llm.feistel import bound, permute_pair, secret_hash, whole_division
 #: The kinds of value, each with its pattern. Earlier kinds win where two match at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?=[a-f]*[0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "secret": r"(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",
     "date": r"(?<![0-9.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
@@ -120,6 +120,12 @@ def _in_blocks(value: Column, base: int, width: int, key: str) -> Column:
     return F.aggregate(blocks, F.lit(""), put)
 
 
+def _secret(value: Column, key: str) -> Column:
+    """A hexadecimal number as another one, in capitals if the value's letters all are."""
+    capitals = value.rlike("[A-F]") & ~value.rlike("[a-f]")
+    return bound(_in_blocks(value, 16, 14, key), lambda new: F.when(capitals, F.upper(new)).otherwise(new))
+
+
 def _email(value: Column, key: str) -> Column:
     """Every run of letters and digits before the @ becomes another; case is not told apart."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
@@ -151,7 +157,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(kind == "phone", _relaid(value, national, country))
         .when(kind == "date", _date(value, key))
         .when(kind == "address", _address(value, key))
-        .when(kind == "secret", _in_blocks(value, 16, 14, key))
+        .when(kind == "secret", _secret(value, key))
         .otherwise(_relaid(value, _card(digits, key), F.lit(0)))
     )
 

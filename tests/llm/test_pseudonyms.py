@@ -10,7 +10,7 @@ from .conftest import table
 
 VALUES = {
     "email": ["that.92@mail5.example.com", "a@b.example.org", "first_last+tag@example.com"],
-    "secret": ["4be64439e3e49cf46b2d7c90f3602a3d0b907ff2", "0123456789abcdef0123456789abcdef"],
+    "secret": ["4be64439e3e49cf46b2d7c90f3602a3d0b907ff2", "0123456789abcdef0123456789abcdef", "9C41D07AE2B85F36119C41D07AE2B85F", "Ab12Ab12Ab12Ab12Ab12Ab12Ab12Ab12"],
     "date": ["1984-02-29", "2001-12-31", "1999-01-01"],
     "address": ["193.195.198.107", "2.5.221.1", "255.255.255.255"],
     "phone": ["+1 (743) 555-3824", "+1 (099) 555-0000", "+49 30 1234 5678"],
@@ -49,6 +49,13 @@ def test_values_stay_linked_and_apart(spark):
     assert not set(other) & set(new)
 
 
+def test_secrets_in_capitals_stay_linked_to_those_in_small_letters(spark):
+    secret = "4be64439e3e49cf46b2d7c90f3602a3d0b907ff2"
+    docs = table(spark, [(1, f'token = "{secret}"'), (2, f'TOKEN = "{secret.upper()}"')])
+    small, capitals = (r.row.text for r in pseudonyms.replace_private_values(docs, "k").orderBy("row.doc_id").collect())
+    assert capitals == small.upper() and secret not in small
+
+
 def test_other_text_is_left_alone(spark, odd_rows):
     clean = [(60, "version 2.0. of 12 things, 1.2.3.4.5 and 2024 or 12345 at 10:30"), (61, "a" * 40), (62, "user@host"), (63, "deadbeef 999.1.1.1")]
     docs = table(spark, [*clean, *odd_rows]).withColumn("found", F.lit("a column of the same name"))
