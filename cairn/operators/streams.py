@@ -19,6 +19,8 @@ from cairn.functions import streams as stream_codec
 from cairn.operators.payloads import spread
 from cairn.session import ship_package
 
+OUTPUT_BYTES = 64 << 20  # segment data in one output batch
+
 SEGMENT_SCHEMA = (
     "run_id long, path string, seg_id int, parent_id int, depth int, position array<long>, kind string, "
     "params string, length long, expanded_size long, reversible boolean, data binary"
@@ -29,26 +31,29 @@ def _expand_factory(kinds, allow_zlib: bool, min_size: int, carry: tuple):
     names = ("run_id", "path", "seg_id", "parent_id", "depth", "position", "kind", "params", "length", "expanded_size", "reversible", "data")
     types = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
 
+    def to_batch(rows, carried):
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [*types, *carried])], names=[*names, *carry])
+
     def run(batches):
         for batch in batches:
             runs = batch.column("run_id").to_pylist()
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             extra_in = [batch.column(c).to_pylist() for c in carry]
-            out = {k: [] for k in names}
-            extra_out = [[] for _ in carry]
+            carried = [batch.schema.field(c).type for c in carry]
+            out, size = [], 0
             for i, (run_id, path, content) in enumerate(zip(runs, paths, contents)):
                 rows = stream_codec.flatten(stream_codec.expand(content or b"", kinds, allow_zlib, min_size))
                 if not rows:  # an empty file is one empty literal, so every file keeps a row
                     rows = [(0, None, 0, (0,), "literal", None, 0, None, None, b"")]
                 for seg_id, parent, depth, position, kind, params, length, expanded, reversible, data in rows:
-                    for k, v in zip(names, (run_id, path, seg_id, parent, depth, list(position), kind, params, length, expanded, reversible, data)):
-                        out[k].append(v)
-                    for j in range(len(carry)):
-                        extra_out[j].append(extra_in[j][i])
-            arrays = [pa.array(out[k], t) for k, t in zip(names, types)]
-            arrays += [pa.array(v, batch.schema.field(c).type) for c, v in zip(carry, extra_out)]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(names) + list(carry))
+                    out.append((run_id, path, seg_id, parent, depth, list(position), kind, params, length, expanded, reversible, data, *(c[i] for c in extra_in)))
+                    size += len(data or b"")
+                    if size >= OUTPUT_BYTES:
+                        yield to_batch(out, carried)
+                        out, size = [], 0
+            if out:
+                yield to_batch(out, carried)
 
     return run
 

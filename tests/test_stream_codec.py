@@ -64,6 +64,16 @@ def test_nested_streams_record_depth():
     assert max(r[2] for r in rows) >= 1
 
 
+@pytest.mark.parametrize("kind,encode", [("gzip", lambda data: gzip.compress(data, 6, mtime=0)), ("bzip2", bz2.compress)])
+def test_streams_of_any_decoded_size_are_expanded(kind, encode):
+    size = 260 << 20
+    data = b"head" + encode(bytes(size)) + b"tail"
+    rows = S.flatten(S.expand(data))
+    assert [(r[7], r[8]) for r in rows if r[4] == kind] == [(size, True)]
+    assert max(len(r[9] or b"") for r in rows) <= S.MAX_LITERAL
+    assert S.restore(S.unflatten(rows)) == data
+
+
 def test_truncated_stream_stays_literal():
     data = gzip.compress(TEXT, mtime=0)[:-20]
     segments = S.expand(data)
