@@ -32,7 +32,7 @@ SPECIAL = "<|endoftext|>"
 END_ID = 1
 ID_BYTES = 4
 MAX_KNOWN = 500_000
-# Pieces that wait for a place, and bytes of ids in one output batch.
+# Pieces that wait for a place at least, and bytes of ids in one output batch.
 WAITING = 128
 OUTPUT_BYTES = 8 << 20
 
@@ -144,16 +144,25 @@ def fill_sequence(waiting: list[Piece], limits: Limits) -> list[Piece]:
 
 
 def pack_pieces(pieces: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
-    """Sequences of pieces, each within ``limits``; every token lies in exactly one."""
+    """Sequences of pieces, each within ``limits``; every token lies in exactly one.
+
+    Pieces wait until they fill one of the limits, so only the last sequence can fill none.
+    """
     waiting: list[Piece] = []
+    tokens = loss = 0  # of all waiting pieces
     for piece in pieces:
         while piece.length >= limits.tokens and piece.loss(limits.tokens) <= limits.loss_tokens:
             head, piece = piece.cut(limits.tokens)
             yield [head]
         if piece.length:
             waiting.append(piece)
-        while len(waiting) >= WAITING:
-            yield fill_sequence(waiting, limits)
+            tokens += piece.length
+            loss += piece.loss()
+        while len(waiting) >= WAITING and (tokens >= limits.tokens or len(waiting) >= limits.segments or loss >= limits.loss_tokens):
+            sequence = fill_sequence(waiting, limits)
+            tokens -= sum(p.length for p in sequence)
+            loss -= sum(p.loss() for p in sequence)
+            yield sequence
     while waiting:
         yield fill_sequence(waiting, limits)
 

@@ -71,3 +71,14 @@ def test_loss_limit_holds():
     packed = list(packing.pack_pieces(pieces, limits))
     assert all(sum(p.loss() for p in s) <= 40 and len(s) <= 4 and sum(p.length for p in s) <= 128 for s in packed)
     assert sum(p.length for s in packed for p in s) == sum(range(1, 200))
+
+
+@pytest.mark.parametrize("longest,prompt", [(1, 0), (20, 0), (20, 5), (300, 40)])
+def test_every_sequence_but_the_last_fills_a_limit(longest, prompt):
+    rng = random.Random(6)
+    sizes = [rng.randint(1, longest) for _ in range(5000)]
+    limits = packing.Limits(2048, 256, 1500)
+    packed = list(packing.pack_pieces((packing.Piece(i, 0, bytes(4 * n), min(n, prompt), n) for i, n in enumerate(sizes)), limits))
+    assert sum(p.length for s in packed for p in s) == sum(sizes)
+    for s in packed[:-1]:
+        assert sum(p.length for p in s) == limits.tokens or len(s) == limits.segments or sum(p.loss() for p in s) == limits.loss_tokens
