@@ -108,6 +108,16 @@ def test_scan_files_reports_every_entry(spark):
     assert rows["empty.txt"].size == 0 and rows["empty.txt"].error is None
 
 
+def test_files_of_one_folder_are_hashed_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="tree-", dir="/tmp")
+    for i in range(200):
+        with open(os.path.join(root, f"{i}.txt"), "w") as fh:
+            fh.write(str(i))
+    found = scanner.scan_files(spark, root)
+    assert {(r.path, r.content_sha256) for r in found.collect()} == {(f"{i}.txt", hashlib.sha256(str(i).encode()).hexdigest()) for i in range(200)}
+    assert found.select(F.input_file_name()).distinct().count() > 1  # each task writes its own file
+
+
 def test_export_files_writes_dates_modes_and_refuses_escapes(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="export-", dir="/tmp"), "out")
     when = dt.datetime(2024, 5, 6, 7, 8, 9, tzinfo=dt.timezone.utc)
