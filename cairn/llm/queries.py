@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import (
+    alignment,
     decontamination,
     language_id,
     line_dedup,
@@ -129,3 +130,12 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its text without its site's boilerplate lines, and how many were removed."""
     done = line_dedup.drop_boilerplate(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     return done.select("row.*", "n_dropped")
+
+
+def align_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up, and how common its linked ids are."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokenizers(read_table(spark, root, "documents"), *files, digest=True)
+    return aligned.documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
