@@ -6,6 +6,7 @@ and returns a DataFrame. Tokenizer files are read from the folder that ``TOKENIZ
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cairn.llm import (
     language_id,
     line_dedup,
     packing,
+    prefix_trie,
     pseudonyms,
     quality_classifier,
     quality_rules,
@@ -25,6 +27,7 @@ from cairn.llm import (
     token_counts,
 )
 from cairn.llm.batches import fold_of
+from cairn.llm.digests import digest_groups
 from cairn.sources.tables import read_table
 
 LANGUAGE_FOLDS = 5
@@ -33,6 +36,7 @@ SHARDS = 8
 SHUFFLE_KEY = "corpus"
 MAX_TOKENS = 4096
 PSEUDONYM_KEY_SETTING = "spark.cairn.pseudonymKey"
+EMPTY_DIGEST = hashlib.sha256().hexdigest()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -139,3 +143,12 @@ def align_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return aligned.documents.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per distinct beginning of conversations: who shares it, what it saves, and who ends there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    ends = digest_groups(trie.ends, "end_id", "conv_id").withColumnRenamed("digest", "ends_sha256")
+    passed = trie.nodes.filter("end_id is null").withColumn("ends_sha256", F.lit(EMPTY_DIGEST))
+    ended = trie.nodes.filter("end_id is not null").join(ends, "end_id", "left").fillna(EMPTY_DIGEST, "ends_sha256")
+    return passed.unionByName(ended).drop("end_id").withColumnRenamed("saved_chars", "saved_tokens")
