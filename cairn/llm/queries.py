@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cairn.llm import (
     alignment,
     decontamination,
+    jaccard_join,
     language_id,
     line_dedup,
     packing,
@@ -152,3 +153,8 @@ def describe_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     passed = trie.nodes.filter("end_id is null").withColumn("ends_sha256", F.lit(EMPTY_DIGEST))
     ended = trie.nodes.filter("end_id is not null").join(ends, "end_id", "left").fillna(EMPTY_DIGEST, "ends_sha256")
     return passed.unionByName(ended).drop("end_id").withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its distinct word shingles, and the first document that links of similar ones reach."""
+    return jaccard_join.similar_documents(read_table(spark, root, "documents"))
