@@ -10,9 +10,9 @@ weighted bit counts its links. The counts then go back along the same lists to e
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain, compress, repeat
+from itertools import repeat
 from operator import add, itemgetter
 from typing import NamedTuple
 
@@ -32,6 +32,8 @@ from cairn.session import ship_package
 MAX_KNOWN = 200_000
 # Documents of one block: their places fit 16 bits.
 BLOCK = 1 << 16
+# Links and groups that a task holds before it closes a block.
+BLOCK_BYTES = 16 << 20
 # Blocks whose sums a task keeps before it hands them on.
 OPEN_BLOCKS = 64
 SPARSE, DENSE = b"\0", b"\1"
@@ -47,10 +49,6 @@ class Part(NamedTuple):
     links: bytes
 
 
-def _flat(lists: Iterable[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64)
-
-
 class Aligner:
     """Aligns a byte-level vocabulary (a) with a piece vocabulary that marks spaces (b)."""
 
@@ -67,22 +65,29 @@ class Aligner:
         text = self.b.id_to_piece(piece)
         return bytes([int(text[3:-1], 16)]) if self.b.is_byte(piece) else text.replace(SPACE_MARK, " ").encode()
 
-    def align(self, texts: list[str]) -> list[Part | None]:
-        """The groups of a space and each text; none where the tokens of either do not give its bytes."""
-        a, b = [self.a.encode_ordinary(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
-        whole = [(" " + t).encode() for t in texts]
-        good = [
-            bool(t) and b"".join(map(self.a_bytes.__getitem__, x)) == w == b"".join(map(self.b_bytes.__getitem__, y))
-            for t, w, x, y in zip(texts, whole, a, b)
-        ]
-        parts = self._align_equal(list(compress(a, good)), list(compress(b, good)))
-        return [next(parts) if g else None for g in good]
-
-    def _align_equal(self, a: list[list[int]], b: list[list[int]]) -> Iterator[Part]:
-        """Align texts whose tokens give the same bytes, all at once as if they were one text."""
-        if not a:
-            return
-        a_ids, b_ids = _flat(a), _flat(b)
+    def align(self, texts: list[str]) -> dict[str, Part | None]:
+        """The groups of a space and each text; none where the tokens of either do not give its bytes.
+
+        Texts without white space at their ends are encoded together, as words of one line.
+        """
+        words = [t for t in texts if t and t == t.strip()]
+        found = self._align_line(words)
+        if found is None:
+            found, words = {}, []
+        for text in set(texts).difference(words):
+            found[text] = (self._align_line([text]) or {}).get(text) if text else None
+        return found
+
+    def _align_line(self, words: list[str]) -> dict[str, Part] | None:
+        """Align the words of a line, each with the space before it; none if the bytes differ."""
+        if not words:
+            return {}
+        line = " ".join(words)
+        a, b = self.a.encode_ordinary(" " + line), self.b.encode(line)
+        tokens = b"".join(map(self.a_bytes.__getitem__, a)), b"".join(map(self.b_bytes.__getitem__, b))
+        if not tokens[0] == tokens[1] == (" " + line).encode():
+            return None
+        a_ids, b_ids = np.array(a), np.array(b)
         a_ends, b_ends = self.a_sizes[a_ids].cumsum(), self.b_sizes[b_ids].cumsum()
         _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         links = a_ids[a_last] << ID_BITS | b_ids[b_last]
@@ -93,17 +98,19 @@ class Aligner:
         b_at = np.arange(len(b_ids)) + (a_last + 1)[b_group]
         ids, marks = np.empty(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ",")
         ids[a_at], ids[b_at], marks[a_at[a_last]], marks[b_at[b_last]] = a_ids, b_ids, "|", ";"
-        words = list(map(add, map(str, ids.tolist()), marks.tolist()))
-        groups = "".join(words)
-        ends = np.fromiter(map(len, words), np.int64, len(words)).cumsum()
-
-        n_a, n_b = np.fromiter(map(len, a), np.int64), np.fromiter(map(len, b), np.int64)
-        text_ends = ends[(n_a + n_b).cumsum() - 1].tolist()
-        link_ends = (b_group[n_b.cumsum() - 1] + 1).tolist()
-        text_from = link_from = 0
-        for x, y, text_to, link_to in zip(n_a.tolist(), n_b.tolist(), text_ends, link_ends):
-            yield Part(x, y, groups[text_from : text_to - 1], links[link_from:link_to].tobytes())
+        marked = list(map(add, map(str, ids.tolist()), marks.tolist()))
+        groups = "".join(marked)
+        ends = np.fromiter(map(len, marked), np.int64, len(marked)).cumsum()
+
+        word_ends = (np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1).cumsum()
+        a_to, b_to = np.searchsorted(a_ends, word_ends) + 1, np.searchsorted(b_ends, word_ends) + 1
+        counts = np.diff(a_to, prepend=0).tolist(), np.diff(b_to, prepend=0).tolist()
+        text_ends, link_ends = ends[a_to + b_to - 1].tolist(), (np.searchsorted(a_last, a_to - 1) + 1).tolist()
+        found, text_from, link_from = {}, 0, 0
+        for word, n_a, n_b, text_to, link_to in zip(words, *counts, text_ends, link_ends):
+            found[word] = Part(n_a, n_b, groups[text_from : text_to - 1], links[link_from:link_to].tobytes())
             text_from, link_from = text_to, link_to
+        return found
 
     def parts(self, text: str | None) -> list[Part]:
         """Aligned parts of a whole text, in order; none if any of them cannot be aligned.
@@ -117,7 +124,7 @@ class Aligner:
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
         if new := list(set(pieces).difference(self.known)):
-            self.known.update(zip(new, self.align(new)))
+            self.known.update(self.align(new))
         found = list(map(self.known.__getitem__, pieces))
         return [] if None in found else found
 
@@ -176,22 +183,28 @@ def _encode(name_a: str, name_b: str, digest: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(SparkFiles.get(name_a), SparkFiles.get(name_b))
-        block = TaskContext.get().partitionId() << 32
-        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
-            rows, links = [], []
-            for place, (doc_id, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                parts = aligner.parts(text)
-                groups = ";".join(map(itemgetter(2), parts))
-                links.append(b"".join(map(itemgetter(3), parts)))
-                if digest and parts:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                counts = sum(map(itemgetter(0), parts)), sum(map(itemgetter(1), parts)), len(links[-1]) // 8
-                rows.append((block, place, doc_id, *counts, groups, None, None))
+        block, rows, links, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def written() -> Iterator[pa.RecordBatch]:
             yield table(rows)
             places = np.repeat(np.arange(len(links)), [len(x) // 8 for x in links])
             pairs = np.frombuffer(b"".join(links), np.int64)
             yield table([(block, *[None] * 6, *p) for p in postings(pairs, places, len(links))])
-            block += 1
+
+        for doc_id, text in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            parts = aligner.parts(text)
+            groups = ";".join(map(itemgetter(2), parts))
+            links.append(b"".join(map(itemgetter(3), parts)))
+            if digest and parts:
+                groups = hashlib.sha256(groups.encode()).hexdigest()
+            counts = sum(map(itemgetter(0), parts)), sum(map(itemgetter(1), parts)), len(links[-1]) // 8
+            rows.append((block, len(rows), doc_id, *counts, groups, None, None))
+            size += len(links[-1]) + len(groups)
+            if len(rows) == BLOCK or size >= BLOCK_BYTES:
+                yield from written()
+                block, rows, links, size = block + 1, [], [], 0
+        if rows:
+            yield from written()
 
     return run
 
