@@ -8,10 +8,17 @@ plain tables, so adaptive execution can split a hub's links among tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.batches import saved
+from cairn.session import ship_package
+
+# Links that one task joins up at most; more are shrunk by rounds over all tasks.
+MAX_LOCAL_LINKS = 500_000
 
 
 def _links(frame: DataFrame) -> DataFrame:
@@ -49,3 +56,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
     stars = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return stars.unionByName(links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
+
+
+def _union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    top: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (up := top.setdefault(node, node)) != node:
+            top[node] = node = top[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = find(a), find(b)
+            top[max(a, b)] = min(a, b)
+    nodes = list(top)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(list(map(find, nodes)), pa.int64())], ["node", "component"])
+
+
+def components_of_links(edges: DataFrame) -> DataFrame:
+    """The same as ``connected_components`` in one step where there are few links.
+
+    ``edges`` is read twice, so it should be a table. Nodes that only link to themselves may occur.
+    """
+    if edges.limit(MAX_LOCAL_LINKS + 1).count() > MAX_LOCAL_LINKS:
+        return connected_components(edges)
+    ship_package(edges.sparkSession)
+    return edges.select("a", "b").coalesce(1).mapInArrow(_union, "node long, component long")

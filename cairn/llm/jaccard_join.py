@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.batches import map_batches, saved
-from cairn.llm.components import connected_components
+from cairn.llm.components import components_of_links
 from cairn.operators.joins import broadcast_if_small
 from cairn.session import ship_package
 
@@ -35,7 +35,7 @@ LESS, MORE = 100 - PERCENT, 100 + PERCENT
 # Keys to spare for each segment that may differ.
 SLACK = 0.2
 # What a chance match costs, in keys, and how often a shingle is one that many texts have.
-MATCH_COST, COMMON = 100, 0.5
+MATCH_COST, COMMON = 20, 0.5
 BANDS = 256
 _HASH_BITS = 56
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -230,14 +230,14 @@ def link_sets(docs: DataFrame, prints: DataFrame) -> DataFrame:
     pivots = alone.groupBy("key").agg(F.min_by(F.struct("set_id", "size", "signature", "component"), "set_id").alias("p"))
     links = verified(_pairs(alone, pivots.select("key", "p.*")))
 
-    groups = saved(connected_components(links), "components").withColumnRenamed("node", "set_id")
+    groups = saved(components_of_links(links), "components").withColumnRenamed("node", "set_id")
     placed = rows.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     placed = saved(placed, "placed-sets")
     counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     others = placed.join(mixed.filter("parts > 1"), "key").filter("component <> main").drop("main", "parts")
     more = verified(_pairs(others, placed))
-    return connected_components(links.unionByName(more))
+    return components_of_links(links.unionByName(more))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -254,11 +254,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_id long, keys array<long>, signature array<long>"
     prints = saved(map_batches(docs.select(F.col("doc_id").cast("long"), "text"), _print_sets, schema), "shingle-sets")
     groups = saved(link_sets(docs, prints), "linked-sets").withColumnRenamed("node", "set_id")
-    firsts = prints.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    placed = firsts.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    placed = saved(placed, "placed-documents")
-    names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = saved(placed.join(names, "component").select("set_id", "component_id"), "named-sets")
     rows = prints.select("doc_id", "n_shingles", "set_id")
-    found = rows.filter("set_id is not null").join(named, "set_id").drop("set_id")
+    placed = rows.filter("set_id is not null").join(groups, "set_id", "left")
+    placed = saved(placed.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), "placed-documents")
+    found = placed.join(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").drop("component")
     return found.unionByName(rows.filter("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

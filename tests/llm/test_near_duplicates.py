@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -67,11 +68,13 @@ def test_links_join_the_same_groups_as_all_pairs(spark, monkeypatch):
         assert len(set(want)) == len(set(got)) == len(set(zip(want, got)))
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("most", [0, 10_000])
+def test_components_of_long_paths_and_stars(spark, monkeypatch, most):
+    monkeypatch.setattr(components, "MAX_LOCAL_LINKS", most)
     path = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 300)] + [(1000, 1000)]
     edges = spark.createDataFrame([*path, *star, (5000, 4000), (4000, 5000)], "a long, b long")
-    found = {r.node: r.component for r in components.connected_components(edges).collect()}
+    found = {r.node: r.component for r in components.components_of_links(edges).collect()}
     assert found == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1300)} | {4000: 4000, 5000: 4000}
 
 
