@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
-from cairn.operators import chunks, feed, streams
+from cairn.operators import chunks, feed, media, streams
 from cairn.operators.joins import broadcast_if_small
-from cairn.plans import backup, export, journal
+from cairn.plans import backup, copies, export, journal
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
@@ -28,6 +28,10 @@ DEFAULT_ONLY = ["*.txt", "*.pdf", "Documents"]
 DEFAULT_EXCLUDE = ["*/_cache", "*/tmp", "_cache", "tmp"]
 DEFAULT_REMAP = [("Documents/", "docs/"), ("Photos", "media/Photos"), ("", "other/")]
 
+# Folders of settings, which often hold credentials.
+DEFAULT_ERASED = [".config", "*/.config"]
+DISC_BYTES = 4_700_000_000
+
 
 def _listing(spark: SparkSession, root: str, keep_content: bool = False) -> DataFrame:
     t = Tables(spark, root)
@@ -291,6 +295,21 @@ def verify_summary(spark: SparkSession, root: str) -> DataFrame:
     return backup_sets.verify_summary(verify_backup(spark, root))
 
 
+def plan_media(spark: SparkSession, root: str, capacity: int = DISC_BYTES) -> DataFrame:
+    """Spread each backup set version over discs of ``capacity`` bytes; writes a list per disc."""
+    objects = Tables(spark, root).stored_objects
+    sized = objects.select("object_id", "manifest_id", "path", F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint").alias("size"))
+    out = fresh_dir(spark, "media")
+    plan = media.plan_discs(sized, capacity)
+    plan.repartition("manifest_id", "disc").sortWithinPartitions("manifest_id", "disc", "path").write.partitionBy("manifest_id").parquet(out)
+    return spark.read.schema(plan.schema).parquet(out).select(plan.columns)
+
+
+def plan_small_media(spark: SparkSession, root: str) -> DataFrame:
+    """The plan for discs of 4,096 bytes, so that small backup sets need several, too."""
+    return plan_media(spark, root, 4096)
+
+
 def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> DataFrame:
     out = payloads.transcode_objects(Tables(spark, root).stored_objects, target)
     return out.select("object_id", "codec", "content_sha256", "status")
@@ -461,6 +480,19 @@ def repack_vault(spark: SparkSession, root: str, until=None, roots=(), only=(),
     return new_chunks.select("vault_id", "chunk_hash", "size", "refs")
 
 
+def erase_paths(spark: SparkSession, root: str, patterns: Sequence[str] = DEFAULT_ERASED) -> DataFrame:
+    """Erase matching files from every version of every vault, with the chunks only they need.
+
+    The new vaults go to a fresh folder. Returns per erased path what was removed with it.
+    """
+    t = Tables(spark, root)
+    entries = t.vault_journal.dropDuplicates(["vault_id", "version", "path"])
+    kept, needed, report = vault.erase(entries, vault.chunks_of(t.vault_chunks), patterns)
+    out = fresh_dir(spark, "erased")
+    copies.write_store((t.vault_commits.dropDuplicates(["vault_id", "version"]), kept, needed), out)
+    return report
+
+
 def export_vault_index(spark: SparkSession, root: str) -> DataFrame:
     """A payload-free copy: journal and commits unchanged, chunks without data and codec."""
     t = Tables(spark, root)
@@ -700,6 +732,14 @@ def restore_commits(spark: SparkSession, root: str) -> DataFrame:
     return restored.select("host", "root", "version", "path", "source_run_id", "size", "content_sha256")
 
 
+def merge_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Commit every completed scan, then merge all trees into one store that keeps each chunk once."""
+    t = Tables(spark, root)
+    store = fresh_dir(spark, "journal")
+    journal.commit_versions(t.file_scans, t.scan_runs, store, JOB_CHUNK_N, JOB_BLOCK_SIZE)
+    return copies.merge_stores(spark, [store], fresh_dir(spark, "merged"))
+
+
 # --- embedded streams and images ----------------------------------------------------------------
 
 

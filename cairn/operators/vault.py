@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import codecs
-from cairn.functions.paths import ancestors
+from cairn.functions.paths import ancestors, matches_any
 from cairn.functions.text import utc_date, utc_text
 from cairn.operators.assemble import EMPTY_SHA256, ordered_digest
 from cairn.operators.payloads import spread
@@ -539,6 +539,42 @@ def thinned_chunks(thinned: DataFrame, chunks: DataFrame) -> tuple[DataFrame, Da
     return kept, dangling, sizes.groupBy("vault_id").agg(F.sum(unused).cast("bigint").alias("bytes_freed"))
 
 
+def erase(journal: DataFrame, chunks: DataFrame, patterns: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Vaults without the paths that match: (journal, chunks it names, report per erased path).
+
+    ``journal`` holds all versions, uncommitted ones too, so that no leftover names an erased file.
+    A chunk stays if any kept row of the same vault names it.
+    """
+    hit = matches_any("path", patterns)
+    hit = F.lit(False) if hit is None else hit
+    kept, erased = journal.filter(~hit), journal.filter(hit)
+    needed = kept.select("vault_id", F.explode("recipe").alias("chunk_hash")).distinct()
+    sizes = chunks.select("vault_id", "chunk_hash", "size").join(needed.withColumn("needed", F.lit(True)), ["vault_id", "chunk_hash"], "left")
+    named = erased.select("vault_id", "path", F.explode("recipe").alias("chunk_hash")).distinct().join(sizes, ["vault_id", "chunk_hash"])
+    gone = F.col("needed").isNull()
+    counts = named.groupBy("vault_id", "path").agg(
+        F.count(F.when(gone, 1)).alias("removed_chunks"),
+        F.sum(F.when(gone, F.col("size"))).cast("bigint").alias("removed_bytes"),
+        F.count("needed").alias("shared_chunks"),
+    )
+    entries = erased.groupBy("vault_id", "path").agg(F.count(F.lit(1)).alias("entries"))
+    report = entries.join(counts, ["vault_id", "path"], "left").fillna(0)
+    return kept, chunks.join(needed, ["vault_id", "chunk_hash"], "left_semi"), report
+
+
+def compare_copies(local: DataFrame, copy: DataFrame) -> DataFrame:
+    """What each chunk of a store needs so that it is good in the store and in its copy.
+
+    Both sides are rows of :func:`check_chunks`. ``action`` is ``sent`` if only the store's chunk is
+    good, ``healed`` if only the copy's is, ``lost`` if neither; null if nothing needs doing.
+    """
+    there = copy.select("vault_id", "chunk_hash", F.col("good").alias("copy_good"))
+    both = local.select("vault_id", "chunk_hash", "size", "good").join(there, ["vault_id", "chunk_hash"], "left")
+    here, there = F.col("good"), F.coalesce("copy_good", F.lit(False))
+    action = F.when(here & ~there, "sent").when(~here & there, "healed").when(~here & ~there, "lost")
+    return both.select("vault_id", "chunk_hash", action.alias("action"), "size")
+
+
 def restore_targets(journal: DataFrame, commits: DataFrame, checked: DataFrame, until=None) -> DataFrame:
     """Stand-in target folder: files of the committed version before ``until`` that rebuild ok."""
     limit = _until_expr(commits, until)
@@ -758,3 +794,18 @@ FROM newsnap n FULL OUTER JOIN oldsnap o ON n.vault_id = o.vault_id AND n.path =
 LEFT JOIN lastv l ON l.vault_id = coalesce(n.vault_id, o.vault_id)
 LEFT JOIN prevv p ON p.vault_id = coalesce(n.vault_id, o.vault_id)
 """
+
+# Erased files are those in folders named .config, or so named themselves.
+ERASED_CONFIG_SQL = """
+WITH j AS (SELECT DISTINCT ON (vault_id, version, path) *, path = '.config' OR starts_with(path, '.config/')
+                  OR contains(path, '/.config/') OR ends_with(path, '/.config') AS hit FROM vault_journal),
+chunks AS (SELECT DISTINCT ON (vault_id, chunk_hash) vault_id, chunk_hash, size FROM vault_chunks),
+kept AS (SELECT DISTINCT vault_id, unnest(recipe) AS chunk_hash FROM j WHERE NOT hit),
+named AS (SELECT DISTINCT vault_id, path, unnest(recipe) AS chunk_hash FROM j WHERE hit),
+counted AS (SELECT n.vault_id, n.path, count(*) FILTER (k.chunk_hash IS NULL) AS removed_chunks,
+                   sum(c.size) FILTER (k.chunk_hash IS NULL) AS removed_bytes, count(k.chunk_hash) AS shared_chunks
+            FROM named n JOIN chunks c USING (vault_id, chunk_hash) LEFT JOIN kept k USING (vault_id, chunk_hash) GROUP BY ALL)
+SELECT e.vault_id, e.path, e.entries, coalesce(removed_chunks, 0) AS removed_chunks,
+       CAST(coalesce(removed_bytes, 0) AS BIGINT) AS removed_bytes, coalesce(shared_chunks, 0) AS shared_chunks
+FROM (SELECT vault_id, path, count(*) AS entries FROM j WHERE hit GROUP BY ALL) e LEFT JOIN counted USING (vault_id, path)
+"""

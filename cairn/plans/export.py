@@ -21,6 +21,16 @@ from cairn.session import ship_package
 EXPORT_SCHEMA = "vault_id long, path string, status string, size long, content_sha256 string"
 
 
+def mounted(target: str) -> str:
+    """The folder as tasks open it: a plain path, also where it is given as a ``file:`` address."""
+    scheme, colon, rest = target.partition(":")
+    if not colon or "/" in scheme:
+        return target
+    if scheme != "file":
+        raise ValueError(f"files can only be written to a folder that every executor mounts, not to {scheme}:")
+    return "/" + rest.lstrip("/")
+
+
 def safe_relative(path: str) -> bool:
     if not path or path.startswith("/") or path.startswith("\\"):
         return False
@@ -96,7 +106,7 @@ def export_files(files: DataFrame, target: str, report: str | None = None) -> Da
     spark = files.sparkSession
     ship_package(spark)
     src = spread(files.select("vault_id", "path", "content", "mtime", "mode"), "vault_id", "path")
-    out = src.mapInArrow(_export_factory(target), EXPORT_SCHEMA)
+    out = src.mapInArrow(_export_factory(mounted(target)), EXPORT_SCHEMA)
     report = report or target.rstrip("/") + "-report"
     out.write.mode("overwrite").parquet(report)
     return spark.read.parquet(report)
@@ -213,7 +223,7 @@ def export_pieces(pieces: DataFrame, target: str, report: str | None = None) ->
     ship_package(spark)
     ordered = pieces.select("vault_id", "path", "seq", "good", "data", "mtime", "mode").repartition("vault_id", "path")
     ordered = ordered.sortWithinPartitions("vault_id", "path", "seq")
-    out = ordered.mapInArrow(_stream_export_factory(target), EXPORT_SCHEMA)
+    out = ordered.mapInArrow(_stream_export_factory(mounted(target)), EXPORT_SCHEMA)
     report = report or target.rstrip("/") + "-report"
     out.filter("status != 'not_whole'").write.mode("overwrite").parquet(report)
     return spark.read.parquet(report)

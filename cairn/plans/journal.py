@@ -254,7 +254,11 @@ def restore_all_versions(spark: SparkSession, store: str) -> DataFrame:
     ``source_run_id`` is the run that last read the file's content. Each content is rebuilt once and
     then listed for all versions it lives in.
     """
-    committed, journal, chunks = read_store(spark, store)
+    return restore_versions(*read_store(spark, store))
+
+
+def restore_versions(committed: DataFrame, journal: DataFrame, chunks: DataFrame) -> DataFrame:
+    """:func:`restore_all_versions` for tables that are read already."""
     keys = ["vault_id", "path", "source_run_id"]
     live = vault.live_intervals(journal).filter(~F.col("deleted"))
     rebuilt = vault.restore_digests(live.select(*keys, "recipe").dropDuplicates(keys), vault.check_chunks(chunks, keep_data=True), keys)

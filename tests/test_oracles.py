@@ -61,6 +61,7 @@ CHECKED = [
     ("scan_replays", jobs.scan_replays, jobs.REPLAY_COUNTS_SQL),
     ("compare_totals", jobs.compare_totals, jobs.MARK_TOTALS_SQL),
     ("compare_vault_versions", jobs.compare_vault_versions, vault.VERSION_MARKS_SQL),
+    ("erase_paths", jobs.erase_paths, vault.ERASED_CONFIG_SQL),
 ]
 
 
