@@ -17,7 +17,7 @@ from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
 from cairn.operators import chunks, feed, media, streams
 from cairn.operators.joins import broadcast_if_small
-from cairn.plans import backup, copies, export, journal
+from cairn.plans import backup, copies, discs, export, journal, migrate, salvage
 from cairn.streaming import feed as feed_streams
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
@@ -310,6 +310,37 @@ def plan_small_media(spark: SparkSession, root: str) -> DataFrame:
     return plan_media(spark, root, 4096)
 
 
+def write_media(spark: SparkSession, root: str, capacity: int = DISC_BYTES, target: str | None = None) -> DataFrame:
+    """Write each backup set version to folders of disc size and report, per object, what reads back.
+
+    ``survives`` tells whether it also comes back when the first disc of every version is lost.
+    """
+    t = Tables(spark, root)
+    folder = target or fresh_dir(spark, "discs")
+    discs.write_discs(t.stored_objects, t.manifest_files, capacity, folder)
+    return discs.report_survival(spark, folder)
+
+
+def write_small_media(spark: SparkSession, root: str) -> DataFrame:
+    """The same for discs of 1,024 bytes, so that most objects are cut and small sets need several discs."""
+    return write_media(spark, root, 1024)
+
+
+def migrate_backup_sets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Move every legacy backup set into a deduplicating vault; returns totals per version."""
+    t = Tables(spark, root)
+    return migrate.migrate_backup_sets(t.manifest_files, t.stored_objects, store or fresh_dir(spark, "migrated-sets"))
+
+
+def salvage_lost_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Copies of every file that its backup set cannot restore, in all stores and scans; writes their bytes."""
+    t = Tables(spark, root)
+    listed = _manifest_rows(spark, root).filter("hash_func = 'sha256'").select("manifest_id", "path", "hash")
+    lost = restore_backup_set(spark, root).filter("status <> 'ok'").select("manifest_id", "path", "status").join(listed, ["manifest_id", "path"])
+    _, entries, chunk_rows = _vault(spark, root)
+    return salvage.salvage(lost, t.stored_objects, t.file_scans, entries, chunk_rows, target or fresh_dir(spark, "salvaged"))
+
+
 def transcode_objects(spark: SparkSession, root: str, target: str = "bz2") -> DataFrame:
     out = payloads.transcode_objects(Tables(spark, root).stored_objects, target)
     return out.select("object_id", "codec", "content_sha256", "status")

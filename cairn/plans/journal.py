@@ -147,7 +147,8 @@ def _vault_id() -> Column:
     return F.xxhash64("host", "root").alias("vault_id")
 
 
-def _encode_chunks(batches):
+def encode_chunks(batches):
+    """Arrow batches with a ``data`` column: it moves to the end, packed where that is smaller, after its codec."""
     import pyarrow as pa
 
     for batch in batches:
@@ -239,7 +240,7 @@ def commit_versions(file_scans: DataFrame, scan_runs: DataFrame, store: str, n:
     data = tagged.select("host", "root", "chunk_hash", "run_id", F.col("path").alias("first_path"), F.col("seq").alias("first_seq"), "data")
     stored = firsts.join(data, ["host", "root", "chunk_hash", "run_id", "first_path", "first_seq"]).join(placed, ["host", "root", "chunk_hash"])
     encoded = stored.select(_vault_id(), "host", "root", "chunk_hash", "size", "first_version", "block_id", "position", "data").mapInArrow(
-        _encode_chunks, CHUNKS_SCHEMA.removesuffix(", batch int")
+        encode_chunks, CHUNKS_SCHEMA.removesuffix(", batch int")
     )
     encoded.write.mode("overwrite").parquet(f"{store}/vault_chunks/batch={batch}")
 
