@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.batches import map_batches, saved
-from cairn.llm.components import connected_components
+from cairn.llm.components import components_of_links
 from cairn.operators.joins import broadcast_if_small
 from cairn.session import ship_package
 
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX
     """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    groups = saved(connected_components(link_fingerprints(distinct.select("fingerprint"), distance)), "components")
+    groups = saved(components_of_links(saved(link_fingerprints(distinct.select("fingerprint"), distance), "close-fingerprints")), "components")
     placed = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
