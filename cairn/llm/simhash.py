@@ -192,11 +192,14 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = MA
     Rows that repeat an id count as one document, of which one row stays. Rows with a null id
     stay, because no result can name them as copies. All columns are kept.
     """
-    found = saved(near_duplicates(docs, shingle_words, distance), "near-duplicates")
-    kept = found.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = saved(kept, "kept-documents")
-    rows = docs.join(kept.select(F.col("doc_id").alias("_kept_id")), docs["doc_id"] == F.col("_kept_id"), "left_semi")
-    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 and doc_id is not null")
-    if repeated.limit(1).count():
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows.unionByName(docs.filter(F.col("doc_id").isNull()))
+    found = saved(near_duplicates(docs, shingle_words, distance), "near-duplicates").filter("doc_id is not null")
+    by_id = found.groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("doc_id") == F.col("component_id")), F.lit(False)).alias("first"), F.count("*").alias("n")
+    )
+    by_id = saved(by_id.filter("n > 1 or not first"), "copied-documents")
+    # Few documents are copies. While their ids are few enough to send out, no text is shuffled.
+    copies = broadcast_if_small(by_id.filter("not first").select(F.col("doc_id").alias("_copy_id")))
+    rows = docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy_id"), "left_anti")
+    if by_id.filter("n > 1").isEmpty():
+        return rows
+    return rows.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rows.filter("doc_id is null"))
