@@ -19,6 +19,7 @@ from cairn.operators import chunks, feed, media, streams
 from cairn.operators.joins import broadcast_if_small
 from cairn.plans import backup, copies, discs, export, journal, migrate, salvage
 from cairn.streaming import feed as feed_streams
+from cairn.streaming import history
 from cairn.plans import backup_sets
 from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
@@ -581,6 +582,19 @@ def stream_backup(spark: SparkSession, root: str) -> DataFrame:
     return feed_streams.read_catalog(spark, f"{out}/store")
 
 
+def stream_versions(spark: SparkSession, root: str, period: str = "day") -> DataFrame:
+    """Record the feed's history from a stream; returns each path's state at the end of each period that changed it."""
+    out = fresh_dir(spark, "feed-history")
+    stream = feed_streams.read_feed(spark, _feed_pattern(root))
+    history.record_history(stream, f"{out}/store", f"{out}/checkpoint").awaitTermination()
+    return history.read_history(spark, f"{out}/store", period)
+
+
+def stream_monthly_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The history by calendar months."""
+    return stream_versions(spark, root, "month")
+
+
 # --- chunk-level deduplication ----------------------------------------------------------------
 
 # Chunk parameter and block size the chunk jobs run with (small files call for small chunks).

@@ -11,6 +11,7 @@ import pytest
 from cairn import jobs
 from cairn.operators import changes, feed, listing, manifests, reports, vault
 from cairn.plans import backup_sets
+from cairn.streaming import history
 
 from oracle import assert_same, duck
 
@@ -57,6 +58,7 @@ CHECKED = [
     ("busiest_paths", jobs.busiest_paths, feed.BUSY_PATHS_SQL),
     ("ingest_feed", jobs.ingest_feed, feed.LANDED_FEED_SQL),
     ("stream_backup", jobs.stream_backup, feed.FEED_CATALOG_SQL),
+    ("stream_monthly_versions", jobs.stream_monthly_versions, history.MONTHLY_HISTORY_SQL),
     ("scan_quarantine", jobs.scan_quarantine, jobs.QUARANTINED_ROWS_SQL),
     ("scan_replays", jobs.scan_replays, jobs.REPLAY_COUNTS_SQL),
     ("compare_totals", jobs.compare_totals, jobs.MARK_TOTALS_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cairn.operators import feed as feed_ops
 from cairn.sources.tables import read_table
 from cairn.streaming import feed as feed_streams
+from cairn.streaming import history
 
 from oracle import assert_same, duck
 
@@ -106,3 +107,30 @@ def test_compacted_catalog_equals_batch(spark, sf0001):
     assert_same(feed_streams.read_catalog(spark, f"{store}/s"), duck(sf0001), feed_ops.FEED_CATALOG_SQL)
     assert feed_streams.compact_catalog(spark, f"{store}/s") == 2
     assert_same(feed_streams.read_catalog(spark, f"{store}/s"), duck(sf0001), feed_ops.FEED_CATALOG_SQL)
+
+
+def test_history_corrects_itself_and_restores_any_day(spark, sf0001):
+    """The newest part of the feed comes first, the oldest after a restart, and one part twice."""
+    inbox, staged = _split_feed(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+
+    def drain():
+        stream = feed_streams.read_feed(spark, inbox, max_files_per_trigger=1)
+        history.record_history(stream, f"{work}/store", f"{work}/checkpoint").awaitTermination()
+
+    _publish(inbox, staged[2], 2)
+    drain()
+    for part, name in ((1, 1), (0, 0), (1, 3)):
+        _publish(inbox, staged[part], name)
+    drain()
+    assert_same(history.read_history(spark, f"{work}/store", "month"), duck(sf0001), history.MONTHLY_HISTORY_SQL)
+
+    feed = [r for r in read_table(spark, sf0001, "change_feed").withColumn("day", F.to_date("emitted_at")).collect()]
+    days = sorted({r.day for r in feed})
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        want = {}
+        for r in sorted((r for r in feed if r.day <= day), key=lambda r: (r.seq, r.feed_id)):
+            want[r.source, r.path] = r.content if r.op == "upsert" else None
+        restored = history.restore_day(spark, f"{work}/store", day).collect()
+        assert {(r.source, r.path): r.content for r in restored} == {k: v for k, v in want.items() if v is not None}
+        assert len(restored) == len({(r.source, r.path) for r in restored})
