@@ -17,7 +17,7 @@ from cairn.functions.paths import clean_path, ext_of, folder_of, name_of
 from cairn.operators import changes, listing, manifests, payloads, reports, vault
 from cairn.operators import chunks, feed, media, streams
 from cairn.operators.joins import broadcast_if_small
-from cairn.plans import backup, copies, discs, export, journal, migrate, salvage
+from cairn.plans import backup, copies, discs, expanded, export, journal, migrate, salvage
 from cairn.streaming import feed as feed_streams
 from cairn.streaming import history
 from cairn.plans import backup_sets
@@ -713,9 +713,19 @@ def storage_growth(spark: SparkSession, root: str, n: int = JOB_CHUNK_N) -> Data
 # --- backups -----------------------------------------------------------------------------------
 
 
-def _objects_to_store(spark: SparkSession, root: str) -> DataFrame:
+def _files_to_store(spark: SparkSession, root: str) -> DataFrame:
     planned = changes.plan_backup(_files(spark, root, keep_content=True)).filter(F.col("store"))
-    return payloads.compress_objects(planned.select("run_id", "path", "route", "content"))
+    return planned.select("run_id", "path", "route", "content")
+
+
+def _objects_to_store(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.compress_objects(_files_to_store(spark, root))
+
+
+def expand_backup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store archives, PDFs and PNGs with their inner streams unpacked where that takes less room."""
+    containers = _files_to_store(spark, root).filter(F.col("route") == "container")
+    return expanded.expand_backup(containers, store or fresh_dir(spark, "expanded"))
 
 
 def compress_objects(spark: SparkSession, root: str) -> DataFrame:
