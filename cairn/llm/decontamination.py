@@ -37,6 +37,7 @@ ANSWER_SHARE = 0.2
 PASSAGES_PER_PASS = 20_000
 _WORDS_AT_ONCE = 1 << 17
 _PRODUCTS_AT_ONCE = 1 << 22
+_SIGNATURE = 4  # 64-bit numbers that say which words are about
 
 _WORD = re.compile(r"\w+")
 
@@ -133,6 +134,13 @@ def latent_directions(passages: DataFrame, n_words: int, rank: int = RANK, round
     return basis @ turn[:, np.argsort(-values)[:rank]]
 
 
+def signature_bits(words: np.ndarray) -> np.ndarray:
+    """One row for each word number, with one of its bits set."""
+    bits = np.zeros((len(words), _SIGNATURE), np.uint64)
+    bits[np.arange(len(words)), words // 64 % _SIGNATURE] = np.uint64(1) << (words % 64).astype(np.uint64)
+    return bits
+
+
 @dataclass
 class PassageIndex:
     """All that a task needs to search documents for one pass's passages."""
@@ -143,12 +151,14 @@ class PassageIndex:
     telling: np.ndarray  # whether a word has any weight; the last entry stands for unknown words
     by_window: dict[int, tuple[np.ndarray, np.ndarray]]  # window words: passage numbers, unit vectors
     sizes: np.ndarray  # words of each passage, and how many of them have weight
+    signatures: np.ndarray  # signature of each passage's words with weight
 
     def candidates(self, words: np.ndarray, min_cosine: float, min_covered: float) -> Iterator[tuple[int, int, int]]:
         """``(passage, start, end)`` of windows of ``words`` that look like a passage.
 
         A passage that is covered well enough can lack a few of its words only. Windows that have
-        fewer words with weight around them than that leaves are no candidates.
+        fewer words with weight around them than that leaves are no candidates. Nor are those whose
+        signature, made of one bit for each word around them, lacks more of the passage's bits.
         """
         telling = np.flatnonzero(self.telling[words])
         if not len(telling):
@@ -156,6 +166,8 @@ class PassageIndex:
         blocks, firsts = np.unique(telling // BLOCK_WORDS, return_index=True)
         sums = np.zeros((len(words) // BLOCK_WORDS + 1, self.project.shape[1]), np.float32)
         sums[blocks] = np.add.reduceat(self.project[words[telling]], firsts)
+        held = np.zeros((len(sums), _SIGNATURE), np.uint64)
+        held[blocks] = np.bitwise_or.reduceat(signature_bits(words[telling]), firsts)
         # Sums over windows of one block, then two, four and so on, each half overlapping the next.
         size, step = BLOCK_WORDS, BLOCK_WORDS
         for window in sorted(self.by_window):
@@ -163,20 +175,27 @@ class PassageIndex:
                 reach = size // step
                 later = np.zeros_like(sums)
                 later[: len(sums) - reach] = sums[reach:]
-                sums = (sums + later)[:: 1 if size == BLOCK_WORDS else 2]
+                every = 1 if size == BLOCK_WORDS else 2
+                sums = (sums + later)[::every]
+                held = (held | np.pad(held[reach:], ((0, reach), (0, 0)))[: len(held)])[::every]
                 size, step = 2 * size, size
             numbers, vectors = self.by_window[window]
             lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
             starts = np.arange(len(sums)) * step
             around = np.searchsorted(telling, starts + size + size // 2) - np.searchsorted(telling, starts - size // 2)
             all_words, with_weight = self.sizes[numbers].T
+            near = np.pad(held, ((1, 1), (0, 0)))  # from half a window before to half a window after
+            near = near[:-2] | near[2:]
             needed = with_weight - all_words * (1 - min_covered) - 1e-6
             filled = np.flatnonzero((lengths > 0) & (around >= needed.min()))
             rows = max(1, _PRODUCTS_AT_ONCE // len(numbers))
             for first in range(0, len(filled), rows):
                 some = filled[first : first + rows]
                 found = np.nonzero((sums[some] @ vectors.T >= min_cosine * lengths[some, None]) & (around[some, None] >= needed))
-                for at, which in zip(some[found[0]].tolist(), numbers[found[1]].tolist()):
+                at, which = some[found[0]], numbers[found[1]]
+                lacking = np.bitwise_count(self.signatures[which] & ~near[at]).sum(axis=1)
+                enough = lacking <= self.sizes[which, 0] * (1 - min_covered) + 1e-6
+                for at, which in zip(at[enough].tolist(), which[enough].tolist()):
                     yield which, at * step, at * step + size
 
     def search(self, ids: list, texts: list[str | None], min_cosine: float, min_covered: float, min_answer: float) -> list[tuple]:
@@ -241,7 +260,8 @@ def index_passages(docs: DataFrame, items: list[tuple[int, list[str], int]], ran
     windows = np.array([max(2 * BLOCK_WORDS, 1 << (len(p.words) - 1).bit_length()) for p in passages])
     by_window = {int(w): (np.flatnonzero(windows == w), vectors[windows == w].astype(np.float32)) for w in np.unique(windows)}
     sizes = np.array([(len(p.words), telling[p.words].sum()) for p in passages])
-    return PassageIndex(vocabulary, passages, project, np.append(telling, False), by_window, sizes)
+    signatures = np.stack([np.bitwise_or.reduce(signature_bits(np.array(words)), axis=0) for words, _ in rows])
+    return PassageIndex(vocabulary, passages, project, np.append(telling, False), by_window, sizes, signatures)
 
 
 def find_passages(
