@@ -185,7 +185,7 @@ class PassageIndex:
             around = np.searchsorted(telling, starts + size + size // 2) - np.searchsorted(telling, starts - size // 2)
             all_words, with_weight = self.sizes[numbers].T
             near = np.pad(held, ((1, 1), (0, 0)))  # from half a window before to half a window after
-            near = near[:-2] | near[2:]
+            near = near[:-2] | held | near[2:]
             needed = with_weight - all_words * (1 - min_covered) - 1e-6
             filled = np.flatnonzero((lengths > 0) & (around >= needed.min()))
             rows = max(1, _PRODUCTS_AT_ONCE // len(numbers))
