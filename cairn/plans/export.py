@@ -16,21 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cairn.operators.payloads import spread
-from cairn.session import ship_package
+from cairn.session import mounted, ship_package
 
 EXPORT_SCHEMA = "vault_id long, path string, status string, size long, content_sha256 string"
 
 
-def mounted(target: str) -> str:
-    """The folder as tasks open it: a plain path, also where it is given as a ``file:`` address."""
-    scheme, colon, rest = target.partition(":")
-    if not colon or "/" in scheme:
-        return target
-    if scheme != "file":
-        raise ValueError(f"files can only be written to a folder that every executor mounts, not to {scheme}:")
-    return "/" + rest.lstrip("/")
-
-
 def safe_relative(path: str) -> bool:
     if not path or path.startswith("/") or path.startswith("\\"):
         return False
@@ -40,6 +30,11 @@ def safe_relative(path: str) -> bool:
     return ".." not in parts
 
 
+def _temporary_beside(full: str) -> str:
+    """A new name in the same folder. It leaves out the file's own name, which may be as long as names can be."""
+    return os.path.join(os.path.dirname(full), f".{uuid.uuid4().hex}.part")
+
+
 def _write_one(base: str, path: str, data: bytes, mtime, mode) -> tuple[int, str]:
     full = os.path.join(base, path)
     if path.endswith("/"):
@@ -48,7 +43,7 @@ def _write_one(base: str, path: str, data: bytes, mtime, mode) -> tuple[int, str
             os.chmod(full, mode & 0o7777)
         return 0, hashlib.sha256(b"").hexdigest()
     os.makedirs(os.path.dirname(full) or base, exist_ok=True)
-    tmp = os.path.join(os.path.dirname(full), f".{os.path.basename(full)}.{uuid.uuid4().hex}.part")
+    tmp = _temporary_beside(full)
     with open(tmp, "wb") as fh:
         fh.write(data)
     os.replace(tmp, full)
@@ -146,7 +141,7 @@ def _stream_export_factory(target: str):
                 return None, None
             full = os.path.join(base, path)
             os.makedirs(os.path.dirname(full) or base, exist_ok=True)
-            tmp = os.path.join(os.path.dirname(full), f".{os.path.basename(full)}.{uuid.uuid4().hex}.part")
+            tmp = _temporary_beside(full)
             return open(tmp, "wb"), tmp
 
         def close_file():

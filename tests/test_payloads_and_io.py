@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import codecs
 from cairn.operators import payloads
-from cairn.plans.export import export_files, safe_relative
+from cairn.plans.export import export_files, export_pieces, safe_relative
 from cairn.sources import scanner
 
 FILES = [
@@ -139,3 +139,13 @@ def test_export_files_writes_dates_modes_and_refuses_escapes(spark):
     assert not os.path.exists(os.path.join(os.path.dirname(target), "escape.txt"))
     leftovers = [n for _, _, names in os.walk(target) for n in names if n.endswith(".part")]
     assert leftovers == []
+
+
+def test_files_with_the_longest_names_are_written(spark):
+    longest = "ż" * 127 + "a"  # 255 bytes, the most that file systems allow
+    target = os.path.join(tempfile.mkdtemp(prefix="export-", dir="/tmp"), "out")
+    cell = spark.createDataFrame([(1, longest, b"whole", None, None)], "vault_id long, path string, content binary, mtime timestamp, mode int")
+    pieces = cell.select(F.lit(2).cast("long").alias("vault_id"), "path", F.lit(0).alias("seq"), F.lit(True).alias("good"), F.col("content").alias("data"), "mtime", "mode")
+    reports = [*export_files(cell, target).collect(), *export_pieces(pieces, target, f"{target}-pieces").collect()]
+    assert [(r.path, r.status, r.size) for r in reports] == [(longest, "written", 5)] * 2
+    assert all(os.listdir(os.path.join(target, folder)) == [longest] for folder in ("1", "2"))
