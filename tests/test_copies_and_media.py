@@ -49,6 +49,21 @@ def test_lost_and_damaged_objects_spoil_only_their_files(spark):
     }
 
 
+def test_restored_runs_keep_files_with_the_longest_names(spark):
+    """One run of a made-up tree with one file, whose name takes all 255 bytes that a name can have."""
+    store, target, name = fresh_dir(spark, "small-backup"), fresh_dir(spark, "restored"), "n" * 255
+    scans = spark.range(1).select(
+        F.lit(1).cast("long").alias("entry_id"), F.lit(7).cast("long").alias("run_id"), F.lit(name).alias("path"), F.lit(False).alias("is_dir"),
+        F.lit(3).cast("long").alias("size"), F.lit(b"one").alias("content"), F.current_timestamp().alias("mtime"), F.lit(None).cast("int").alias("mode"),
+        F.current_timestamp().alias("listed_at"), F.lit(None).cast("string").alias("read_error"),
+    )
+    now = F.current_timestamp()
+    runs = spark.range(1).select(F.lit(7).cast("long").alias("run_id"), F.lit("h").alias("host"), F.lit("/").alias("root"), now.alias("started_at"), now.alias("finished_at"))
+    backup.create_backup(scans, runs, store)
+    assert [(r.path, r.status, r.size) for r in restore.restore_runs(spark, store, target).collect()] == [(name, "ok", 3)]
+    assert os.listdir(os.path.join(mounted(target), "7")) == [name]
+
+
 def restored(tables):
     return sorted(map(tuple, journal.restore_versions(*tables).select("host", "root", "version", "path", "size", "content_sha256").collect()))
 
