@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import fresh_dir, ship_package
+from cairn.session import fresh_dir, mounted, ship_package
 
 ENTRY_SCHEMA = "path string, is_dir boolean, size long, mtime timestamp, content_sha256 string, mode int, error string"
 ROWS_AT_ONCE = 10_000
@@ -95,6 +95,7 @@ def _hash_factory(root: str):
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file and folder below ``root`` (a folder every executor can read)."""
     ship_package(spark)
+    root = mounted(root)
     work = fresh_dir(spark, "scan")
     cores = spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "path string")

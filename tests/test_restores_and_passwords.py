@@ -61,6 +61,13 @@ def test_scan_reports_undecodable_names_and_reaches_deep_folders(spark):
     assert rows["bad\\xff"].error and rows["a/b/c/deep"].error is None
 
 
+def test_scan_files_takes_a_folder_given_as_an_address(spark):
+    root = tempfile.mkdtemp(prefix="tree-", dir="/tmp")
+    with open(os.path.join(root, "a"), "wb") as fh:
+        fh.write(b"1")
+    assert [(r.path, r.error) for r in scanner.scan_files(spark, f"file://{root}").collect()] == [("a", None)]
+
+
 def test_only_absolute_empty_and_climbing_paths_are_refused():
     assert all(map(safe_relative, ["a:b", "a/b", "..a"]))
     assert not any(map(safe_relative, ["", "/a", "a/../b", "C:/a", "C:\\a"]))
