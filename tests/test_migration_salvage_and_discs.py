@@ -128,6 +128,14 @@ def test_objects_come_back_from_discs_unless_a_part_was_on_the_lost_one(spark, s
     assert all(bodies[r.manifest_id] == r.body for r in discs.read_manifests(spark, folder, [1]).collect())
 
 
+def test_discs_are_written_by_many_tasks(spark, sf0001):
+    folder = fresh_dir(spark, "discs")
+    jobs.write_media(spark, sf0001, 64, folder)
+    for kind in ("parts", "contents"):
+        files = glob.glob(f"{mounted(folder)}/manifest_id=*/disc=*/kind={kind}/part-*")
+        assert len({name.split("/part-")[1].split("-")[0] for name in files}) > 1
+
+
 def test_sealed_vaults_open_with_their_password_alone(spark, sf0001):
     """The passwords are made up for the test."""
     t, folder = Tables(spark, sf0001), fresh_dir(spark, "sealed")
