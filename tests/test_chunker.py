@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cairn.functions import chunker
+from cairn.operators import chunks
 
 
 def model_lengths(data: bytes, n: int) -> list[int]:
@@ -103,3 +104,14 @@ def test_profile_of_text_noise_zeros_and_programs():
 def test_bad_parameter():
     with pytest.raises(ValueError):
         chunker.limits(23)
+
+
+def test_sweep_splits_files_once_and_counts_every_copy(spark):
+    data = bytes(i * i % 251 for i in range(20_000))
+    rows = [("h", "/", data, "same"), ("h", "/", data, "same"), ("g", "/", data, "same")]
+    found = chunks.chunk_size_sweep(spark.createDataFrame(rows, "host string, root string, content binary, content_sha256 string"), (0, 2))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    for r in found.collect():
+        sizes = {digest: size for _, _, size, digest, _ in chunker.split(data, r.n)}
+        assert (r.logical_bytes, r.chunks) == (3 * len(data), 3 * len(chunker.chunk_lengths(data, r.n)))
+        assert (r.distinct_chunks, r.dedup_bytes) == (2 * len(sizes), 2 * sum(sizes.values()))
