@@ -32,7 +32,11 @@ from cairn.functions.text import binary_size_text
 from cairn.operators import changes, listing
 from cairn.operators.joins import broadcast_if_small
 from cairn.operators.payloads import compress_objects
-from cairn.session import path_exists
+from cairn.session import many_tasks, path_exists
+
+# What one task of a run encodes at most, and the manifest rows it writes, on average.
+SLICE_BYTES = 8 << 20
+SLICE_ROWS = 1_000_000
 
 REPORT_COLUMNS = ["run_id", "files", "new_files", "changed_files", "same_files", "raw_bytes_stored", "stored_bytes"]
 OBJECT_COLUMNS = ["run_id", "path", "route", "codec", "raw_size", "raw_sha256", "stored_size"]
@@ -100,17 +104,26 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
         (F.col("wave") + last_wave).alias("wave"), F.when(F.col("store"), F.col("content")).alias("content"),
     ).write.partitionBy("wave").parquet(f"{staged}/listing")
     listed = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/listing")
+    # Each run is written by as few tasks as its size allows, as every task adds a file to the run's folder.
+    stored_size = F.sum(F.when(F.col("status") != "same", F.col("content_size")))
+    listed.groupBy("run_id").agg(
+        F.greatest(F.ceil(stored_size / SLICE_BYTES), F.lit(1)).alias("object_slices"),
+        F.ceil(F.count(F.lit(1)) / SLICE_ROWS).alias("manifest_slices"),
+    ).write.parquet(f"{staged}/slices")
+    slices = broadcast_if_small(spark.read.parquet(f"{staged}/slices"))
     for k in range(last_wave + 1, waves + 1):
         files = listed.filter(F.col("wave") == k)
-        to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
-        compress_objects(to_store).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").option(
+        to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content").join(slices, "run_id")
+        to_store = to_store.withColumn("_slice", F.pmod(F.xxhash64("path"), "object_slices"))
+        compress_objects(to_store, deal_by=("run_id", "_slice")).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("run_id").parquet(f"{store}/objects")
         # The manifest lists every file of the run, with the hash of the bytes that were read.
         # It is a table, so a path holding a line break is listed too (legacy text is an export),
         # and written after the objects, so the catalog it extends never points at missing bytes.
         manifest = files.select("run_id", "host", "root", "path", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "status")
-        manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{store}/manifests")
+        dealt = manifest.join(slices, "run_id").repartition(many_tasks(spark), "run_id", F.pmod(F.xxhash64("path"), "manifest_slices"))
+        dealt.select(manifest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{store}/manifests")
         # The wave's runs come from the small runs table, so the semi-join prunes the objects
         # table to this wave's run partitions at run time instead of reading every run.
         wave_runs = broadcast_if_small(runs.filter(F.col("wave") == k).select("run_id"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cairn import jobs
 from cairn.functions import chunker, codecs
 from cairn.operators import chunks, listing
+from cairn.plans import backup
+from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
 
 
@@ -175,3 +177,11 @@ def test_block_method_follows_the_saving(spark):
     )
     for level, want in {0: ["store"] * 3, 1: ["store", "zlib", "zlib"], 2: ["store", "bz2", "zlib"], 3: ["store", "lzma", "lzma"]}.items():
         assert [r.codec for r in chunks.choose_block_method(blocks, level).orderBy("block_no").collect()] == want
+
+
+def test_each_small_run_is_stored_in_one_file(spark, sf0001):
+    t, store = Tables(spark, sf0001), fresh_dir(spark, "backup")
+    backup.create_backup(t.file_scans, t.scan_runs, store)
+    for table, schema in (("objects", backup.OBJECTS_SCHEMA), ("manifests", backup.MANIFEST_SCHEMA)):
+        stored = spark.read.schema(schema).parquet(f"{store}/{table}").select("run_id", F.input_file_name().alias("file")).distinct()
+        assert stored.count() == stored.select("run_id").distinct().count()
