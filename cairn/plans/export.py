@@ -3,11 +3,13 @@
 Each task writes its own files: parent folders are created, bytes go to a temporary name in the
 same folder and are renamed into place (so no reader sees half a file), then the date and mode
 are set and the file is read back and hashed. Paths that are empty, absolute or hold a ``..``
-component are refused. Writing twice gives the same tree.
+component are refused. A file whose path the file system does not take is reported as ``unwritable``
+and the rest are written. Writing twice gives the same tree.
 """
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import os
 import uuid
@@ -20,6 +22,10 @@ from cairn.session import mounted, ship_package
 
 EXPORT_SCHEMA = "vault_id long, path string, status string, size long, content_sha256 string"
 
+# What a path itself can cause, however often it is tried: a name that is too long or not allowed,
+# or a file and a folder of one name. Other errors, such as a full disk, end the task.
+PATH_ERRORS = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
+
 
 def safe_relative(path: str) -> bool:
     if not path or path.startswith("/") or path.startswith("\\"):
@@ -35,30 +41,26 @@ def _temporary_beside(full: str) -> str:
     return os.path.join(os.path.dirname(full), f".{uuid.uuid4().hex}.part")
 
 
-def _write_one(base: str, path: str, data: bytes, mtime, mode) -> tuple[int, str]:
-    full = os.path.join(base, path)
-    if path.endswith("/"):
-        os.makedirs(full, exist_ok=True)
-        if mode is not None:
-            os.chmod(full, mode & 0o7777)
-        return 0, hashlib.sha256(b"").hexdigest()
-    os.makedirs(os.path.dirname(full) or base, exist_ok=True)
-    tmp = _temporary_beside(full)
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, full)
-    if mode is not None:
-        os.chmod(full, mode & 0o7777)
-    if mtime is not None:
-        secs = int(mtime.timestamp())
-        os.utime(full, (secs, secs))
-    h = hashlib.sha256()
-    n = 0
-    with open(full, "rb") as fh:
-        for block in iter(lambda: fh.read(1 << 20), b""):
-            h.update(block)
-            n += len(block)
-    return n, h.hexdigest()
+def _unwritable(error: OSError, tmp: str | None = None) -> str:
+    """The status of a file whose path caused ``error``, without its temporary file; other errors are raised again."""
+    if error.errno not in PATH_ERRORS:
+        raise error
+    if tmp is not None and os.path.exists(tmp):
+        os.remove(tmp)  # the temporary file this task made; never shown
+    return "unwritable"
+
+
+def _write_one(base: str, path: str, data: bytes, mtime, mode) -> tuple[str, int | None, str | None]:
+    full, tmp = os.path.join(base, path), None
+    try:
+        if not path.endswith("/"):
+            os.makedirs(os.path.dirname(full) or base, exist_ok=True)
+            tmp = _temporary_beside(full)
+            with open(tmp, "wb") as fh:
+                fh.write(data)
+        return "written", *_finish(base, path, tmp, mtime, mode)
+    except OSError as error:
+        return _unwritable(error, tmp), None, None
 
 
 def _export_factory(target: str):
@@ -72,8 +74,8 @@ def _export_factory(target: str):
                     sizes.append(None)
                     shas.append(None)
                     continue
-                n, digest = _write_one(os.path.join(target, str(vid)), path, data or b"", mtime, mode)
-                status.append("written")
+                state, n, digest = _write_one(os.path.join(target, str(vid)), path, data or b"", mtime, mode)
+                status.append(state)
                 sizes.append(n)
                 shas.append(digest)
             yield pa.RecordBatch.from_arrays(
@@ -94,7 +96,7 @@ def export_files(files: DataFrame, target: str, report: str | None = None) -> Da
     """Write ``vault_id, path, content, mtime, mode`` rows below ``target/<vault_id>/``.
 
     ``target`` must be on storage every executor can write (a shared mount). The per-file
-    report (``written`` or ``rejected``, size and SHA-256 read back from disk) is written once to
+    report (``written``, ``rejected`` or ``unwritable``, size and SHA-256 read back from disk) is written once to
     ``report`` (default: beside the target) and returned from there, so reading it never
     repeats the export.
     """
@@ -133,7 +135,7 @@ def _finish(base: str, path: str, tmp: str | None, mtime, mode) -> tuple[int, st
 def _stream_export_factory(target: str):
     def run(batches):
         out = {k: [] for k in ("vault_id", "path", "status", "size", "content_sha256")}
-        state = {"key": None, "fh": None, "tmp": None, "meta": None, "bad": False, "unsafe": False}
+        state = {"key": None, "fh": None, "tmp": None, "meta": None, "bad": False, "refused": None}
 
         def open_file(vid, path):
             base = os.path.join(target, str(vid))
@@ -152,12 +154,13 @@ def _stream_export_factory(target: str):
                 if state["tmp"] is not None:
                     os.remove(state["tmp"])  # the temporary file this task made; never shown
                 status, size, sha = "not_whole", None, None
-            elif state["unsafe"]:
-                status, size, sha = "rejected", None, None
+            elif state["refused"]:
+                status, size, sha = state["refused"], None, None
             else:
-                mtime, mode = state["meta"]
-                size, sha = _finish(os.path.join(target, str(vid)), path, state["tmp"], mtime, mode)
-                status = "written"
+                try:
+                    status, size, sha = "written", *_finish(os.path.join(target, str(vid)), path, state["tmp"], *state["meta"])
+                except OSError as error:
+                    status, size, sha = _unwritable(error, state["tmp"]), None, None
             for k, v in zip(out, (vid, path, status, size, sha)):
                 out[k].append(v)
 
@@ -185,9 +188,13 @@ def _stream_export_factory(target: str):
                 if key != state["key"]:
                     if state["key"] is not None:
                         close_file()
-                    unsafe = not safe_relative(key[1])
-                    fh, tmp = (None, None) if unsafe else open_file(*key)
-                    state.update(key=key, fh=fh, tmp=tmp, meta=(cols["mtime"][i], cols["mode"][i]), bad=False, unsafe=unsafe)
+                    fh, tmp, refused = None, None, None if safe_relative(key[1]) else "rejected"
+                    if not refused:
+                        try:
+                            fh, tmp = open_file(*key)
+                        except OSError as error:
+                            refused = _unwritable(error)
+                    state.update(key=key, fh=fh, tmp=tmp, meta=(cols["mtime"][i], cols["mode"][i]), bad=False, refused=refused)
                 if has_piece[i] is None:
                     continue
                 if not cols["good"][i]:
@@ -212,7 +219,7 @@ def export_pieces(pieces: DataFrame, target: str, report: str | None = None) ->
     so each file is written by one task, in order, without ever being held whole; a file of any
     size can be exported. A file reaches its final name only when all of its pieces were good.
     Otherwise the task removes its own temporary file and the file gets no report row. The
-    report (``written`` or ``rejected``) is written once and returned from storage.
+    report (``written``, ``rejected`` or ``unwritable``) is written once and returned from storage.
     """
     spark = pieces.sparkSession
     ship_package(spark)

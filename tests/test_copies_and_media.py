@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn import jobs
 from cairn.operators import listing, media, vault
-from cairn.plans import backup, copies, journal, restore
+from cairn.plans import backup, copies, export, journal, restore
 from cairn.plans.export import mounted
 from cairn.session import fresh_dir
 from cairn.sources.tables import Tables
@@ -64,6 +64,19 @@ def test_restored_runs_keep_files_with_the_longest_names(spark):
     assert os.listdir(os.path.join(mounted(target), "7")) == [name]
 
 
+def test_a_path_that_the_file_system_refuses_does_not_stop_the_others(spark):
+    """Made-up files: one name is too long, and one path is a file as well as a folder."""
+    paths = ["good", "n" * 256, "both", "both/inner"]
+    pieces = spark.createDataFrame([(7, p, 0, True, b"one") for p in paths], "vault_id long, path string, seq long, good boolean, data binary")
+    pieces = pieces.select("*", F.lit(None).cast("timestamp").alias("mtime"), F.lit(None).cast("int").alias("mode"))
+    for write, files in ((export.export_pieces, pieces), (export.export_files, pieces.withColumnRenamed("data", "content"))):
+        target = fresh_dir(spark, "refused-paths")
+        status = {r.path: (r.status, r.size) for r in write(files, target).collect()}
+        assert (status["good"], status["n" * 256]) == (("written", 3), ("unwritable", None))
+        assert sorted([status["both"][0], status["both/inner"][0]]) == ["unwritable", "written"]
+        assert sorted(os.listdir(os.path.join(mounted(target), "7"))) == ["both", "good"]
+
+
 def restored(tables):
     return sorted(map(tuple, journal.restore_versions(*tables).select("host", "root", "version", "path", "size", "content_sha256").collect()))
 
