@@ -5,20 +5,22 @@ is the k-th completed run of every tree, so all trees advance together and the d
 as many times as the longest history, not once per run or file.
 
 Each call backs up the completed runs that the store has no report for and numbers their waves on
-from the store's last one, so calls over a growing scan table continue each other. A staging pass
-lands those runs' files once, partitioned by wave, with the bytes of new and changed files. It also
-records each file's status against the catalog as it will stand before its run: the last hash that
-an earlier run of this call or else the stored catalog lists for the path. Both come from the
-partitioning by path that the clean listing already has. Each wave then
-
-1. encodes the new and changed files of its own partition (no join, so file bytes never cross
-   the network again) and writes them under ``objects/run_id=N`` (dynamic partition overwrite,
-   so a retried run replaces its partition);
+from the store's last one, so calls over a growing scan table continue each other. Only the rows
+of those runs are hashed. A staging pass lands their files once, with the bytes of new and changed
+files. It also records each file's status against the catalog as it will stand before its run: the
+last hash that an earlier run of this call or else the stored catalog lists for the path. Both come
+from the partitioning by path that the clean listing already has. The new and changed files of all
+waves are then encoded together and staged by wave. Each wave then
+
+1. writes its encoded files under ``objects/run_id=N`` (dynamic partition overwrite, so a retried
+   run replaces its partition);
 2. writes the manifest of every file of each run under ``manifests/run_id=N``. A manifest row
    carries the tree, path, hash and status, so it is also the run's catalog delta: the upsert
    is an append of narrow rows, and its cost follows the run, not the size of the catalog;
 3. writes the wave's report rows last, which is the commit. A rerun skips every run that has a
    report, and :func:`backup_catalog` folds only the manifests of committed runs.
+
+No wave reads back what earlier ones stored, so its cost does not grow with the store.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ from cairn.functions.text import binary_size_text
 from cairn.operators import changes, listing
 from cairn.operators.joins import broadcast_if_small
 from cairn.operators.payloads import compress_objects
-from cairn.session import many_tasks, path_exists
+from cairn.session import path_exists
 
-# What one task of a run encodes at most, and the manifest rows it writes, on average.
+# The stored bytes and the manifest rows of one file of a run's folder, on average.
 SLICE_BYTES = 8 << 20
 SLICE_ROWS = 1_000_000
 
@@ -68,6 +70,7 @@ STAGED_SCHEMA = (
     "run_id bigint, host string, root string, path string, content_size bigint, content_sha256 string, "
     "status string, route string, content binary, wave int"
 )
+ENCODED_SCHEMA = f"{OBJECTS_SCHEMA}, wave int"
 REPORT_SCHEMA = (
     "run_id bigint, files bigint, new_files bigint, changed_files bigint, same_files bigint, "
     "raw_bytes_stored bigint, input_bytes bigint, stored_bytes bigint, wave int"
@@ -81,6 +84,26 @@ def backup_reports(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{store}/reports")
 
 
+def _run_totals(runs: DataFrame, listed: DataFrame, encoded: DataFrame) -> DataFrame:
+    """The report row of every run, with its wave. A run without files has one too, so that it counts as backed up."""
+    counted = listed.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("status") == "new", 1)).alias("new_files"),
+        F.count(F.when(F.col("status") == "changed", 1)).alias("changed_files"),
+        F.count(F.when(F.col("status") == "same", 1)).alias("same_files"),
+        F.coalesce(F.sum(F.when(F.col("status") != "same", F.col("content_size"))), F.lit(0)).cast("bigint").alias("raw_bytes_stored"),
+        F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("input_bytes"),
+    )
+    stored = encoded.groupBy("run_id").agg(F.sum("stored_size").cast("bigint").alias("stored_bytes"))
+    return runs.select("run_id", "wave").join(counted, "run_id", "left").join(stored, "run_id", "left").fillna(0)
+
+
+def _write_runs(rows: DataFrame, slices: DataFrame, count: str, table: str) -> None:
+    """Write ``rows`` to one folder per run, each in as many files as ``slices`` gives in column ``count``."""
+    dealt = rows.join(slices.select("run_id", count), "run_id").repartition("run_id", F.pmod(F.xxhash64("path"), count))
+    dealt.select(rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table)
+
+
 def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> DataFrame:
     """Back up every completed run that ``store`` does not hold yet, in tree order.
 
@@ -95,56 +118,43 @@ def create_backup(file_scans: DataFrame, scan_runs: DataFrame, store: str) -> Da
     pending.write.parquet(f"{staged}/scan_runs")
     pending = spark.read.parquet(f"{staged}/scan_runs")
     runs = listing.ordered_runs(pending).withColumn("wave", F.col("wave") + last_wave)
-    waves = runs.agg(F.max("wave")).first()[0]
+    first_id, last_id, waves = runs.agg(F.min("run_id"), F.max("run_id"), F.max("wave")).first()
     if waves is None:
         return done
-    planned = changes.plan_backup(listing.listing_files(file_scans, pending, keep_content=True), backup_catalog(spark, store))
+    wave_of = broadcast_if_small(runs.select("run_id", "wave"))
+    # The range lets Parquet skip blocks of other runs; the join drops their remaining rows before any is hashed.
+    scans = file_scans.filter(F.col("run_id").between(first_id, last_id)).join(wave_of, "run_id", "left_semi")
+    planned = changes.plan_backup(listing.listing_files(scans, pending, keep_content=True), backup_catalog(spark, store))
     planned.select(
         "run_id", "host", "root", "path", "content_size", "content_sha256", "status", "route",
         (F.col("wave") + last_wave).alias("wave"), F.when(F.col("store"), F.col("content")).alias("content"),
     ).write.partitionBy("wave").parquet(f"{staged}/listing")
     listed = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/listing")
+    to_store = listed.filter(F.col("status") != "same").select("run_id", "path", "route", "content")
+    encoded = compress_objects(to_store, deal_by=("run_id", "path")).select(*OBJECT_COLUMNS, "error", "payload")
+    # Encoding takes many tasks; dealt again, its much smaller output is staged in few files.
+    encoded.join(wave_of, "run_id").repartition("run_id", "path").write.partitionBy("wave").parquet(f"{staged}/objects")
+    encoded = spark.read.schema(ENCODED_SCHEMA).parquet(f"{staged}/objects")
+    _run_totals(runs, listed, encoded).write.parquet(f"{staged}/totals")
+    totals = spark.read.parquet(f"{staged}/totals")
     # Each run is written by as few tasks as its size allows, as every task adds a file to the run's folder.
-    stored_size = F.sum(F.when(F.col("status") != "same", F.col("content_size")))
-    listed.groupBy("run_id").agg(
-        F.greatest(F.ceil(stored_size / SLICE_BYTES), F.lit(1)).alias("object_slices"),
-        F.ceil(F.count(F.lit(1)) / SLICE_ROWS).alias("manifest_slices"),
-    ).write.parquet(f"{staged}/slices")
-    slices = broadcast_if_small(spark.read.parquet(f"{staged}/slices"))
+    slices = broadcast_if_small(
+        totals.select(
+            "run_id",
+            F.greatest(F.ceil(F.col("stored_bytes") / SLICE_BYTES), F.lit(1)).alias("object_slices"),
+            F.greatest(F.ceil(F.col("files") / SLICE_ROWS), F.lit(1)).alias("manifest_slices"),
+        )
+    )
     for k in range(last_wave + 1, waves + 1):
-        files = listed.filter(F.col("wave") == k)
-        to_store = files.filter(F.col("status") != "same").select("run_id", "path", "route", "content").join(slices, "run_id")
-        to_store = to_store.withColumn("_slice", F.pmod(F.xxhash64("path"), "object_slices"))
-        compress_objects(to_store, deal_by=("run_id", "_slice")).select(*OBJECT_COLUMNS, "error", "payload").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("run_id").parquet(f"{store}/objects")
+        objects = encoded.filter(F.col("wave") == k).select(*OBJECT_COLUMNS, "error", "payload")
+        _write_runs(objects, slices, "object_slices", f"{store}/objects")
         # The manifest lists every file of the run, with the hash of the bytes that were read.
         # It is a table, so a path holding a line break is listed too (legacy text is an export),
         # and written after the objects, so the catalog it extends never points at missing bytes.
+        files = listed.filter(F.col("wave") == k)
         manifest = files.select("run_id", "host", "root", "path", F.lit("sha256").alias("hash_func"), F.col("content_sha256").alias("hash"), "status")
-        dealt = manifest.join(slices, "run_id").repartition(many_tasks(spark), "run_id", F.pmod(F.xxhash64("path"), "manifest_slices"))
-        dealt.select(manifest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{store}/manifests")
-        # The wave's runs come from the small runs table, so the semi-join prunes the objects
-        # table to this wave's run partitions at run time instead of reading every run.
-        wave_runs = broadcast_if_small(runs.filter(F.col("wave") == k).select("run_id"))
-        stored = (
-            spark.read.schema(OBJECTS_SCHEMA)
-            .parquet(f"{store}/objects")
-            .join(wave_runs, "run_id", "left_semi")
-            .groupBy("run_id")
-            .agg(F.sum("stored_size").cast("bigint").alias("stored_bytes"))
-        )
-        report = files.groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.count(F.when(F.col("status") == "new", 1)).alias("new_files"),
-            F.count(F.when(F.col("status") == "changed", 1)).alias("changed_files"),
-            F.count(F.when(F.col("status") == "same", 1)).alias("same_files"),
-            F.coalesce(F.sum(F.when(F.col("status") != "same", F.col("content_size"))), F.lit(0)).cast("bigint").alias("raw_bytes_stored"),
-            F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("input_bytes"),
-        )
-        # A completed run without files has a report too, so that it counts as backed up.
-        report = runs.filter(F.col("wave") == k).select("run_id").join(report, "run_id", "left").join(stored, "run_id", "left").fillna(0)
-        report.write.mode("overwrite").parquet(f"{store}/reports/wave={k}")
+        _write_runs(manifest, slices, "manifest_slices", f"{store}/manifests")
+        totals.filter(F.col("wave") == k).drop("wave").coalesce(1).write.mode("overwrite").parquet(f"{store}/reports/wave={k}")
     return backup_reports(spark, store)
 
 

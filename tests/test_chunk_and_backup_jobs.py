@@ -185,3 +185,13 @@ def test_each_small_run_is_stored_in_one_file(spark, sf0001):
     for table, schema in (("objects", backup.OBJECTS_SCHEMA), ("manifests", backup.MANIFEST_SCHEMA)):
         stored = spark.read.schema(schema).parquet(f"{store}/{table}").select("run_id", F.input_file_name().alias("file")).distinct()
         assert stored.count() == stored.select("run_id").distinct().count()
+
+
+def test_a_later_backup_does_not_read_the_files_of_stored_runs(spark, sf0001):
+    t, store = Tables(spark, sf0001), fresh_dir(spark, "backup")
+    starts = sorted(r.started_at for r in t.scan_runs.filter("finished_at is not null").collect())
+    first = t.scan_runs.filter(F.col("started_at") <= F.lit(starts[len(starts) // 2]))
+    stored = {r.run_id for r in backup.create_backup(t.file_scans, first, store).collect()}
+    unreadable = F.when(F.col("run_id").isin(stored), F.raise_error(F.lit("read again")).cast("binary")).otherwise(F.col("content"))
+    reports = backup.create_backup(t.file_scans.withColumn("content", unreadable), t.scan_runs, store)
+    assert reports.count() == len(starts) > len(stored)
