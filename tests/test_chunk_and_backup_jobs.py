@@ -195,3 +195,24 @@ def test_a_later_backup_does_not_read_the_files_of_stored_runs(spark, sf0001):
     unreadable = F.when(F.col("run_id").isin(stored), F.raise_error(F.lit("read again")).cast("binary")).otherwise(F.col("content"))
     reports = backup.create_backup(t.file_scans.withColumn("content", unreadable), t.scan_runs, store)
     assert reports.count() == len(starts) > len(stored)
+
+
+def test_a_longer_history_adds_only_commits_to_a_backup(spark):
+    def jobs_of(n):
+        runs = spark.range(n).selectExpr(
+            "id as run_id", "'host' as host", "'/root' as root", "timestamp_seconds(id) as started_at", "timestamp_seconds(id) as finished_at"
+        )
+        scans = runs.selectExpr(
+            "run_id as entry_id", "run_id", "'a.txt' as path", "false as is_dir", "1L as size", "started_at as mtime", "420 as mode",
+            "started_at as listed_at", "cast(cast(run_id as string) as binary) as content", "cast(null as string) as read_error",
+        )
+        group = f"history of {n} runs"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            reports = backup.create_backup(scans, runs, fresh_dir(spark, "backup")).orderBy("wave").collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [(r.wave, r.run_id, r.new_files, r.changed_files) for r in reports] == [(k + 1, k, int(k == 0), int(k > 0)) for k in range(n)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_of(8) - jobs_of(2) <= 2 * 6
